@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from amity.operators import graph as graph_ops
-from amity.plans import graph
+from amity.plans import graph, pairs, profiles, ratings
 from amity.sources.tables import read_table
 
 
@@ -72,3 +72,154 @@ def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clustering_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.clustering_coefficients(_sets(spark, tables_dir))
+
+
+# --- requested pairs --------------------------------------------------------
+
+def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "pair_requests")
+
+
+def mutual_friend_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pairs.mutual_friend_lists(_pairs(spark, tables_dir), _sets(spark, tables_dir))
+
+
+def mutual_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pairs.mutual_friends(_pairs(spark, tables_dir), _sets(spark, tables_dir))
+
+
+def mutual_friend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pairs.mutual_friend_counts(_pairs(spark, tables_dir), _sets(spark, tables_dir))
+
+
+def approx_friend_list_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pairs.friend_list_similarity(_pairs(spark, tables_dir), _sets(spark, tables_dir))
+
+
+def mutual_friend_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pairs.mutual_friend_labels(_pairs(spark, tables_dir), _sets(spark, tables_dir),
+                                      read_table(spark, tables_dir, "members"))
+
+
+def mutual_friend_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pairs.mutual_friend_profiles(_pairs(spark, tables_dir), _sets(spark, tables_dir),
+                                        read_table(spark, tables_dir, "members"))
+
+
+# --- member profiles --------------------------------------------------------
+
+def _members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "members")
+
+
+def member_ages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.member_ages(_members(spark, tables_dir))
+
+
+def profile_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.profile_labels(_members(spark, tables_dir))
+
+
+def friend_age_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.friend_age_means(_sets(spark, tables_dir), _members(spark, tables_dir))
+
+
+def top_by_friend_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.top_by_friend_age(_sets(spark, tables_dir), _members(spark, tables_dir))
+
+
+def top_by_whole_friend_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.top_by_whole_friend_age(_sets(spark, tables_dir), _members(spark, tables_dir))
+
+
+def rank_users_by_friend_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.rank_users_by_friend_age(_sets(spark, tables_dir), _members(spark, tables_dir))
+
+
+def approx_friend_age_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.approx_friend_age_median(_sets(spark, tables_dir), _members(spark, tables_dir))
+
+
+# --- ratings ----------------------------------------------------------------
+
+def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "ratings")
+
+
+def _movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "movies")
+
+
+def _viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "viewers")
+
+
+def movie_mean_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.movie_mean_ratings(_ratings(spark, tables_dir))
+
+
+def movie_gender_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.movie_gender_means(_ratings(spark, tables_dir), _viewers(spark, tables_dir))
+
+
+def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.rating_histogram(_ratings(spark, tables_dir))
+
+
+def duplicate_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.duplicate_ratings(_ratings(spark, tables_dir))
+
+
+def orphan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.orphan_ratings(_ratings(spark, tables_dir), _movies(spark, tables_dir),
+                                  _viewers(spark, tables_dir))
+
+
+def unrated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.unrated_movies(_movies(spark, tables_dir), _ratings(spark, tables_dir))
+
+
+def occupation_rating_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.occupation_rating_means(_ratings(spark, tables_dir), _viewers(spark, tables_dir),
+                                           read_table(spark, tables_dir, "occupations"))
+
+
+def lowest_rated_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.lowest_rated_per_genre(_movies(spark, tables_dir), _ratings(spark, tables_dir))
+
+
+def genre_mean_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.genre_mean_ratings(_movies(spark, tables_dir), _ratings(spark, tables_dir))
+
+
+def top_rated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.top_rated_movies(_ratings(spark, tables_dir), _movies(spark, tables_dir))
+
+
+def viewer_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.viewer_rating_summary(_ratings(spark, tables_dir))
+
+
+def genre_pattern_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.genre_pattern_movies(_movies(spark, tables_dir))
+
+
+def demographic_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.demographic_viewers(_viewers(spark, tables_dir))
+
+
+def lowest_rated_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.lowest_rated_audience(_movies(spark, tables_dir), _ratings(spark, tables_dir),
+                                         _viewers(spark, tables_dir))
+
+
+def cogroup_ratings_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.cogroup_ratings_movies(_ratings(spark, tables_dir), _movies(spark, tables_dir))
+
+
+def ratings_with_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.ratings_with_movies(_ratings(spark, tables_dir), _movies(spark, tables_dir))
+
+
+def upsert_latest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.upsert_latest_ratings(_ratings(spark, tables_dir))
