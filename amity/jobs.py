@@ -9,11 +9,25 @@ exports, merged tables, quarantines, resumable stages, streams) write under
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from amity.functions.text import format_list
 from amity.operators import graph as graph_ops
-from amity.plans import graph, pairs, profiles, ratings
+from amity.plans import graph, ingest, pairs, profiles, ratings
+from amity.sources import storage
+from amity.sources.landing import judge_lines, parse_adjacency_lines, parse_profile_lines
 from amity.sources.tables import read_table
+from amity.sources.text import keyed_lines, read_keyed_text, render_results, write_lines
+
+
+def _persist(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as Parquet and return the written copy.
+
+    Jobs that both return and export a result compute it once this way; the
+    copy also cuts the lineage for whatever is derived from it.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _sets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,8 +36,33 @@ def _sets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- friend graph -----------------------------------------------------------
 
+def recommendation_lines(recs: DataFrame) -> DataFrame:
+    """``user<TAB>id,id,...`` per user, ids in ranked order; nothing after the tab when empty."""
+    return keyed_lines(recs, "user_id", format_list("recommendations"))
+
+
 def recommend_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.recommend_friends(_sets(spark, tables_dir), k=10)
+    """Top-10 friend recommendations per user, also written as ``user<TAB>ids`` text."""
+    folder = storage.job_folder(spark, "recommend_friends", tables_dir)
+    recs = _persist(graph.recommend_friends(_sets(spark, tables_dir), k=10), f"{folder}/result")
+    write_lines(recommendation_lines(recs), f"{folder}/text")
+    return recs
+
+
+def export_recommendation_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the recommendations as text lines and returns the lines as written."""
+    folder = storage.job_folder(spark, "export_recommendation_text", tables_dir)
+    recs = graph.recommend_friends(_sets(spark, tables_dir), k=10)
+    write_lines(recommendation_lines(recs), f"{folder}/lines")
+    return spark.read.text(f"{folder}/lines").withColumnRenamed("value", "line")
+
+
+def read_recommendation_text(spark: SparkSession, path: str) -> DataFrame:
+    """Parse exported recommendation lines back into ``user_id, recommendations``."""
+    kv = read_keyed_text(spark, path, "bigint", "string")
+    ids = F.filter(F.split("value", ","), lambda t: t != "")
+    return kv.select(F.col("key").alias("user_id"),
+                     F.transform(ids, lambda t: t.cast("bigint")).alias("recommendations"))
 
 
 def friends_of_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,8 +119,25 @@ def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "pair_requests")
 
 
+def mutual_friend_lines(lists: DataFrame) -> DataFrame:
+    return keyed_lines(lists, "pair_key", format_list("mutual_friends"))
+
+
 def mutual_friend_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pairs.mutual_friend_lists(_pairs(spark, tables_dir), _sets(spark, tables_dir))
+    """Shared friends per unordered pair, also written as ``pair_key<TAB>ids`` text."""
+    folder = storage.job_folder(spark, "mutual_friend_lists", tables_dir)
+    lists = _persist(pairs.mutual_friend_lists(_pairs(spark, tables_dir), _sets(spark, tables_dir)),
+                     f"{folder}/result")
+    write_lines(mutual_friend_lines(lists), f"{folder}/text")
+    return lists
+
+
+def export_mutual_friend_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes each pair's shared friends as text lines and returns the lines as written."""
+    folder = storage.job_folder(spark, "export_mutual_friend_text", tables_dir)
+    lists = pairs.mutual_friend_lists(_pairs(spark, tables_dir), _sets(spark, tables_dir))
+    write_lines(mutual_friend_lines(lists), f"{folder}/lines")
+    return spark.read.text(f"{folder}/lines").withColumnRenamed("value", "line")
 
 
 def mutual_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,8 +153,12 @@ def approx_friend_list_similarity(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def mutual_friend_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pairs.mutual_friend_labels(_pairs(spark, tables_dir), _sets(spark, tables_dir),
-                                      read_table(spark, tables_dir, "members"))
+    """Matched friend labels per pair, also written as ``pair_key<TAB>[label, label]`` text."""
+    folder = storage.job_folder(spark, "mutual_friend_labels", tables_dir)
+    labels = _persist(pairs.mutual_friend_labels(_pairs(spark, tables_dir), _sets(spark, tables_dir),
+                                                 read_table(spark, tables_dir, "members")), f"{folder}/result")
+    write_lines(keyed_lines(labels, "pair_key", format_list("labels", ", ", brackets=True)), f"{folder}/text")
+    return labels
 
 
 def mutual_friend_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,8 +184,45 @@ def friend_age_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.friend_age_means(_sets(spark, tables_dir), _members(spark, tables_dir))
 
 
+def friend_age_report_lines(top: DataFrame) -> DataFrame:
+    """``user<TAB>address,mean`` lines in rank order (a bounded top-k, so one file)."""
+    value = F.concat_ws(",", F.coalesce(F.col("address"), F.lit("null")), F.col("avg_age").cast("string"))
+    return keyed_lines(top.orderBy("rank").coalesce(1), "user_id", value)
+
+
 def top_by_friend_age(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.top_by_friend_age(_sets(spark, tables_dir), _members(spark, tables_dir))
+    """The 20 users with the oldest friends on average, also written as ranked text lines."""
+    folder = storage.job_folder(spark, "top_by_friend_age", tables_dir)
+    top = _persist(profiles.top_by_friend_age(_sets(spark, tables_dir), _members(spark, tables_dir)),
+                   f"{folder}/result")
+    write_lines(friend_age_report_lines(top), f"{folder}/text")
+    return top
+
+
+def friend_age_chain_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The oldest-friends ranking as three persisted, resumable stages.
+
+    1. every user's mean friend age as ``user<TAB>mean`` text;
+    2. the twenty best, read back from stage 1, before any address lookup;
+    3. ranks and addresses.
+    A stage whose output is complete is not run again, so a job stopped after
+    any stage resumes where it left off; a stage stopped midway has no
+    ``_SUCCESS`` marker and is redone, never read.
+    """
+    folder = storage.job_folder(spark, "friend_age_chain_resume", tables_dir)
+    means_path, top_path, final_path = f"{folder}/means", f"{folder}/top", f"{folder}/ranked"
+    if not storage.is_complete(spark, means_path):
+        means = profiles.friend_age_means(_sets(spark, tables_dir), _members(spark, tables_dir))
+        write_lines(keyed_lines(means, "user_id", "avg_age"), means_path)
+    if not storage.is_complete(spark, top_path):
+        means = read_keyed_text(spark, means_path, "bigint", "double").select(
+            F.col("key").alias("user_id"), F.col("value").alias("avg_age"))
+        top = profiles.rank_top(means, "avg_age", 20)
+        top.write.mode("overwrite").parquet(top_path)
+    if not storage.is_complete(spark, final_path):
+        ranked = profiles.attach_address(spark.read.parquet(top_path), _members(spark, tables_dir))
+        ranked.select("rank", "user_id", "address", "avg_age").write.mode("overwrite").parquet(final_path)
+    return spark.read.parquet(final_path)
 
 
 def top_by_whole_friend_age(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,8 +315,126 @@ def cogroup_ratings_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ratings_with_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ratings.ratings_with_movies(_ratings(spark, tables_dir), _movies(spark, tables_dir))
+    """Bags of ratings and movie records for the five smallest movie ids, also rendered as text."""
+    folder = storage.job_folder(spark, "ratings_with_movies", tables_dir)
+    bags = _persist(ratings.ratings_with_movies(_ratings(spark, tables_dir), _movies(spark, tables_dir)),
+                    f"{folder}/result")
+    shown = render_results(bags.orderBy("movie_id").coalesce(1), "(%s,%s,%s)", "movie_id",
+                           F.to_json("ratings"), F.to_json("movies"))
+    write_lines(shown, f"{folder}/text")
+    return bags
 
 
 def upsert_latest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ratings.upsert_latest_ratings(_ratings(spark, tables_dir))
+    """Upserts the ratings into a current-ratings table and returns the new version.
+
+    The previous version, if any, is merged with the incoming rows by the same
+    latest-wins rule, so re-applying the same rows changes nothing.
+    """
+    table = f"{storage.job_folder(spark, 'upsert_latest_ratings', tables_dir)}/current_ratings"
+    merged = ratings.merge_current_ratings(storage.read_latest_version(spark, table), _ratings(spark, tables_dir))
+    return spark.read.parquet(storage.publish_version(merged, table))
+
+
+# --- landed lines and merges -----------------------------------------------
+
+def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "landing_lines")
+
+
+def load_adjacency_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid adjacency lines as typed friend lists; invalid ones are quarantined with a reason."""
+    folder = storage.job_folder(spark, "load_adjacency_lines", tables_dir)
+    staged = _persist(ingest.load_adjacency_lines(_landing(spark, tables_dir)), f"{folder}/parsed_all")
+    staged.where(F.col("reject_reason").isNull()).select("line_id", "user_id", "friends") \
+        .write.mode("overwrite").parquet(f"{folder}/friend_lists")
+    staged.where(F.col("reject_reason").isNotNull()).select("line_id", "reject_reason") \
+        .write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/friend_lists")
+
+
+def load_profile_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid ten-field profile lines as typed profiles; other lines are quarantined."""
+    folder = storage.job_folder(spark, "load_profile_lines", tables_dir)
+    staged = _persist(ingest.load_profile_lines(_landing(spark, tables_dir)), f"{folder}/parsed_all")
+    staged.where(F.col("reject_reason").isNull()).select(
+        "line_id", "user_id", "first_name", "street", "city", "state", "zip", "birth_date") \
+        .write.mode("overwrite").parquet(f"{folder}/profiles")
+    staged.where(F.col("reject_reason").isNotNull()).select("line_id", "reject_reason") \
+        .write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/profiles")
+
+
+def load_movie_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.load_movie_lines(_landing(spark, tables_dir))
+
+
+def load_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.load_rating_lines(_landing(spark, tables_dir))
+
+
+def load_viewer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.load_viewer_lines(_landing(spark, tables_dir))
+
+
+ROUTED_PARSERS = {
+    "adjacency": lambda df: parse_adjacency_lines(df).select("line_id", "user_id", "friends"),
+    "profiles": lambda df: parse_profile_lines(df).select(
+        "line_id", "user_id", "first_name", "street", "city", "state", "zip", "birth_date"),
+    "movies": lambda df: ingest.load_movie_lines(df),
+    "ratings": lambda df: ingest.load_rating_lines(df),
+    "viewers": lambda df: ingest.load_viewer_lines(df),
+}
+
+
+def route_landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judges every landed line by its source's rules and writes parsed and rejected lines.
+
+    The judged lines are written once; each source's parsed table and the
+    quarantine are derived from that copy and replaced whole, so a re-run
+    after a stop neither loses nor duplicates a line.
+    """
+    folder = storage.job_folder(spark, "route_landing_lines", tables_dir)
+    judged_path = f"{folder}/judged"
+    if not storage.is_complete(spark, judged_path):
+        judge_lines(_landing(spark, tables_dir)).write.mode("overwrite").parquet(judged_path)
+    judged = spark.read.parquet(judged_path)
+    valid = judged.where(F.col("reject_reason").isNull())
+    for source, parse in ROUTED_PARSERS.items():
+        parse(valid.where(F.col("source") == source)).write.mode("overwrite").parquet(f"{folder}/parsed/{source}")
+    judged.where(F.col("reject_reason").isNotNull()).select("line_id", "source", "reject_reason", "line") \
+        .write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return ingest.route_counts(judged)
+
+
+def merge_profile_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the member table with landed profile lines upserted, as a new version."""
+    table = f"{storage.job_folder(spark, 'merge_profile_updates', tables_dir)}/members"
+    merged = ingest.merge_profile_updates(_members(spark, tables_dir), _landing(spark, tables_dir))
+    return spark.read.parquet(storage.publish_version(merged, table))
+
+
+def merge_adjacency_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the friend-list table with landed adjacency lines upserted, as a new version."""
+    table = f"{storage.job_folder(spark, 'merge_adjacency_updates', tables_dir)}/friend_lists"
+    merged = ingest.merge_adjacency_updates(read_table(spark, tables_dir, "friend_lists"),
+                                            _landing(spark, tables_dir))
+    return spark.read.parquet(storage.publish_version(merged, table))
+
+
+def refresh_recommendations_after_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merges landed adjacency updates, then republishes the friend recommendations on them."""
+    folder = storage.job_folder(spark, "refresh_recommendations_after_updates", tables_dir)
+    merged = ingest.merge_adjacency_updates(read_table(spark, tables_dir, "friend_lists"),
+                                            _landing(spark, tables_dir))
+    sets = spark.read.parquet(storage.publish_version(merged, f"{folder}/friend_lists"))
+    recs = graph.recommend_friends(sets, k=10)
+    return spark.read.parquet(storage.publish_version(recs, f"{folder}/recommendations"))
+
+
+def profile_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of members failing each check; failing ids are written to a quarantine table."""
+    folder = storage.job_folder(spark, "profile_quality_report", tables_dir)
+    members = _members(spark, tables_dir)
+    profiles.profile_failures(members).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return profiles.profile_quality_report(members)

@@ -46,6 +46,11 @@ SELECT u.user_id, coalesce(t.recs, []::BIGINT[]) AS recommendations
 FROM users u LEFT JOIN top t USING (user_id)
 """
 
+RECOMMENDATION_TEXT_SQL = f"""
+WITH r AS ({RECOMMEND_FRIENDS_SQL})
+SELECT CAST(user_id AS VARCHAR) || chr(9) || array_to_string(recommendations, ',') AS line FROM r
+"""
+
 FRIENDS_OF_FRIENDS_SQL = f"""
 WITH scores AS ({CANDIDATE_SCORES_SQL})
 SELECT user_id, list(candidate_id ORDER BY candidate_id) AS candidates FROM scores GROUP BY 1
@@ -240,3 +245,8 @@ def clustering_coefficients(sets: DataFrame) -> DataFrame:
     possible = F.col("degree") * (F.col("degree") - 1) / 2.0
     return t.select("user_id", "degree",
                     F.when(F.col("degree") >= 2, F.col("triangles") / possible).alias("coefficient"))
+
+
+def recommend_friends_sql(friend_lists_sql: str = "friend_lists") -> str:
+    """RECOMMEND_FRIENDS_SQL over another relation shaped like friend_lists."""
+    return RECOMMEND_FRIENDS_SQL.replace("FROM friend_lists", f"FROM {friend_lists_sql}")

@@ -118,7 +118,7 @@ def friend_age_means(sets: DataFrame, members: DataFrame, as_of=AS_OF) -> DataFr
         (F.sum("age").cast("long") / F.count(F.lit(1))).cast("long").alias("whole_avg_age"))
 
 
-def _attach_address(top: DataFrame, members: DataFrame) -> DataFrame:
+def attach_address(top: DataFrame, members: DataFrame) -> DataFrame:
     """Left-join a bounded ranked list to member addresses.
 
     ``top`` holds a fixed number of rows, so it is broadcast and the member
@@ -131,6 +131,15 @@ def _attach_address(top: DataFrame, members: DataFrame) -> DataFrame:
     return addresses.join(F.broadcast(top), "user_id", "right")
 
 
+def rank_top(means: DataFrame, value: str, k: int) -> DataFrame:
+    """The ``k`` rows with the highest ``value``, ties by smaller user_id, ranked 1..k.
+
+    The window runs over at most ``k`` rows left by the take-ordered step.
+    """
+    order = [F.desc(value), F.asc("user_id")]
+    return top_k(means, order, k).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
 def top_by_friend_age(sets: DataFrame, members: DataFrame, as_of=AS_OF, k: int = 20) -> DataFrame:
     """``rank, user_id, address, avg_age``: the ``k`` users whose friends are oldest on average.
 
@@ -138,10 +147,7 @@ def top_by_friend_age(sets: DataFrame, members: DataFrame, as_of=AS_OF, k: int =
     profile keeps a null address.
     """
     means = friend_age_means(sets, members, as_of).select("user_id", "avg_age")
-    top = top_k(means, [F.desc("avg_age"), F.asc("user_id")], k)
-    ranked = top.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.desc("avg_age"), F.asc("user_id"))).cast("int"))
-    return _attach_address(ranked, members).select("rank", "user_id", "address", "avg_age")
+    return attach_address(rank_top(means, "avg_age", k), members).select("rank", "user_id", "address", "avg_age")
 
 
 def top_by_whole_friend_age(sets: DataFrame, members: DataFrame, as_of=AS_OF, k: int = 20) -> DataFrame:
@@ -149,10 +155,7 @@ def top_by_whole_friend_age(sets: DataFrame, members: DataFrame, as_of=AS_OF, k:
     means = (friend_age_means(sets, members, as_of)
              .join(members.select("user_id"), "user_id", "left_semi")
              .select("user_id", F.col("whole_avg_age").alias("avg_age")))
-    top = top_k(means, [F.desc("avg_age"), F.asc("user_id")], k)
-    ranked = top.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.desc("avg_age"), F.asc("user_id"))).cast("int"))
-    return _attach_address(ranked, members).select("rank", "user_id", "address", "avg_age")
+    return attach_address(rank_top(means, "avg_age", k), members).select("rank", "user_id", "address", "avg_age")
 
 
 def rank_users_by_friend_age(sets: DataFrame, members: DataFrame, as_of=AS_OF) -> DataFrame:

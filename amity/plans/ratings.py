@@ -354,3 +354,15 @@ def upsert_latest_ratings(ratings: DataFrame) -> DataFrame:
                             ["rated_ts", "ingested_at", "rating"], [])
     return latest.select("user_id", "movie_id", "rating", F.timestamp_seconds("rated_ts").alias("rated_at"),
                          "ingested_at")
+
+
+def merge_current_ratings(current: DataFrame | None, ratings: DataFrame) -> DataFrame:
+    """Fold new ratings rows into a current-ratings table by the latest-wins rule."""
+    incoming = upsert_latest_ratings(ratings)
+    if current is None:
+        return incoming
+    both = current.select(*incoming.columns).unionByName(incoming)
+    latest = latest_per_key(both.withColumn("rated_ts", F.unix_seconds("rated_at")), ["user_id", "movie_id"],
+                            ["rated_ts", "ingested_at", "rating"], [])
+    return latest.select("user_id", "movie_id", "rating", F.timestamp_seconds("rated_ts").alias("rated_at"),
+                         "ingested_at")
