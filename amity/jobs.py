@@ -18,6 +18,7 @@ from amity.sources import storage
 from amity.sources.landing import judge_lines, parse_adjacency_lines, parse_profile_lines
 from amity.sources.tables import read_table
 from amity.sources.text import keyed_lines, read_keyed_text, render_results, write_lines
+from amity.streaming import ratings as streams
 
 
 def _persist(df: DataFrame, path: str) -> DataFrame:
@@ -438,3 +439,75 @@ def profile_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     members = _members(spark, tables_dir)
     profiles.profile_failures(members).write.mode("overwrite").parquet(f"{folder}/quarantine")
     return profiles.profile_quality_report(members)
+
+
+# --- streams ----------------------------------------------------------------
+# Each stream job processes all ratings files available now and stops.  Its
+# checkpoint keeps the progress, so running it again after a stop resumes
+# where it left off and the final table is the same as an uninterrupted run.
+
+def stream_rating_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appends valid ratings, with a typed rating time, to a table; invalid rows go to quarantine."""
+    folder = storage.job_folder(spark, "stream_rating_ingest", tables_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        checked = batch.persist()
+        streams.typed_valid(checked).write.mode("overwrite").parquet(f"{folder}/valid/batch={batch_id}")
+        checked.where(F.col("reject_reason").isNotNull()).drop("rated_ts") \
+            .write.mode("overwrite").parquet(f"{folder}/quarantine/batch={batch_id}")
+        checked.unpersist()
+
+    validated = streams.validate_ratings(streams.ratings_stream(spark, tables_dir))
+    streams.run_to_completion(validated.writeStream.foreachBatch(write), f"{folder}/checkpoint")
+    return spark.read.parquet(f"{folder}/valid").drop("batch")
+
+
+def stream_dedup_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drops exact repeated rating rows from the stream; kept rows are appended to a table.
+
+    Repeats carry the same ``ingested_at``, and the stream arrives in that
+    order, so deduplication state is bounded by a watermark on it.
+    """
+    folder = storage.job_folder(spark, "stream_dedup_ratings", tables_dir)
+    cols = ["user_id", "movie_id", "rating", "rated_at", "ingested_at"]
+    kept = (streams.ratings_stream(spark, tables_dir).withWatermark("ingested_at", "1 hour")
+            .dropDuplicates(cols))
+    writer = kept.writeStream.format("parquet").option("path", f"{folder}/kept").outputMode("append")
+    streams.run_to_completion(writer, f"{folder}/checkpoint")
+    return spark.read.parquet(f"{folder}/kept").select(*cols)
+
+
+def stream_movie_mean_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keeps each movie's rating count and mean up to date, batch by batch."""
+    folder = storage.job_folder(spark, "stream_movie_mean_ratings", tables_dir)
+    state = streams.movie_rating_state(streams.ratings_stream(spark, tables_dir))
+    writer = state.writeStream.outputMode("update").foreachBatch(
+        streams.upsert_batch(f"{folder}/table", ["movie_id"]))
+    streams.run_to_completion(writer, f"{folder}/checkpoint")
+    table = storage.read_latest_version(spark, f"{folder}/table")
+    return table.select("movie_id", "rating_count", (F.col("rating_sum") / F.col("rating_count")).alias("avg_rating"))
+
+
+def stream_current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keeps the current rating per viewer and movie as ratings stream in (upserted per batch)."""
+    folder = storage.job_folder(spark, "stream_current_ratings", tables_dir)
+    state = streams.current_rating_state(streams.ratings_stream(spark, tables_dir))
+    writer = state.writeStream.outputMode("update").foreachBatch(
+        streams.upsert_batch(f"{folder}/table", ["user_id", "movie_id"]))
+    streams.run_to_completion(writer, f"{folder}/checkpoint")
+    table = storage.read_latest_version(spark, f"{folder}/table")
+    return table.select("user_id", "movie_id", F.col("_latest.rating").alias("rating"),
+                        F.timestamp_seconds("_latest.rated_ts").alias("rated_at"),
+                        F.col("_latest.ingested_at").alias("ingested_at"))
+
+
+def stream_hourly_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts in-time ratings per movie and hour of rating time; late rows go to a side table."""
+    folder = storage.job_folder(spark, "stream_hourly_rating_counts", tables_dir)
+    counts, late = streams.hourly_counts(streams.ratings_stream(spark, tables_dir))
+    late_writer = late.writeStream.format("parquet").option("path", f"{folder}/late").outputMode("append")
+    streams.run_to_completion(late_writer, f"{folder}/checkpoint_late")
+    writer = counts.writeStream.outputMode("update").foreachBatch(
+        streams.upsert_batch(f"{folder}/table", ["movie_id", "window_start"]))
+    streams.run_to_completion(writer, f"{folder}/checkpoint")
+    return storage.read_latest_version(spark, f"{folder}/table").select("movie_id", "window_start", "row_count")
