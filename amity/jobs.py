@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from amity.functions.text import format_list
 from amity.operators import graph as graph_ops
-from amity.plans import graph, ingest, pairs, profiles, ratings
+from amity.plans import graph, ingest, iterative, pairs, profiles, ratings
 from amity.sources import storage
 from amity.sources.landing import judge_lines, parse_adjacency_lines, parse_profile_lines
 from amity.sources.tables import read_table
@@ -511,3 +511,25 @@ def stream_hourly_rating_counts(spark: SparkSession, tables_dir: str) -> DataFra
         streams.upsert_batch(f"{folder}/table", ["movie_id", "window_start"]))
     streams.run_to_completion(writer, f"{folder}/checkpoint")
     return storage.read_latest_version(spark, f"{folder}/table").select("movie_id", "window_start", "row_count")
+
+
+# --- iterative graph algorithms ---------------------------------------------
+
+def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return iterative.connected_components(_sets(spark, tables_dir))
+
+
+def friend_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return iterative.pagerank(_sets(spark, tables_dir))
+
+
+def hop_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return iterative.hop_distances(_pairs(spark, tables_dir), _sets(spark, tables_dir))
+
+
+def core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return iterative.core_numbers(_sets(spark, tables_dir))
+
+
+def label_propagation_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return iterative.label_propagation(_sets(spark, tables_dir))
