@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from amity.functions.text import format_list
 from amity.operators import graph as graph_ops
-from amity.plans import graph, ingest, iterative, pairs, profiles, ratings
+from amity.plans import approx, graph, ingest, iterative, pairs, profiles, ratings
 from amity.sources import storage
 from amity.sources.landing import judge_lines, parse_adjacency_lines, parse_profile_lines
 from amity.sources.tables import read_table
@@ -533,3 +533,25 @@ def core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_propagation_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return iterative.label_propagation(_sets(spark, tables_dir))
+
+
+# --- approximate statistics and similarity ----------------------------------
+
+def approx_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_raters(_ratings(spark, tables_dir))
+
+
+def approx_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_rating_quantiles(_ratings(spark, tables_dir))
+
+
+def approx_heavy_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_heavy_movies(_ratings(spark, tables_dir))
+
+
+def approx_two_hop_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_two_hop_reach(_sets(spark, tables_dir))
+
+
+def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.similar_movies(_ratings(spark, tables_dir))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from amity.functions.patterns import ACTION_WAR, full_match
 from amity.functions.text import INTEGER_TEXT
-from amity.operators.relational import cogroup, latest_per_key, top_k
+from amity.operators.graph import pairs_within_groups
+from amity.operators.relational import cogroup, latest_per_key, top_k, top_k_per_group
 
 # Genre text must hold Action before a later "|War"; zip must be a 1 then at least one character.
 ZIP_STARTS_WITH_ONE = "1.+"
@@ -152,6 +153,21 @@ SELECT user_id, movie_id, rating, to_timestamp(ts) AS rated_at, ingested_at FROM
 """
 
 
+SIMILAR_MOVIES_SQL = """
+WITH p AS (
+  SELECT user_id, movie_id, avg(rating) AS p FROM ratings WHERE rating BETWEEN 1 AND 5 GROUP BY 1, 2),
+norm AS (SELECT movie_id, sqrt(sum(p * p)) AS nrm FROM p GROUP BY 1),
+dots AS (
+  SELECT a.movie_id AS a, b.movie_id AS b, sum(a.p * b.p) AS dot
+  FROM p a JOIN p b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY 1, 2),
+sims AS (
+  SELECT d.a, d.b, d.dot / (na.nrm * nb.nrm) AS similarity
+  FROM dots d JOIN norm na ON na.movie_id = d.a JOIN norm nb ON nb.movie_id = d.b),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS rank FROM sims)
+SELECT a AS movie_id, CAST(rank AS INTEGER) AS rank, b AS similar_movie_id, similarity FROM ranked WHERE rank <= 10
+"""
+
+
 def valid_rating(col: str = "rating"):
     """A rating counts as valid from 1 to 5 stars inclusive."""
     return F.col(col).between(1, 5)
@@ -366,3 +382,27 @@ def merge_current_ratings(current: DataFrame | None, ratings: DataFrame) -> Data
                             ["rated_ts", "ingested_at", "rating"], [])
     return latest.select("user_id", "movie_id", "rating", F.timestamp_seconds("rated_ts").alias("rated_at"),
                          "ingested_at")
+
+
+def similar_movies(ratings: DataFrame, k: int = 10) -> DataFrame:
+    """``movie_id, rank, similar_movie_id, similarity``: the ``k`` most cosine-similar movies.
+
+    Preferences are each viewer's mean valid rating per movie.  Dot products
+    come from pairing the movies within each viewer's list -- chunked, so a
+    very active viewer is paired by many tasks -- and are summed per movie
+    pair with map-side combining; the group limit keeps ``k`` per movie.
+    """
+    prefs = (ratings.where(valid_rating()).groupBy("user_id", "movie_id")
+             .agg(F.avg("rating").alias("p")))
+    norms = prefs.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("p") * F.col("p"))).alias("_norm"))
+    lists = prefs.groupBy("user_id").agg(F.collect_list(F.struct("movie_id", "p")).alias("_items"))
+    pairs = pairs_within_groups(lists, "user_id", "_items")
+    dots = (pairs.select(F.col("left.movie_id").alias("movie_id"), F.col("right.movie_id").alias("similar_movie_id"),
+                         (F.col("left.p") * F.col("right.p")).alias("_prod"))
+            .groupBy("movie_id", "similar_movie_id").agg(F.sum("_prod").alias("_dot")))
+    na = norms.withColumnRenamed("_norm", "_na")
+    nb = norms.select(F.col("movie_id").alias("similar_movie_id"), F.col("_norm").alias("_nb"))
+    sims = dots.join(na, "movie_id").join(nb, "similar_movie_id").select(
+        "movie_id", "similar_movie_id", (F.col("_dot") / (F.col("_na") * F.col("_nb"))).alias("similarity"))
+    ranked = top_k_per_group(sims, "movie_id", [F.desc("similarity"), F.asc("similar_movie_id")], k)
+    return ranked.select("movie_id", F.col("rank").cast("int").alias("rank"), "similar_movie_id", "similarity")
