@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from amity.functions.text import format_list
 from amity.operators import graph as graph_ops
-from amity.plans import approx, graph, ingest, iterative, pairs, profiles, ratings
+from amity.plans import approx, graph, ingest, iterative, learn, pairs, profiles, ratings
 from amity.sources import storage
 from amity.sources.landing import judge_lines, parse_adjacency_lines, parse_profile_lines
 from amity.sources.tables import read_table
@@ -555,3 +555,13 @@ def approx_two_hop_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.similar_movies(_ratings(spark, tables_dir))
+
+
+# --- learned models ---------------------------------------------------------
+
+def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learn.predict_ratings(_ratings(spark, tables_dir))
+
+
+def recommend_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learn.recommend_movies(_ratings(spark, tables_dir), _movies(spark, tables_dir))

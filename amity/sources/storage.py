@@ -15,6 +15,7 @@ take the newest complete version, so they never see a half-written one.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -98,3 +99,18 @@ def read_latest_version(spark: SparkSession, table: str, fmt: str = "parquet") -
     if version == 0:
         return None
     return spark.read.format(fmt).load(_version_path(table, version))
+
+
+def write_round(df: DataFrame) -> DataFrame:
+    """Write an intermediate result to the shared checkpoint folder and read it back.
+
+    Used between rounds of iterative jobs: a written table starts a fresh
+    lineage and a fresh size estimate, so neither the plan nor the
+    optimizer's row-count guesses grow with the number of rounds, and a lost
+    executor costs at most one round.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    path = f"{spark.sparkContext.getCheckpointDir()}/amity-rounds/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
