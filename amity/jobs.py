@@ -565,3 +565,7 @@ def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recommend_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learn.recommend_movies(_ratings(spark, tables_dir), _movies(spark, tables_dir))
+
+
+def predict_friend_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learn.predict_friend_links(_sets(spark, tables_dir), _members(spark, tables_dir))

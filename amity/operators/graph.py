@@ -49,13 +49,14 @@ def undirected_edges(sets: DataFrame) -> DataFrame:
 
 
 def pairs_within_groups(groups: DataFrame, group_col: str, items_col: str,
-                        chunk: int = PAIR_CHUNK) -> DataFrame:
+                        chunk: int = PAIR_CHUNK, with_size: bool = False) -> DataFrame:
     """``group, left, right``: every ordered pair of different positions of each list.
 
     Work is quadratic in list length, so each list is cut into chunks of
     ``chunk`` left elements and the chunks are spread over tasks by hash
     before pairing.  A list of d elements is shipped ceil(d / chunk) times
     and no task pairs more than ``chunk * d`` elements of one list.
+    ``with_size`` adds ``group_size``, the length of the list a pair came from.
     """
     spark = groups.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -67,8 +68,10 @@ def pairs_within_groups(groups: DataFrame, group_col: str, items_col: str,
     left = spread.select(group_col, items_col, "_chunk",
                          F.posexplode(F.slice(items_col, F.col("_chunk") * chunk + 1, chunk)).alias("_lpos", "left"))
     left = left.withColumn("_lpos", F.col("_lpos") + F.col("_chunk") * chunk)
-    pairs = left.select(group_col, "_lpos", "left", F.posexplode(items_col).alias("_rpos", "right"))
-    return pairs.where(F.col("_lpos") != F.col("_rpos")).select(group_col, "left", "right")
+    pairs = left.select(group_col, "_lpos", "left", F.posexplode(items_col).alias("_rpos", "right"),
+                        F.size(items_col).alias("group_size"))
+    out = pairs.where(F.col("_lpos") != F.col("_rpos"))
+    return out.select(group_col, "left", "right", *(["group_size"] if with_size else []))
 
 
 def two_hop_pairs(sets: DataFrame, chunk: int = PAIR_CHUNK) -> DataFrame:
@@ -98,3 +101,21 @@ def candidate_counts(sets: DataFrame, chunk: int = PAIR_CHUNK) -> DataFrame:
     scored = paths.unionByName(links).groupBy("user_id", "candidate_id").agg(
         F.sum("_paths").cast("long").alias("mutual_count"), F.max("_linked").alias("_linked"))
     return scored.where((F.col("_linked") == 0) & (F.col("mutual_count") > 0)).drop("_linked")
+
+
+def link_candidates(sets: DataFrame, chunk: int = PAIR_CHUNK) -> DataFrame:
+    """``user_id, candidate_id, mutual_count, adamic_adar`` for non-linked friend-of-friend pairs.
+
+    adamic_adar sums 1 / ln(d) over the shared lists, d being each list's
+    length, so sharing a short list weighs more than sharing a long one.
+    """
+    pairs = pairs_within_groups(sets, "user_id", "friends", chunk, with_size=True)
+    paths = pairs.select(F.col("left").alias("user_id"), F.col("right").alias("candidate_id"),
+                         F.lit(1).alias("_paths"), (F.lit(1.0) / F.log("group_size")).alias("_aa"),
+                         F.lit(0).alias("_linked"))
+    links = friend_edges(sets).select("user_id", F.col("friend_id").alias("candidate_id"), F.lit(0).alias("_paths"),
+                                      F.lit(0.0).alias("_aa"), F.lit(1).alias("_linked"))
+    scored = paths.unionByName(links).groupBy("user_id", "candidate_id").agg(
+        F.sum("_paths").cast("long").alias("mutual_count"), F.sum("_aa").alias("adamic_adar"),
+        F.max("_linked").alias("_linked"))
+    return scored.where((F.col("_linked") == 0) & (F.col("mutual_count") > 0)).drop("_linked")

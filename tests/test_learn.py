@@ -50,3 +50,23 @@ def test_recommendations_are_the_best_unrated_movies(spark):
     for user, recs in by_user.items():
         want = [m for m in order if m not in rated[user]][:10]
         assert [m for _, m in sorted(recs)] == want
+
+
+def test_link_model_ranks_hidden_links_first(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    path = tables_dir("sf0.01")
+    sets = jobs._sets(spark, path)
+    model, rows = learn.fit_link_model(sets, jobs._members(spark, path), seed=11)
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(rows))
+    assert auc > 0.6
+
+
+def test_link_scores_cover_every_candidate(spark):
+    path = tables_dir("odd")
+    scored = jobs.predict_friend_links(spark, path)
+    from amity.operators.graph import candidate_counts
+    want = candidate_counts(jobs._sets(spark, path))
+    assert scored.count() == want.count()
+    assert scored.join(want, ["user_id", "candidate_id"], "left_anti").isEmpty()
+    lo, hi = scored.agg(F.min("score"), F.max("score")).first()
+    assert 0.0 <= lo and hi <= 1.0
