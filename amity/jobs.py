@@ -32,7 +32,13 @@ def _persist(df: DataFrame, path: str) -> DataFrame:
 
 
 def _sets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph_ops.friend_sets(read_table(spark, tables_dir, "friend_lists"))
+    """Friend sets, built once and written to the checkpoint folder.
+
+    Most graph queries read the sets in several branches; Spark does not
+    share the aggregation between them on its own, so sharing the written
+    copy replaces repeated scans and shuffles of the friend lists.
+    """
+    return storage.write_round(graph_ops.friend_sets(read_table(spark, tables_dir, "friend_lists")))
 
 
 # --- friend graph -----------------------------------------------------------

@@ -49,13 +49,16 @@ def undirected_edges(sets: DataFrame) -> DataFrame:
 
 
 def pairs_within_groups(groups: DataFrame, group_col: str, items_col: str,
-                        chunk: int = PAIR_CHUNK, with_size: bool = False) -> DataFrame:
+                        chunk: int = PAIR_CHUNK, with_size: bool = False,
+                        unordered: bool = False) -> DataFrame:
     """``group, left, right``: every ordered pair of different positions of each list.
 
     Work is quadratic in list length, so each list is cut into chunks of
     ``chunk`` left elements and the chunks are spread over tasks by hash
     before pairing.  A list of d elements is shipped ceil(d / chunk) times
     and no task pairs more than ``chunk * d`` elements of one list.
+    ``unordered`` emits each pair of positions once (left before right),
+    halving the work when the caller's measure is symmetric.
     ``with_size`` adds ``group_size``, the length of the list a pair came from.
     """
     spark = groups.sparkSession
@@ -68,8 +71,11 @@ def pairs_within_groups(groups: DataFrame, group_col: str, items_col: str,
     left = spread.select(group_col, items_col, "_chunk",
                          F.posexplode(F.slice(items_col, F.col("_chunk") * chunk + 1, chunk)).alias("_lpos", "left"))
     left = left.withColumn("_lpos", F.col("_lpos") + F.col("_chunk") * chunk)
-    pairs = left.select(group_col, "_lpos", "left", F.posexplode(items_col).alias("_rpos", "right"),
-                        F.size(items_col).alias("group_size"))
+    extra = [F.size(items_col).alias("group_size")] if with_size else []
+    if unordered:
+        later = F.slice(items_col, F.col("_lpos") + 2, F.greatest(d - F.col("_lpos") - 1, F.lit(0)))
+        return left.select(group_col, "left", F.explode(later).alias("right"), *extra)
+    pairs = left.select(group_col, "_lpos", "left", F.posexplode(items_col).alias("_rpos", "right"), *extra)
     out = pairs.where(F.col("_lpos") != F.col("_rpos"))
     return out.select(group_col, "left", "right", *(["group_size"] if with_size else []))
 

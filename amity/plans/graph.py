@@ -224,8 +224,8 @@ def triangle_counts_with_degree(sets: DataFrame) -> DataFrame:
     und = undirected_edges(sets)
     deg, oriented = _degree_oriented(und)
     out_lists = oriented.groupBy("user_id").agg(F.collect_list("friend_id").alias("_out"))
-    wedges = (pairs_within_groups(out_lists, "user_id", "_out")
-              .where(F.col("left") < F.col("right")))
+    wedges = pairs_within_groups(out_lists, "user_id", "_out", unordered=True).select(
+        "user_id", F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
     closing = und.select(F.col("user_id").alias("left"), F.col("friend_id").alias("right"))
     closed = wedges.join(closing, ["left", "right"], "left_semi")
     credits = (closed.select(F.explode(F.array("user_id", "left", "right")).alias("user_id"))

@@ -389,17 +389,21 @@ def similar_movies(ratings: DataFrame, k: int = 10) -> DataFrame:
 
     Preferences are each viewer's mean valid rating per movie.  Dot products
     come from pairing the movies within each viewer's list -- chunked, so a
-    very active viewer is paired by many tasks -- and are summed per movie
-    pair with map-side combining; the group limit keeps ``k`` per movie.
+    very active viewer is paired by many tasks, and each unordered pair once
+    -- and are summed per movie pair with map-side combining, then mirrored;
+    the group limit keeps ``k`` per movie.
     """
     prefs = (ratings.where(valid_rating()).groupBy("user_id", "movie_id")
              .agg(F.avg("rating").alias("p")))
     norms = prefs.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("p") * F.col("p"))).alias("_norm"))
     lists = prefs.groupBy("user_id").agg(F.collect_list(F.struct("movie_id", "p")).alias("_items"))
-    pairs = pairs_within_groups(lists, "user_id", "_items")
-    dots = (pairs.select(F.col("left.movie_id").alias("movie_id"), F.col("right.movie_id").alias("similar_movie_id"),
-                         (F.col("left.p") * F.col("right.p")).alias("_prod"))
-            .groupBy("movie_id", "similar_movie_id").agg(F.sum("_prod").alias("_dot")))
+    pairs = pairs_within_groups(lists, "user_id", "_items", unordered=True)
+    lo = F.least("left.movie_id", "right.movie_id")
+    hi = F.greatest("left.movie_id", "right.movie_id")
+    half = (pairs.select(lo.alias("_lo"), hi.alias("_hi"), (F.col("left.p") * F.col("right.p")).alias("_prod"))
+            .groupBy("_lo", "_hi").agg(F.sum("_prod").alias("_dot")))
+    dots = (half.select(F.col("_lo").alias("movie_id"), F.col("_hi").alias("similar_movie_id"), "_dot")
+            .unionByName(half.select(F.col("_hi").alias("movie_id"), F.col("_lo").alias("similar_movie_id"), "_dot")))
     na = norms.withColumnRenamed("_norm", "_na")
     nb = norms.select(F.col("movie_id").alias("similar_movie_id"), F.col("_norm").alias("_nb"))
     sims = dots.join(na, "movie_id").join(nb, "similar_movie_id").select(
