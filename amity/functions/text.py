@@ -54,6 +54,13 @@ def parse_double(text) -> Column:
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 
+def parse_number(text, dtype: str) -> Column:
+    """Trimmed text as ``dtype`` ("long", "int" or "double"); null when it is not such a number."""
+    parsers = {"long": parse_long, "bigint": parse_long, "int": parse_int, "integer": parse_int,
+               "double": parse_double}
+    return parsers[dtype](text)
+
+
 def format_list(values, sep: str = ",", brackets: bool = False) -> Column:
     """Join a list into text, optionally wrapped in square brackets."""
     joined = F.array_join(_col(values).cast("array<string>"), sep)

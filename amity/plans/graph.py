@@ -8,6 +8,7 @@ from amity.operators.graph import (
     candidate_counts, friend_edges, pairs_within_groups, undirected_edges,
 )
 from amity.operators.relational import empty_array, keep_empty_groups, top_k_per_group
+from amity.operators.selection import select_users
 
 # Friend set of every owner, shared by the SQL oracles below.
 FRIEND_EDGES_SQL = """
@@ -128,28 +129,30 @@ FROM deg d LEFT JOIN tcount t USING (u)
 """
 
 
-def recommend_friends(sets: DataFrame, k: int = 10) -> DataFrame:
+def recommend_friends(sets: DataFrame, k: int = 10, users=None) -> DataFrame:
     """``user_id, recommendations``: the ``k`` best friend-of-friend candidates per user.
 
     Candidates are ranked by the number of friend lists they share with the
     user, ties by smaller id.  Every owner, and every member of a friend set
     of two or more ids, gets a row; those without candidates get ``[]``.
+    ``users`` (ids or a DataFrame of ``user_id``) restricts the output to a
+    sample; Spark pushes that filter down to just after the pair expansion.
     """
-    scores = candidate_counts(sets)
+    scores = select_users(candidate_counts(sets), users)
     ranked = top_k_per_group(scores, "user_id",
                              [F.desc("mutual_count"), F.asc("candidate_id")], k)
     lists = (ranked.groupBy("user_id")
                    .agg(F.sort_array(F.collect_list(F.struct("rank", "candidate_id"))).alias("_r"))
                    .select("user_id", F.transform("_r", lambda s: s["candidate_id"]).alias("recommendations")))
-    users = (sets.select("user_id")
-                 .union(sets.where(F.size("friends") >= 2).select(F.explode("friends").alias("user_id")))
-                 .distinct())
-    return keep_empty_groups(users, lists, "user_id", "recommendations", "bigint")
+    everyone = (sets.select("user_id")
+                    .union(sets.where(F.size("friends") >= 2).select(F.explode("friends").alias("user_id")))
+                    .distinct())
+    return keep_empty_groups(select_users(everyone, users), lists, "user_id", "recommendations", "bigint")
 
 
-def friends_of_friends(sets: DataFrame) -> DataFrame:
+def friends_of_friends(sets: DataFrame, users=None) -> DataFrame:
     """``user_id, candidates``: all friend-of-friend non-friends, ascending, uncapped."""
-    return (candidate_counts(sets).groupBy("user_id")
+    return (select_users(candidate_counts(sets), users).groupBy("user_id")
             .agg(F.array_sort(F.collect_list("candidate_id")).alias("candidates")))
 
 
