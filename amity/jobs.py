@@ -25,7 +25,9 @@ def _persist(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once as Parquet and return the written copy.
 
     Jobs that both return and export a result compute it once this way; the
-    copy also cuts the lineage for whatever is derived from it.
+    copy also cuts the lineage for whatever is derived from it.  ``path`` is
+    always inside the current run's folder, so only this run's files are
+    replaced.
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -50,17 +52,17 @@ def recommendation_lines(recs: DataFrame) -> DataFrame:
 
 def recommend_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-10 friend recommendations per user, also written as ``user<TAB>ids`` text."""
-    folder = storage.job_folder(spark, "recommend_friends", tables_dir)
+    folder = storage.run_folder(spark, "recommend_friends", tables_dir)
     recs = _persist(graph.recommend_friends(_sets(spark, tables_dir), k=10), f"{folder}/result")
-    write_lines(recommendation_lines(recs), f"{folder}/text")
+    write_lines(recommendation_lines(recs), f"{folder}/text", mode="overwrite")
     return recs
 
 
 def export_recommendation_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the recommendations as text lines and returns the lines as written."""
-    folder = storage.job_folder(spark, "export_recommendation_text", tables_dir)
+    folder = storage.run_folder(spark, "export_recommendation_text", tables_dir)
     recs = graph.recommend_friends(_sets(spark, tables_dir), k=10)
-    write_lines(recommendation_lines(recs), f"{folder}/lines")
+    write_lines(recommendation_lines(recs), f"{folder}/lines", mode="overwrite")
     return spark.read.text(f"{folder}/lines").withColumnRenamed("value", "line")
 
 
@@ -132,18 +134,18 @@ def mutual_friend_lines(lists: DataFrame) -> DataFrame:
 
 def mutual_friend_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shared friends per unordered pair, also written as ``pair_key<TAB>ids`` text."""
-    folder = storage.job_folder(spark, "mutual_friend_lists", tables_dir)
+    folder = storage.run_folder(spark, "mutual_friend_lists", tables_dir)
     lists = _persist(pairs.mutual_friend_lists(_pairs(spark, tables_dir), _sets(spark, tables_dir)),
                      f"{folder}/result")
-    write_lines(mutual_friend_lines(lists), f"{folder}/text")
+    write_lines(mutual_friend_lines(lists), f"{folder}/text", mode="overwrite")
     return lists
 
 
 def export_mutual_friend_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes each pair's shared friends as text lines and returns the lines as written."""
-    folder = storage.job_folder(spark, "export_mutual_friend_text", tables_dir)
+    folder = storage.run_folder(spark, "export_mutual_friend_text", tables_dir)
     lists = pairs.mutual_friend_lists(_pairs(spark, tables_dir), _sets(spark, tables_dir))
-    write_lines(mutual_friend_lines(lists), f"{folder}/lines")
+    write_lines(mutual_friend_lines(lists), f"{folder}/lines", mode="overwrite")
     return spark.read.text(f"{folder}/lines").withColumnRenamed("value", "line")
 
 
@@ -161,10 +163,10 @@ def approx_friend_list_similarity(spark: SparkSession, tables_dir: str) -> DataF
 
 def mutual_friend_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matched friend labels per pair, also written as ``pair_key<TAB>[label, label]`` text."""
-    folder = storage.job_folder(spark, "mutual_friend_labels", tables_dir)
+    folder = storage.run_folder(spark, "mutual_friend_labels", tables_dir)
     labels = _persist(pairs.mutual_friend_labels(_pairs(spark, tables_dir), _sets(spark, tables_dir),
                                                  read_table(spark, tables_dir, "members")), f"{folder}/result")
-    write_lines(keyed_lines(labels, "pair_key", format_list("labels", ", ", brackets=True)), f"{folder}/text")
+    write_lines(keyed_lines(labels, "pair_key", format_list("labels", ", ", brackets=True)), f"{folder}/text", mode="overwrite")
     return labels
 
 
@@ -199,10 +201,10 @@ def friend_age_report_lines(top: DataFrame) -> DataFrame:
 
 def top_by_friend_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 users with the oldest friends on average, also written as ranked text lines."""
-    folder = storage.job_folder(spark, "top_by_friend_age", tables_dir)
+    folder = storage.run_folder(spark, "top_by_friend_age", tables_dir)
     top = _persist(profiles.top_by_friend_age(_sets(spark, tables_dir), _members(spark, tables_dir)),
                    f"{folder}/result")
-    write_lines(friend_age_report_lines(top), f"{folder}/text")
+    write_lines(friend_age_report_lines(top), f"{folder}/text", mode="overwrite")
     return top
 
 
@@ -212,24 +214,39 @@ def friend_age_chain_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     1. every user's mean friend age as ``user<TAB>mean`` text;
     2. the twenty best, read back from stage 1, before any address lookup;
     3. ranks and addresses.
-    A stage whose output is complete is not run again, so a job stopped after
-    any stage resumes where it left off; a stage stopped midway has no
-    ``_SUCCESS`` marker and is redone, never read.
+    Each stage's output is recorded in the job's log only once it is fully
+    written.  A run skips every stage the log already holds, so a job stopped
+    after any stage resumes where it left off, and output of a stage stopped
+    midway is never read.
     """
     folder = storage.job_folder(spark, "friend_age_chain_resume", tables_dir)
-    means_path, top_path, final_path = f"{folder}/means", f"{folder}/top", f"{folder}/ranked"
-    if not storage.is_complete(spark, means_path):
+    here = storage.run_folder(spark, "friend_age_chain_resume", tables_dir)
+    log = f"{folder}/stages"
+
+    def stage(name: str, build) -> str:
+        done = storage.committed_path(spark, log, name)
+        if done is None:
+            done = f"{here}/{name}"
+            build(done)
+            storage.record(spark, log, done, name)
+        return done
+
+    def means_stage(path: str) -> None:
         means = profiles.friend_age_means(_sets(spark, tables_dir), _members(spark, tables_dir))
-        write_lines(keyed_lines(means, "user_id", "avg_age"), means_path)
-    if not storage.is_complete(spark, top_path):
+        write_lines(keyed_lines(means, "user_id", "avg_age"), path, mode="overwrite")
+
+    def top_stage(path: str) -> None:
         means = read_keyed_text(spark, means_path, "bigint", "double").select(
             F.col("key").alias("user_id"), F.col("value").alias("avg_age"))
-        top = profiles.rank_top(means, "avg_age", 20)
-        top.write.mode("overwrite").parquet(top_path)
-    if not storage.is_complete(spark, final_path):
+        profiles.rank_top(means, "avg_age", 20).write.mode("overwrite").parquet(path)
+
+    def ranked_stage(path: str) -> None:
         ranked = profiles.attach_address(spark.read.parquet(top_path), _members(spark, tables_dir))
-        ranked.select("rank", "user_id", "address", "avg_age").write.mode("overwrite").parquet(final_path)
-    return spark.read.parquet(final_path)
+        ranked.select("rank", "user_id", "address", "avg_age").write.mode("overwrite").parquet(path)
+
+    means_path = stage("means", means_stage)
+    top_path = stage("top", top_stage)
+    return spark.read.parquet(stage("ranked", ranked_stage))
 
 
 def top_by_whole_friend_age(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -323,12 +340,12 @@ def cogroup_ratings_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ratings_with_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bags of ratings and movie records for the five smallest movie ids, also rendered as text."""
-    folder = storage.job_folder(spark, "ratings_with_movies", tables_dir)
+    folder = storage.run_folder(spark, "ratings_with_movies", tables_dir)
     bags = _persist(ratings.ratings_with_movies(_ratings(spark, tables_dir), _movies(spark, tables_dir)),
                     f"{folder}/result")
     shown = render_results(bags.orderBy("movie_id").coalesce(1), "(%s,%s,%s)", "movie_id",
                            F.to_json("ratings"), F.to_json("movies"))
-    write_lines(shown, f"{folder}/text")
+    write_lines(shown, f"{folder}/text", mode="overwrite")
     return bags
 
 
@@ -351,7 +368,7 @@ def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_adjacency_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid adjacency lines as typed friend lists; invalid ones are quarantined with a reason."""
-    folder = storage.job_folder(spark, "load_adjacency_lines", tables_dir)
+    folder = storage.run_folder(spark, "load_adjacency_lines", tables_dir)
     staged = _persist(ingest.load_adjacency_lines(_landing(spark, tables_dir)), f"{folder}/parsed_all")
     staged.where(F.col("reject_reason").isNull()).select("line_id", "user_id", "friends") \
         .write.mode("overwrite").parquet(f"{folder}/friend_lists")
@@ -362,7 +379,7 @@ def load_adjacency_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_profile_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid ten-field profile lines as typed profiles; other lines are quarantined."""
-    folder = storage.job_folder(spark, "load_profile_lines", tables_dir)
+    folder = storage.run_folder(spark, "load_profile_lines", tables_dir)
     staged = _persist(ingest.load_profile_lines(_landing(spark, tables_dir)), f"{folder}/parsed_all")
     staged.where(F.col("reject_reason").isNull()).select(
         "line_id", "user_id", "first_name", "street", "city", "state", "zip", "birth_date") \
@@ -398,14 +415,12 @@ def route_landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judges every landed line by its source's rules and writes parsed and rejected lines.
 
     The judged lines are written once; each source's parsed table and the
-    quarantine are derived from that copy and replaced whole, so a re-run
-    after a stop neither loses nor duplicates a line.
+    quarantine are derived from that copy.  A restart writes a complete new
+    set of outputs in its own run folder, so it neither loses nor duplicates
+    a line.
     """
-    folder = storage.job_folder(spark, "route_landing_lines", tables_dir)
-    judged_path = f"{folder}/judged"
-    if not storage.is_complete(spark, judged_path):
-        judge_lines(_landing(spark, tables_dir)).write.mode("overwrite").parquet(judged_path)
-    judged = spark.read.parquet(judged_path)
+    folder = storage.run_folder(spark, "route_landing_lines", tables_dir)
+    judged = _persist(judge_lines(_landing(spark, tables_dir)), f"{folder}/judged")
     valid = judged.where(F.col("reject_reason").isNull())
     for source, parse in ROUTED_PARSERS.items():
         parse(valid.where(F.col("source") == source)).write.mode("overwrite").parquet(f"{folder}/parsed/{source}")
@@ -441,7 +456,7 @@ def refresh_recommendations_after_updates(spark: SparkSession, tables_dir: str)
 
 def profile_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of members failing each check; failing ids are written to a quarantine table."""
-    folder = storage.job_folder(spark, "profile_quality_report", tables_dir)
+    folder = storage.run_folder(spark, "profile_quality_report", tables_dir)
     members = _members(spark, tables_dir)
     profiles.profile_failures(members).write.mode("overwrite").parquet(f"{folder}/quarantine")
     return profiles.profile_quality_report(members)
@@ -453,19 +468,19 @@ def profile_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # where it left off and the final table is the same as an uninterrupted run.
 
 def stream_rating_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Appends valid ratings, with a typed rating time, to a table; invalid rows go to quarantine."""
-    folder = storage.job_folder(spark, "stream_rating_ingest", tables_dir)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        checked = batch.persist()
-        streams.typed_valid(checked).write.mode("overwrite").parquet(f"{folder}/valid/batch={batch_id}")
-        checked.where(F.col("reject_reason").isNotNull()).drop("rated_ts") \
-            .write.mode("overwrite").parquet(f"{folder}/quarantine/batch={batch_id}")
-        checked.unpersist()
+    """Appends valid ratings, with a typed rating time, to a table; invalid rows go to quarantine.
 
+    Both outputs are file sinks with their own commit logs, so after a stop
+    and restart every input row is written exactly once.
+    """
+    folder = storage.job_folder(spark, "stream_rating_ingest", tables_dir)
     validated = streams.validate_ratings(streams.ratings_stream(spark, tables_dir))
-    streams.run_to_completion(validated.writeStream.foreachBatch(write), f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/valid").drop("batch")
+    valid = streams.typed_valid(validated).writeStream.format("parquet").option("path", f"{folder}/valid")
+    streams.run_to_completion(valid, f"{folder}/checkpoint_valid")
+    rejected = (validated.where(F.col("reject_reason").isNotNull()).drop("rated_ts")
+                .writeStream.format("parquet").option("path", f"{folder}/quarantine"))
+    streams.run_to_completion(rejected, f"{folder}/checkpoint_quarantine")
+    return spark.read.parquet(f"{folder}/valid")
 
 
 def stream_dedup_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,24 +1,30 @@
-"""Where jobs persist their outputs, and how a table is replaced atomically.
+"""Where jobs persist their outputs, and how tables are replaced without deleting anything.
 
 Outputs live under one shared root: the ``amity.output.dir`` setting when
 present, else ``spark.checkpoint.dir`` -- the folder every executor of the
-cluster can reach -- else the session's warehouse folder.  Each job writes under ``<root>/amity/<job>/<input-id>``,
-where ``<input-id>`` is derived from the input folder, so runs over different
-inputs never mix and a re-run over the same input finds its earlier stages.
-
-A folder counts as written only once Spark's committer has left the
-``_SUCCESS`` marker in it; a stage stopped midway is therefore never read.
-Tables that are replaced in place are stored as numbered versions; readers
-take the newest complete version, so they never see a half-written one.
+cluster can reach -- else the session's warehouse folder.  Each job writes
+under ``<root>/amity/<job>/<input-id>``, where ``<input-id>`` is derived
+from the input folder, so runs over different inputs never mix.
+
+Nothing a previous run wrote is ever removed or overwritten:
+
+* plain outputs go to a folder of their own run (named by the Spark
+  application id); rewriting one within the same run replaces only that
+  run's files;
+* resumable stages and replaceable tables record each committed output in an
+  append-only log; readers follow the newest log entry, so they see either
+  the old output or the new one, never a half-written one.  A write stopped
+  midway leaves files that no log entry points to.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 OUTPUT_DIR_CONF = "amity.output.dir"
 
@@ -41,12 +47,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{output_root(spark)}/amity/_checkpoints")
 
 
+def run_id(spark: SparkSession) -> str:
+    """Identifier of this run: the Spark application id."""
+    return spark.sparkContext.applicationId
+
+
 def job_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """Folder for ``job`` run over ``tables_dir``; stable across restarts."""
+    """Folder of ``job`` over ``tables_dir``; stable across runs, for resumable state."""
     digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{output_root(spark)}/amity/{job}/{digest}"
 
 
+def run_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Folder for this run's outputs of ``job``; no other run writes there."""
+    return f"{job_folder(spark, job, tables_dir)}/runs/{run_id(spark)}"
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a fully committed Spark output."""
     try:
@@ -56,49 +72,49 @@ def is_complete(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _version_path(table: str, version: int) -> str:
-    return f"{table}/v{version:06d}"
+def _log_path(table: str) -> str:
+    return f"{table}/_log"
 
 
-def latest_version(spark: SparkSession, table: str, limit: int = 1_000_000) -> int:
-    """Number of the newest complete version of ``table``, 0 when there is none.
+def record(spark: SparkSession, table: str, path: str, key: str = "", sequence: int | None = None) -> None:
+    """Append a log entry saying that ``path`` holds a committed output for ``key``."""
+    seq = time.time_ns() if sequence is None else sequence
+    entry = spark.createDataFrame([(key, int(seq), time.time_ns(), path)],
+                                  "key string, sequence bigint, committed_ns bigint, path string")
+    entry.coalesce(1).write.mode("append").parquet(_log_path(table))
 
-    Versions are numbered from 1 without gaps, so a doubling search followed
-    by a bisection finds the newest one in a logarithmic number of probes.
-    """
-    if not is_complete(spark, _version_path(table, 1)):
-        return 0
-    lo, hi = 1, 2
-    while hi <= limit and is_complete(spark, _version_path(table, hi)):
-        lo, hi = hi, hi * 2
-    while hi - lo > 1:
-        mid = (lo + hi) // 2
-        if is_complete(spark, _version_path(table, mid)):
-            lo = mid
-        else:
-            hi = mid
-    return lo
-
-
-def publish_version(df: DataFrame, table: str, fmt: str = "parquet") -> str:
-    """Write ``df`` as the next version of ``table`` and return its path.
-
-    A version becomes visible only when its ``_SUCCESS`` marker exists, so a
-    reader sees either the old table or the new one, never a mixture.  A
-    version left incomplete by a stopped run is overwritten by the next one.
+
+def committed_path(spark: SparkSession, table: str, key: str = "",
+                   before_sequence: int | None = None) -> str | None:
+    """Path of the newest committed output for ``key``, optionally with a sequence below a bound."""
+    try:
+        log = spark.read.parquet(_log_path(table)).where(F.col("key") == key)
+    except AnalysisException:
+        return None
+    if before_sequence is not None:
+        log = log.where(F.col("sequence") < before_sequence)
+    newest = log.orderBy(F.desc("sequence"), F.desc("committed_ns")).limit(1).collect()
+    return newest[0].path if newest else None
+
+
+def publish_version(df: DataFrame, table: str, fmt: str = "parquet", key: str = "",
+                    sequence: int | None = None) -> str:
+    """Write ``df`` as the newest version of ``table`` and return its path.
+
+    The data goes to a fresh folder; only after it is committed does a log
+    entry make it the current version.
     """
     spark = df.sparkSession
-    path = _version_path(table, latest_version(spark, table) + 1)
-    df.write.mode("overwrite").format(fmt).save(path)
+    path = f"{table}/data/{run_id(spark)}-{uuid.uuid4().hex}"
+    df.write.format(fmt).save(path)
+    record(spark, table, path, key, sequence)
     return path
 
 
-def read_latest_version(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFrame | None:
-    """The newest complete version of ``table``, or None when none exists."""
-    version = latest_version(spark, table)
-    if version == 0:
-        return None
-    return spark.read.format(fmt).load(_version_path(table, version))
+def read_latest_version(spark: SparkSession, table: str, fmt: str = "parquet", key: str = "") -> DataFrame | None:
+    """The current version of ``table``, or None when none was published."""
+    path = committed_path(spark, table, key)
+    return None if path is None else spark.read.format(fmt).load(path)
 
 
 def write_round(df: DataFrame) -> DataFrame:

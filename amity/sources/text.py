@@ -44,20 +44,22 @@ def keyed_lines(df: DataFrame, key: str | Column, value: str | Column) -> DataFr
     return df.select(F.concat_ws("\t", k.cast("string"), F.coalesce(v.cast("string"), F.lit(""))).alias("line"))
 
 
-def write_keyed_text(df: DataFrame, key, value, path: str, single_file: bool = False) -> None:
-    """Write ``key<TAB>value`` lines as text part files, replacing ``path``.
+def write_keyed_text(df: DataFrame, key, value, path: str, single_file: bool = False,
+                     mode: str = "errorifexists") -> None:
+    """Write ``key<TAB>value`` lines as text part files to ``path``.
 
     ``single_file`` is for small ordered results such as a top-k report.
+    ``mode`` is Spark's save mode; by default an existing ``path`` is an error.
     """
     lines = keyed_lines(df, key, value)
     if single_file:
         lines = lines.coalesce(1)
-    lines.write.mode("overwrite").text(path)
+    lines.write.mode(mode).text(path)
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write a one-column ``line`` DataFrame as text, replacing ``path``."""
-    lines.select("line").write.mode("overwrite").text(path)
+def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a one-column ``line`` DataFrame as text to ``path``."""
+    lines.select("line").write.mode(mode).text(path)
 
 
 def read_keyed_text(spark: SparkSession, path: str, key_type: str = "bigint",

@@ -1,10 +1,11 @@
 """Streaming ingestion, deduplication and aggregation of rating events.
 
-Each job reads the ratings table as a file stream, keeps its progress and
-state in a checkpoint folder, and writes through sinks that are idempotent
-per micro-batch: a batch that is replayed after a failure rewrites exactly
-the output it wrote before.  Keyed results are kept as versioned tables, one
-version per batch, so readers always see the state after a whole batch.
+Each job reads the ratings table as a file stream and keeps its progress and
+state in a checkpoint folder.  Appended rows go through Spark's file sink,
+whose own commit log makes every row land exactly once.  Keyed results are
+versioned tables with one version per batch, so readers always see the
+state after a whole batch; a batch replayed after a failure republishes the
+same version.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from amity.functions.text import INTEGER_TEXT
-from amity.sources.storage import is_complete
+from amity.sources.storage import committed_path, publish_version
 from amity.sources.tables import RATINGS_SCHEMA
 
 LATE_AFTER = "2 hours"
@@ -95,34 +96,21 @@ def current_rating_state(ratings: DataFrame) -> DataFrame:
     return valid.groupBy("user_id", "movie_id").agg(latest)
 
 
-def version_path(table: str, version: int) -> str:
-    return f"{table}/v{version:06d}"
-
-
-def read_version(spark: SparkSession, table: str, version: int) -> DataFrame | None:
-    path = version_path(table, version)
-    return spark.read.parquet(path) if is_complete(spark, path) else None
-
-
 def upsert_batch(table: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function replacing the rows of updated keys.
 
-    Batch ``b`` reads version ``b`` (the table after the previous batch) and
-    writes version ``b + 1``; replaying a batch rewrites the same version.
+    Batch ``b`` merges its rows into the table as it stood after batch
+    ``b - 1`` and publishes the result as the table after batch ``b``.  A
+    replayed batch reads the same earlier state and publishes the same
+    result again, so replays change nothing; nothing written before is
+    deleted.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = read_version(spark, table, batch_id)
-        merged = batch if previous is None else (
-            previous.join(batch.select(*keys), keys, "left_anti").unionByName(batch))
-        merged.write.mode("overwrite").parquet(version_path(table, batch_id + 1))
-    return apply
-
-
-def append_batch(table: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch to its own folder, replaced on replay."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        before = committed_path(spark, table, before_sequence=batch_id + 1)
+        merged = batch if before is None else (
+            spark.read.parquet(before).join(batch.select(*keys), keys, "left_anti").unionByName(batch))
+        publish_version(merged, table, sequence=batch_id + 1)
     return apply
 
 

@@ -39,7 +39,7 @@ def test_recommendation_text_round_trips(spark):
     path = tables_dir("odd")
     lines = jobs.export_recommendation_text(spark, path)
     assert lines.columns == ["line"]
-    folder = jobs.storage.job_folder(spark, "export_recommendation_text", path)
+    folder = jobs.storage.run_folder(spark, "export_recommendation_text", path)
     back = jobs.read_recommendation_text(spark, f"{folder}/lines")
     assert normalise(back.collect()) == normalise(jobs.recommend_friends(spark, path).collect())
     assert lines.count() == back.count()
@@ -59,13 +59,14 @@ def test_friend_age_chain_resumes_to_the_same_answer(spark, tmp_path):
     try:
         spark.conf.set("amity.output.dir", str(tmp_path))
         folder = jobs.storage.job_folder(spark, "friend_age_chain_resume", path)
-        # A stage stopped midway leaves files without a _SUCCESS marker; they must not be read.
-        spark.createDataFrame([("999\t1.0",)], "value string").write.text(f"{folder}/means")
-        (tmp_path / "partial").mkdir()
-        import os
-        os.remove(os.path.join(folder, "means", "_SUCCESS"))
+        # A stage stopped midway by another run: files that no log entry points to.
+        spark.createDataFrame([("999\t1.0",)], "value string").write.text(f"{folder}/runs/stopped/means")
         want = normalise(jobs.top_by_friend_age(spark, path).collect())
         assert normalise(jobs.friend_age_chain_resume(spark, path).collect()) == want
+        done = jobs.storage.committed_path(spark, f"{folder}/stages", "means")
+        assert done is not None and "stopped" not in done
+        # A later run finds every stage in the log and resumes from it.
         assert normalise(jobs.friend_age_chain_resume(spark, path).collect()) == want
+        assert jobs.storage.committed_path(spark, f"{folder}/stages", "means") == done
     finally:
         spark.conf.set("amity.output.dir", previous)
