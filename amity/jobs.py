@@ -523,11 +523,19 @@ def stream_current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_hourly_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts in-time ratings per movie and hour of rating time; late rows go to a side table."""
+    """Counts in-time ratings per movie and hour of rating time; late rows go to a side table.
+
+    Three sinks: late rows; closed windows, appended once the watermark has
+    passed them and they can no longer change; and a table of every window
+    upserted batch by batch, which is the returned result.  The last hours
+    of a finite stream never close, so only the upserted table holds them.
+    """
     folder = storage.job_folder(spark, "stream_hourly_rating_counts", tables_dir)
     counts, late = streams.hourly_counts(streams.ratings_stream(spark, tables_dir))
     late_writer = late.writeStream.format("parquet").option("path", f"{folder}/late").outputMode("append")
     streams.run_to_completion(late_writer, f"{folder}/checkpoint_late")
+    closed = counts.writeStream.format("parquet").option("path", f"{folder}/closed").outputMode("append")
+    streams.run_to_completion(closed, f"{folder}/checkpoint_closed")
     writer = counts.writeStream.outputMode("update").foreachBatch(
         streams.upsert_batch(f"{folder}/table", ["movie_id", "window_start"]))
     streams.run_to_completion(writer, f"{folder}/checkpoint")

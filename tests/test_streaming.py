@@ -34,3 +34,11 @@ def test_ingest_keeps_every_row_once(spark):
     folder = jobs.storage.job_folder(spark, "stream_rating_ingest", path)
     quarantined = spark.read.parquet(f"{folder}/quarantine").count()
     assert valid + quarantined == spark.read.parquet(f"{path}/ratings.parquet").count()
+
+
+def test_closed_windows_are_final(spark):
+    path = tables_dir("sf0.01")
+    everything = {(r.movie_id, r.window_start): r.row_count for r in jobs.stream_hourly_rating_counts(spark, path).collect()}
+    folder = jobs.storage.job_folder(spark, "stream_hourly_rating_counts", path)
+    closed = spark.read.parquet(f"{folder}/closed").collect()
+    assert all(everything[(r.movie_id, r.window_start)] == r.row_count for r in closed)
