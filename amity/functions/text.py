@@ -57,7 +57,7 @@ def parse_double(text) -> Column:
 def parse_number(text, dtype: str) -> Column:
     """Trimmed text as ``dtype`` ("long", "int" or "double"); null when it is not such a number."""
     parsers = {"long": parse_long, "bigint": parse_long, "int": parse_int, "integer": parse_int,
-               "double": parse_double}
+               "double": parse_double, "float": parse_double}
     return parsers[dtype](text)
 
 

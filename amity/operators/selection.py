@@ -24,7 +24,7 @@ def select_users(df: DataFrame, users, col: str = "user_id") -> DataFrame:
     if users is None:
         return df
     if isinstance(users, DataFrame):
-        return df.join(users.select(col).distinct(), col, "left_semi")
+        return df.join(users.select(col).distinct(), col, "left_semi").select(*df.columns)
     return df.where(F.col(col).isin(list(users)))
 
 
@@ -64,7 +64,7 @@ def exclude_friends(pairs: DataFrame, edges: DataFrame) -> DataFrame:
 
 def ratings_of(ratings: DataFrame, selected_movies: DataFrame) -> DataFrame:
     """Ratings rows of the selected movies (a semi-join; the selection's columns are not kept)."""
-    return ratings.join(selected_movies.select("movie_id"), "movie_id", "left_semi")
+    return ratings.join(selected_movies.select("movie_id"), "movie_id", "left_semi").select(*ratings.columns)
 
 
 def mutual_counts(pairs: DataFrame) -> DataFrame:

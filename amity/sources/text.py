@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from amity.functions.dates import parse_birth_date
-from amity.functions.text import drop_trailing_cr, parse_long, split_fields
+from amity.functions.text import drop_trailing_cr, parse_long, parse_number, split_fields
 from amity.sources.landing import adjacency_tokens
 
 
@@ -31,10 +34,21 @@ def read_profiles(spark: SparkSession, path: str) -> DataFrame:
 def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ":") -> DataFrame:
     """Typed load of separator-delimited lines without quoting.
 
-    Extra fields are dropped; missing or unconvertible ones become null
-    (Spark's permissive CSV mode).
+    Fields are taken by position: text fields exactly as written, numeric
+    fields with surrounding spaces removed and strictly parsed (null when not
+    a number).  Missing fields are null and extra fields are dropped, so a
+    separator inside a text field shifts the fields after it.  Empty lines
+    give no row.
     """
-    return spark.read.csv(path, schema=schema, sep=sep, quote="", escape="", header=False, mode="PERMISSIVE")
+    fields = StructType.fromDDL(schema).fields
+    body = drop_trailing_cr("value")
+    raw = spark.read.text(path).where(body != "").select(F.split(body, re.escape(sep)).alias("_f"))
+    cols = []
+    for i, field in enumerate(fields):
+        text = F.get("_f", i)
+        kind = field.dataType.simpleString()
+        cols.append((text if kind == "string" else parse_number(text, kind)).alias(field.name))
+    return raw.select(*cols)
 
 
 def keyed_lines(df: DataFrame, key: str | Column, value: str | Column) -> DataFrame:
