@@ -35,7 +35,7 @@ def filter_demographic(viewers: DataFrame, gender: str, ages: tuple[int, int],
     cond = (F.col("gender") == gender) & F.col("age").between(lo, hi)
     if zip_pattern is not None:
         cond = cond & full_match("zip", zip_pattern)
-    return viewers.where(F.coalesce(cond, F.lit(False)))
+    return viewers.where(cond)
 
 
 def to_edges(adj: DataFrame, reverse: bool = False) -> DataFrame:

@@ -310,7 +310,9 @@ def demographic_viewers(viewers: DataFrame, gender: str = "F", ages: tuple[int,
     """Viewers of exactly ``gender``, aged within ``ages`` inclusive, zip fully matching ``zip_pattern``."""
     lo, hi = ages
     cond = (F.col("gender") == gender) & F.col("age").between(lo, hi) & full_match("zip", zip_pattern)
-    return viewers.where(F.coalesce(cond, F.lit(False))).select("user_id", "gender", "age", "occupation", "zip")
+    # Kept as plain conjuncts (a null test counts as false in a filter) so the
+    # equality and range tests reach the Parquet scan.
+    return viewers.where(cond).select("user_id", "gender", "age", "occupation", "zip")
 
 
 def lowest_rated(movies: DataFrame, ratings: DataFrame, genre_pattern: str = ACTION_WAR, k: int = 1) -> DataFrame:
