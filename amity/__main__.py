@@ -12,15 +12,19 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from amity import jobs
+from amity import building_blocks, jobs
 from amity.session import build_session
 
 
 def available() -> dict:
-    def is_job(f) -> bool:
-        return (inspect.isfunction(f) and f.__module__ == jobs.__name__ and not f.__name__.startswith("_")
-                and list(inspect.signature(f).parameters) == ["spark", "tables_dir"])
-    return {name: f for name, f in vars(jobs).items() if is_job(f)}
+    """Every query job and building-block job, by name."""
+    found = {}
+    for module in (building_blocks, jobs):
+        for name, f in vars(module).items():
+            if (inspect.isfunction(f) and f.__module__ == module.__name__ and not name.startswith("_")
+                    and list(inspect.signature(f).parameters) == ["spark", "tables_dir"]):
+                found[name] = f
+    return found
 
 
 def main(argv: list[str] | None = None) -> None:
