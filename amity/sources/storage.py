@@ -63,15 +63,6 @@ def run_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
     return f"{job_folder(spark, job, tables_dir)}/runs/{run_id(spark)}"
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a fully committed Spark output."""
-    try:
-        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 def _log_path(table: str) -> str:
     return f"{table}/_log"
 

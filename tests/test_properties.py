@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from amity import jobs
-from amity.operators import cogroup, friend_sets
+from amity.operators import candidate_counts, friend_sets
 from amity.plans import graph, pairs, profiles
 from tests.conftest import normalise, tables_dir
 
@@ -51,9 +51,6 @@ def test_symmetric_graph_counts_equal_mutual_friends(spark, rows):
     for u, f in links:
         sym.setdefault(u, []).append(f)
     sets = _sets(spark, list(sym.items()) or [(1, [])])
-    counts = {(r.user_id, r.candidate_id): r.mutual_count for r in graph.candidate_counts(sets).collect()} \
-        if hasattr(graph, "candidate_counts") else None
-    from amity.operators import candidate_counts
     counts = {(r.user_id, r.candidate_id): r.mutual_count for r in candidate_counts(sets).collect()}
     for (u, c), n in counts.items():
         assert n == len(set(sym.get(u, [])) & set(sym.get(c, [])))
