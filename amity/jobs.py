@@ -75,50 +75,62 @@ def read_recommendation_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def friends_of_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every friend-of-friend candidate of each user, ascending and uncapped."""
     return graph.friends_of_friends(_sets(spark, tables_dir))
 
 
 def candidate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every friend-of-friend candidate with the number of friend lists shared with the user."""
     return graph_ops.candidate_counts(_sets(spark, tables_dir))
 
 
 def two_hop_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All ordered pairs of members of each friend set, with the list owner between them."""
     return graph_ops.two_hop_pairs(_sets(spark, tables_dir))
 
 
 def edge_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per directed friendship link, as stored."""
     return graph_ops.edge_list(read_table(spark, tables_dir, "friend_lists"))
 
 
 def follower_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each listed member, every owner whose list names them."""
     return graph.follower_lists(_sets(spark, tables_dir))
 
 
 def degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many owners have each friend-set size."""
     return graph.degree_distribution(_sets(spark, tables_dir))
 
 
 def one_way_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links whose friend owns a list that does not name the user back."""
     return graph.one_way_links(_sets(spark, tables_dir))
 
 
 def dangling_friend_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed ids without a member profile, with how many owners list them."""
     return graph.dangling_friend_ids(_sets(spark, tables_dir), read_table(spark, tables_dir, "members"))
 
 
 def two_hop_reach_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Friend count and distinct ids within two steps of each owner."""
     return graph.two_hop_reach_counts(_sets(spark, tables_dir))
 
 
 def link_mutual_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of shared friends of the two ends of each link."""
     return graph.link_mutual_counts(_sets(spark, tables_dir))
 
 
 def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triangles through each member of the undirected friendship graph."""
     return graph.triangle_counts(_sets(spark, tables_dir))
 
 
 def clustering_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Local clustering coefficient of each member of the undirected graph."""
     return graph.clustering_coefficients(_sets(spark, tables_dir))
 
 
@@ -150,14 +162,17 @@ def export_mutual_friend_text(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def mutual_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shared friends of each distinct ordered requested pair, one row per friend."""
     return pairs.mutual_friends(_pairs(spark, tables_dir), _sets(spark, tables_dir))
 
 
 def mutual_friend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of shared friends for every pair request."""
     return pairs.mutual_friend_counts(_pairs(spark, tables_dir), _sets(spark, tables_dir))
 
 
 def approx_friend_list_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jaccard overlap of the two members' friend sets for every request (computed exactly)."""
     return pairs.friend_list_similarity(_pairs(spark, tables_dir), _sets(spark, tables_dir))
 
 
@@ -171,6 +186,7 @@ def mutual_friend_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mutual_friend_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shared friends of each requested pair with their name:zip labels."""
     return pairs.mutual_friend_profiles(_pairs(spark, tables_dir), _sets(spark, tables_dir),
                                         read_table(spark, tables_dir, "members"))
 
@@ -182,14 +198,17 @@ def _members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def member_ages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each member's parsed birth date and age in completed years on 2016-03-01."""
     return profiles.member_ages(_members(spark, tables_dir))
 
 
 def profile_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each member's name:zip label and comma-joined address."""
     return profiles.profile_labels(_members(spark, tables_dir))
 
 
 def friend_age_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and truncated mean age of each user's friends of known age."""
     return profiles.friend_age_means(_sets(spark, tables_dir), _members(spark, tables_dir))
 
 
@@ -250,14 +269,17 @@ def friend_age_chain_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_by_whole_friend_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 profiled users with the highest truncated mean friend age, with addresses."""
     return profiles.top_by_whole_friend_age(_sets(spark, tables_dir), _members(spark, tables_dir))
 
 
 def rank_users_by_friend_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user ranked by mean friend age, highest first."""
     return profiles.rank_users_by_friend_age(_sets(spark, tables_dir), _members(spark, tables_dir))
 
 
 def approx_friend_age_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median age of each user's friends."""
     return profiles.approx_friend_age_median(_sets(spark, tables_dir), _members(spark, tables_dir))
 
 
@@ -276,65 +298,80 @@ def _viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def movie_mean_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating count and mean of every rated movie."""
     return ratings.movie_mean_ratings(_ratings(spark, tables_dir))
 
 
 def movie_gender_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating count and mean of each movie by female and by male viewers."""
     return ratings.movie_gender_means(_ratings(spark, tables_dir), _viewers(spark, tables_dir))
 
 
 def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many times each movie received each rating value."""
     return ratings.rating_histogram(_ratings(spark, tables_dir))
 
 
 def duplicate_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Viewer and movie pairs rated more than once, exact repeats told apart from changes."""
     return ratings.duplicate_ratings(_ratings(spark, tables_dir))
 
 
 def orphan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings naming a movie or viewer that does not exist."""
     return ratings.orphan_ratings(_ratings(spark, tables_dir), _movies(spark, tables_dir),
                                   _viewers(spark, tables_dir))
 
 
 def unrated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue movies without any rating."""
     return ratings.unrated_movies(_movies(spark, tables_dir), _ratings(spark, tables_dir))
 
 
 def occupation_rating_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating count and mean per viewer occupation."""
     return ratings.occupation_rating_means(_ratings(spark, tables_dir), _viewers(spark, tables_dir),
                                            read_table(spark, tables_dir, "occupations"))
 
 
 def lowest_rated_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lowest-rated movie of each genre."""
     return ratings.lowest_rated_per_genre(_movies(spark, tables_dir), _ratings(spark, tables_dir))
 
 
 def genre_mean_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movie count, rating count and mean rating per genre."""
     return ratings.genre_mean_ratings(_movies(spark, tables_dir), _ratings(spark, tables_dir))
 
 
 def top_rated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best-rated movies among those with at least 20 valid ratings."""
     return ratings.top_rated_movies(_ratings(spark, tables_dir), _movies(spark, tables_dir))
 
 
 def viewer_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, valid ratings, distinct movies and mean rating per viewer."""
     return ratings.viewer_rating_summary(_ratings(spark, tables_dir))
 
 
 def genre_pattern_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies whose genres fully match the Action-before-War pattern."""
     return ratings.genre_pattern_movies(_movies(spark, tables_dir))
 
 
 def demographic_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Women aged 20 to 35 whose zip starts with 1."""
     return ratings.demographic_viewers(_viewers(spark, tables_dir))
 
 
 def lowest_rated_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raters in the demographic of the lowest-rated Action-and-War movie."""
     return ratings.lowest_rated_audience(_movies(spark, tables_dir), _ratings(spark, tables_dir),
                                          _viewers(spark, tables_dir))
 
 
 def cogroup_ratings_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings and catalogue rows grouped by every movie id of either table."""
     return ratings.cogroup_ratings_movies(_ratings(spark, tables_dir), _movies(spark, tables_dir))
 
 
@@ -390,14 +427,17 @@ def load_profile_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_movie_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed movie lines parsed into catalogue rows."""
     return ingest.load_movie_lines(_landing(spark, tables_dir))
 
 
 def load_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rating lines parsed into rating rows."""
     return ingest.load_rating_lines(_landing(spark, tables_dir))
 
 
 def load_viewer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed viewer lines parsed into viewer rows."""
     return ingest.load_viewer_lines(_landing(spark, tables_dir))
 
 
@@ -545,56 +585,69 @@ def stream_hourly_rating_counts(spark: SparkSession, tables_dir: str) -> DataFra
 # --- iterative graph algorithms ---------------------------------------------
 
 def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The connected component (smallest member id) of every member."""
     return iterative.connected_components(_sets(spark, tables_dir))
 
 
 def friend_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of every member over directed friendship links."""
     return iterative.pagerank(_sets(spark, tables_dir))
 
 
 def hop_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fewest directed links from the first to the second member of every request."""
     return iterative.hop_distances(_pairs(spark, tables_dir), _sets(spark, tables_dir))
 
 
 def core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The k-core number of every member of the undirected friendship graph."""
     return iterative.core_numbers(_sets(spark, tables_dir))
 
 
 def label_propagation_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Friendship communities found by label propagation."""
     return iterative.label_propagation(_sets(spark, tables_dir))
 
 
 # --- approximate statistics and similarity ----------------------------------
 
 def approx_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct raters of every movie."""
     return approx.approx_distinct_raters(_ratings(spark, tables_dir))
 
 
 def approx_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile rating of every movie."""
     return approx.approx_rating_quantiles(_ratings(spark, tables_dir))
 
 
 def approx_heavy_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies holding at least one percent of all rating rows."""
     return approx.approx_heavy_movies(_ratings(spark, tables_dir))
 
 
 def approx_two_hop_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct ids within two steps of each owner."""
     return approx.approx_two_hop_reach(_sets(spark, tables_dir))
 
 
 def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most cosine-similar movies of every rated movie."""
     return ratings.similar_movies(_ratings(spark, tables_dir))
 
 
 # --- learned models ---------------------------------------------------------
 
 def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted ratings for pairs rated from 2003 on, learned from earlier ratings."""
     return learn.predict_ratings(_ratings(spark, tables_dir))
 
 
 def recommend_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten unrated catalogue movies recommended to each viewer."""
     return learn.recommend_movies(_ratings(spark, tables_dir), _movies(spark, tables_dir))
 
 
 def predict_friend_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link probability of every non-linked friend-of-friend pair."""
     return learn.predict_friend_links(_sets(spark, tables_dir), _members(spark, tables_dir))
