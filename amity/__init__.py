@@ -12,4 +12,8 @@ The package is organised by layer:
 * ``amity.jobs`` -- one ``(spark, tables_dir)`` entry point per query.
 """
 
+# Part of every persisted job folder, so resumable state written by one
+# release is never resumed by another whose outputs may differ.
+__version__ = "0.1.0"
+
 __all__ = ["functions", "operators", "sources", "plans", "streaming", "jobs"]

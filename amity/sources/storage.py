@@ -3,8 +3,9 @@
 Outputs live under one shared root: the ``amity.output.dir`` setting when
 present, else ``spark.checkpoint.dir`` -- the folder every executor of the
 cluster can reach -- else the session's warehouse folder.  Each job writes
-under ``<root>/amity/<job>/<input-id>``, where ``<input-id>`` is derived
-from the input folder, so runs over different inputs never mix.
+under ``<root>/amity/<release>/<job>/<input-id>``, where ``<input-id>`` is derived
+from the input folder, so runs over different inputs never mix and
+state written by one release is never resumed by another.
 
 Nothing a previous run wrote is ever removed or overwritten:
 
@@ -53,9 +54,10 @@ def run_id(spark: SparkSession) -> str:
 
 
 def job_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """Folder of ``job`` over ``tables_dir``; stable across runs, for resumable state."""
+    """Folder of ``job`` over ``tables_dir``; stable across runs of one release, for resumable state."""
+    from amity import __version__
     digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{output_root(spark)}/amity/{job}/{digest}"
+    return f"{output_root(spark)}/amity/{__version__}/{job}/{digest}"
 
 
 def run_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
