@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from amity import functions as fx
 from amity import operators as ops
-from amity.jobs import _landing, _members, _movies, _pairs, _ratings, _sets, _viewers
+from amity.jobs import _landing, _links, _members, _movies, _pairs, _ratings, _sets, _viewers
 from amity.plans import pairs as pair_plans
 from amity.plans import profiles as profile_plans
 from amity.plans import ratings as rating_plans
@@ -118,7 +118,7 @@ FROM means m FULL JOIN addr a USING (user_id)
 
 
 def _means(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile_plans.friend_age_means(_sets(spark, tables_dir), _members(spark, tables_dir))
+    return profile_plans.friend_age_means(_links(spark, tables_dir), _members(spark, tables_dir))
 
 
 # --- scans, sources and sinks ------------------------------------------------
@@ -206,7 +206,7 @@ def lookup_with_default(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_address(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The complete friend-age ranking with each user's address (null without a profile)."""
-    ranked = profile_plans.rank_users_by_friend_age(_sets(spark, tables_dir), _members(spark, tables_dir))
+    ranked = profile_plans.rank_users_by_friend_age(_links(spark, tables_dir), _members(spark, tables_dir))
     addresses = (_members(spark, tables_dir).select("user_id", fx.profile_address().alias("address"))
                  .dropDuplicates(["user_id"]))
     return ranked.join(addresses, "user_id", "left").select("rank", "user_id", "address", "avg_age")
@@ -250,7 +250,7 @@ def mean_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def truncated_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Truncated mean known friend age per user."""
-    ages = profile_plans.friend_ages(_sets(spark, tables_dir), _members(spark, tables_dir))
+    ages = profile_plans.friend_ages(_links(spark, tables_dir), _members(spark, tables_dir))
     return ages.groupBy("user_id").agg(fx.truncated_mean("age").alias("avg_age"))
 
 

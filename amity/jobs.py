@@ -33,6 +33,16 @@ def _persist(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct links, written once for the job.
+
+    Deduplicating on the (user, friend) pair spreads every list -- even one
+    holding a large share of all entries -- over all tasks; queries that only
+    need links use this instead of per-owner friend-set arrays.
+    """
+    return storage.write_round(graph_ops.edge_list(read_table(spark, tables_dir, "friend_lists")))
+
+
 def _sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Friend sets, built once and written to the checkpoint folder.
 
@@ -96,7 +106,7 @@ def edge_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def follower_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each listed member, every owner whose list names them."""
-    return graph.follower_lists(_sets(spark, tables_dir))
+    return graph.follower_lists(_links(spark, tables_dir))
 
 
 def degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,7 +121,7 @@ def one_way_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dangling_friend_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed ids without a member profile, with how many owners list them."""
-    return graph.dangling_friend_ids(_sets(spark, tables_dir), read_table(spark, tables_dir, "members"))
+    return graph.dangling_friend_ids(_links(spark, tables_dir), read_table(spark, tables_dir, "members"))
 
 
 def two_hop_reach_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,12 +136,12 @@ def link_mutual_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Triangles through each member of the undirected friendship graph."""
-    return graph.triangle_counts(_sets(spark, tables_dir))
+    return graph.triangle_counts(_links(spark, tables_dir))
 
 
 def clustering_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Local clustering coefficient of each member of the undirected graph."""
-    return graph.clustering_coefficients(_sets(spark, tables_dir))
+    return graph.clustering_coefficients(_links(spark, tables_dir))
 
 
 # --- requested pairs --------------------------------------------------------
@@ -209,7 +219,7 @@ def profile_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def friend_age_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and truncated mean age of each user's friends of known age."""
-    return profiles.friend_age_means(_sets(spark, tables_dir), _members(spark, tables_dir))
+    return profiles.friend_age_means(_links(spark, tables_dir), _members(spark, tables_dir))
 
 
 def friend_age_report_lines(top: DataFrame) -> DataFrame:
@@ -221,7 +231,7 @@ def friend_age_report_lines(top: DataFrame) -> DataFrame:
 def top_by_friend_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 users with the oldest friends on average, also written as ranked text lines."""
     folder = storage.run_folder(spark, "top_by_friend_age", tables_dir)
-    top = _persist(profiles.top_by_friend_age(_sets(spark, tables_dir), _members(spark, tables_dir)),
+    top = _persist(profiles.top_by_friend_age(_links(spark, tables_dir), _members(spark, tables_dir)),
                    f"{folder}/result")
     write_lines(friend_age_report_lines(top), f"{folder}/text", mode="overwrite")
     return top
@@ -251,7 +261,7 @@ def friend_age_chain_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
         return done
 
     def means_stage(path: str) -> None:
-        means = profiles.friend_age_means(_sets(spark, tables_dir), _members(spark, tables_dir))
+        means = profiles.friend_age_means(_links(spark, tables_dir), _members(spark, tables_dir))
         write_lines(keyed_lines(means, "user_id", "avg_age"), path, mode="overwrite")
 
     def top_stage(path: str) -> None:
@@ -270,17 +280,17 @@ def friend_age_chain_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_by_whole_friend_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 profiled users with the highest truncated mean friend age, with addresses."""
-    return profiles.top_by_whole_friend_age(_sets(spark, tables_dir), _members(spark, tables_dir))
+    return profiles.top_by_whole_friend_age(_links(spark, tables_dir), _members(spark, tables_dir))
 
 
 def rank_users_by_friend_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every user ranked by mean friend age, highest first."""
-    return profiles.rank_users_by_friend_age(_sets(spark, tables_dir), _members(spark, tables_dir))
+    return profiles.rank_users_by_friend_age(_links(spark, tables_dir), _members(spark, tables_dir))
 
 
 def approx_friend_age_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median age of each user's friends."""
-    return profiles.approx_friend_age_median(_sets(spark, tables_dir), _members(spark, tables_dir))
+    return profiles.approx_friend_age_median(_links(spark, tables_dir), _members(spark, tables_dir))
 
 
 # --- ratings ----------------------------------------------------------------

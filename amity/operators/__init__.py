@@ -5,7 +5,7 @@ from amity.operators.relational import (
     tagged_union, lookup_with_default, secondary_sort, latest_per_key, empty_array,
 )
 from amity.operators.graph import (
-    friend_sets, friend_edges, edge_list, undirected_edges, two_hop_pairs,
+    friend_sets, friend_edges, edge_list, as_edges, undirected_edges, two_hop_pairs,
     candidate_counts, pairs_within_groups,
 )
 
@@ -19,6 +19,6 @@ __all__ = [
     "exclude_friends", "ratings_of", "mutual_counts",
     "top_k_per_group", "collect_ordered", "keep_empty_groups", "cogroup", "top_k",
     "global_rank", "tagged_union", "lookup_with_default", "secondary_sort",
-    "latest_per_key", "empty_array", "friend_sets", "friend_edges", "edge_list",
+    "latest_per_key", "empty_array", "friend_sets", "friend_edges", "edge_list", "as_edges",
     "undirected_edges", "two_hop_pairs", "candidate_counts", "pairs_within_groups",
 ]

@@ -31,6 +31,11 @@ def friend_edges(sets: DataFrame) -> DataFrame:
     return sets.select("user_id", F.explode("friends").alias("friend_id"))
 
 
+def as_edges(graph: DataFrame) -> DataFrame:
+    """``user_id, friend_id`` from either a link table or a friend-set table."""
+    return graph.select("user_id", "friend_id") if "friend_id" in graph.columns else friend_edges(graph)
+
+
 def edge_list(friend_lists: DataFrame) -> DataFrame:
     """``user_id, friend_id`` straight from raw lists.
 
@@ -41,9 +46,12 @@ def edge_list(friend_lists: DataFrame) -> DataFrame:
     return e.where(F.col("friend_id").isNotNull() & (F.col("friend_id") != F.col("user_id"))).distinct()
 
 
-def undirected_edges(sets: DataFrame) -> DataFrame:
-    """``user_id, friend_id`` in both directions: neighbours ignoring direction."""
-    e = friend_edges(sets)
+def undirected_edges(graph: DataFrame) -> DataFrame:
+    """``user_id, friend_id`` in both directions: neighbours ignoring direction.
+
+    ``graph`` is a link table or a friend-set table.
+    """
+    e = as_edges(graph)
     back = e.select(F.col("friend_id").alias("user_id"), F.col("user_id").alias("friend_id"))
     return e.unionByName(back).distinct()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from amity.operators.graph import (
-    candidate_counts, friend_edges, pairs_within_groups, undirected_edges,
+    as_edges, candidate_counts, friend_edges, pairs_within_groups, undirected_edges,
 )
 from amity.operators.relational import empty_array, keep_empty_groups, top_k_per_group
 from amity.operators.selection import select_users
@@ -156,9 +156,12 @@ def friends_of_friends(sets: DataFrame, users=None) -> DataFrame:
             .agg(F.array_sort(F.collect_list("candidate_id")).alias("candidates")))
 
 
-def follower_lists(sets: DataFrame) -> DataFrame:
-    """``user_id, followers``: for each listed id, every owner listing it, ascending."""
-    return (friend_edges(sets).groupBy(F.col("friend_id").alias("user_id"))
+def follower_lists(graph: DataFrame) -> DataFrame:
+    """``user_id, followers``: for each listed id, every owner listing it, ascending.
+
+    ``graph`` is a link table or a friend-set table.
+    """
+    return (as_edges(graph).groupBy(F.col("friend_id").alias("user_id"))
             .agg(F.array_sort(F.collect_list("user_id")).alias("followers")))
 
 
@@ -178,10 +181,10 @@ def one_way_links(sets: DataFrame) -> DataFrame:
              .select("user_id", "friend_id"))
 
 
-def dangling_friend_ids(sets: DataFrame, members: DataFrame) -> DataFrame:
+def dangling_friend_ids(graph: DataFrame, members: DataFrame) -> DataFrame:
     """``friend_id, listed_by``: listed ids without a profile and how many owners list them."""
     profiled = members.select(F.col("user_id").alias("friend_id"))
-    return (friend_edges(sets).join(profiled, "friend_id", "left_anti")
+    return (as_edges(graph).join(profiled, "friend_id", "left_anti")
             .groupBy("friend_id").agg(F.count(F.lit(1)).alias("listed_by")))
 
 

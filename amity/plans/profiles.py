@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from amity.functions.dates import age_years, parse_birth_date
 from amity.functions.profiles import profile_address, profile_label
-from amity.operators.graph import friend_edges
+from amity.operators.graph import as_edges
 from amity.operators.relational import global_rank, top_k
 from amity.plans.graph import FRIEND_EDGES_SQL
 
@@ -103,11 +103,15 @@ def profile_labels(members: DataFrame) -> DataFrame:
                                             profile_address().alias("address"))
 
 
-def friend_ages(sets: DataFrame, members: DataFrame, as_of=AS_OF) -> DataFrame:
-    """``user_id, friend_id, age``: each link whose friend has a known age."""
+def friend_ages(graph: DataFrame, members: DataFrame, as_of=AS_OF) -> DataFrame:
+    """``user_id, friend_id, age``: each link whose friend has a known age.
+
+    ``graph`` is a link table or a friend-set table; the friend-age queries
+    below accept either, since they only need the links.
+    """
     ages = (member_ages(members, as_of).where(F.col("age").isNotNull())
             .select(F.col("user_id").alias("friend_id"), "age"))
-    return friend_edges(sets).join(ages, "friend_id")
+    return as_edges(graph).join(ages, "friend_id")
 
 
 def friend_age_means(sets: DataFrame, members: DataFrame, as_of=AS_OF) -> DataFrame:
