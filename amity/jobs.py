@@ -43,6 +43,11 @@ def _links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.write_round(graph_ops.edge_list(read_table(spark, tables_dir, "friend_lists")))
 
 
+def _owners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct ids that own at least one friend-list row."""
+    return read_table(spark, tables_dir, "friend_lists").select("user_id").distinct()
+
+
 def _sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Friend sets, built once and written to the checkpoint folder.
 
@@ -111,12 +116,12 @@ def follower_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many owners have each friend-set size."""
-    return graph.degree_distribution(_sets(spark, tables_dir))
+    return graph.degree_distribution(_links(spark, tables_dir), _owners(spark, tables_dir))
 
 
 def one_way_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links whose friend owns a list that does not name the user back."""
-    return graph.one_way_links(_sets(spark, tables_dir))
+    return graph.one_way_links(_links(spark, tables_dir), _owners(spark, tables_dir))
 
 
 def dangling_friend_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -596,27 +601,27 @@ def stream_hourly_rating_counts(spark: SparkSession, tables_dir: str) -> DataFra
 
 def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The connected component (smallest member id) of every member."""
-    return iterative.connected_components(_sets(spark, tables_dir))
+    return iterative.connected_components(_links(spark, tables_dir), _owners(spark, tables_dir))
 
 
 def friend_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of every member over directed friendship links."""
-    return iterative.pagerank(_sets(spark, tables_dir))
+    return iterative.pagerank(_links(spark, tables_dir), _owners(spark, tables_dir))
 
 
 def hop_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fewest directed links from the first to the second member of every request."""
-    return iterative.hop_distances(_pairs(spark, tables_dir), _sets(spark, tables_dir))
+    return iterative.hop_distances(_pairs(spark, tables_dir), _links(spark, tables_dir))
 
 
 def core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The k-core number of every member of the undirected friendship graph."""
-    return iterative.core_numbers(_sets(spark, tables_dir))
+    return iterative.core_numbers(_links(spark, tables_dir), _owners(spark, tables_dir))
 
 
 def label_propagation_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Friendship communities found by label propagation."""
-    return iterative.label_propagation(_sets(spark, tables_dir))
+    return iterative.label_propagation(_links(spark, tables_dir), _owners(spark, tables_dir))
 
 
 # --- approximate statistics and similarity ----------------------------------

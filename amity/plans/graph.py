@@ -165,17 +165,26 @@ def follower_lists(graph: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_list("user_id")).alias("followers")))
 
 
-def degree_distribution(sets: DataFrame) -> DataFrame:
-    """``degree, user_count``: how many owners have each friend-set size."""
-    return (sets.groupBy(F.size("friends").cast("long").alias("degree"))
-                .agg(F.count(F.lit(1)).alias("user_count")))
+def degree_distribution(graph: DataFrame, owners: DataFrame | None = None) -> DataFrame:
+    """``degree, user_count``: how many owners have each friend-set size.
+
+    From a friend-set table, or from a link table plus ``owners`` (ids owning
+    a list), where degrees are counted per owner with map-side combining.
+    """
+    if owners is None:
+        degrees = graph.select(F.size("friends").cast("long").alias("degree"))
+    else:
+        counted = as_edges(graph).groupBy("user_id").agg(F.count(F.lit(1)).alias("_d"))
+        degrees = (owners.select("user_id").join(counted, "user_id", "left")
+                   .select(F.coalesce("_d", F.lit(0)).cast("long").alias("degree")))
+    return degrees.groupBy("degree").agg(F.count(F.lit(1)).alias("user_count"))
 
 
-def one_way_links(sets: DataFrame) -> DataFrame:
+def one_way_links(graph: DataFrame, owners: DataFrame | None = None) -> DataFrame:
     """``user_id, friend_id``: links whose friend owns a list that does not name the user."""
-    e = friend_edges(sets)
+    e = as_edges(graph)
     returned = e.select(F.col("friend_id").alias("user_id"), F.col("user_id").alias("friend_id"))
-    owners = sets.select(F.col("user_id").alias("friend_id"))
+    owners = (graph if owners is None else owners).select(F.col("user_id").alias("friend_id"))
     return (e.join(owners, "friend_id", "left_semi")
              .join(returned, ["user_id", "friend_id"], "left_anti")
              .select("user_id", "friend_id"))
