@@ -561,6 +561,8 @@ def stream_movie_mean_ratings(spark: SparkSession, tables_dir: str) -> DataFrame
         streams.upsert_batch(f"{folder}/table", ["movie_id"]))
     streams.run_to_completion(writer, f"{folder}/checkpoint")
     table = storage.read_latest_version(spark, f"{folder}/table")
+    if table is None:
+        return spark.createDataFrame([], "movie_id bigint, rating_count bigint, avg_rating double")
     return table.select("movie_id", "rating_count", (F.col("rating_sum") / F.col("rating_count")).alias("avg_rating"))
 
 
@@ -572,6 +574,9 @@ def stream_current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
         streams.upsert_batch(f"{folder}/table", ["user_id", "movie_id"]))
     streams.run_to_completion(writer, f"{folder}/checkpoint")
     table = storage.read_latest_version(spark, f"{folder}/table")
+    if table is None:
+        return spark.createDataFrame([], "user_id bigint, movie_id bigint, rating double, rated_at timestamp, "
+                                         "ingested_at timestamp")
     return table.select("user_id", "movie_id", F.col("_latest.rating").alias("rating"),
                         F.timestamp_seconds("_latest.rated_ts").alias("rated_at"),
                         F.col("_latest.ingested_at").alias("ingested_at"))
@@ -594,7 +599,10 @@ def stream_hourly_rating_counts(spark: SparkSession, tables_dir: str) -> DataFra
     writer = counts.writeStream.outputMode("update").foreachBatch(
         streams.upsert_batch(f"{folder}/table", ["movie_id", "window_start"]))
     streams.run_to_completion(writer, f"{folder}/checkpoint")
-    return storage.read_latest_version(spark, f"{folder}/table").select("movie_id", "window_start", "row_count")
+    table = storage.read_latest_version(spark, f"{folder}/table")
+    if table is None:
+        return spark.createDataFrame([], "movie_id bigint, window_start timestamp, row_count bigint")
+    return table.select("movie_id", "window_start", "row_count")
 
 
 # --- iterative graph algorithms ---------------------------------------------
