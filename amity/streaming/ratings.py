@@ -38,9 +38,17 @@ FROM t WHERE ingested_at <= ev + INTERVAL 2 HOUR GROUP BY 1, 2
 """
 
 
+FILES_PER_TRIGGER_CONF = "amity.stream.maxFilesPerTrigger"
+
+
 def ratings_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ratings table as a stream of new files (one file or a folder of part files)."""
+    """The ratings table as a stream of new files (one file or a folder of part files).
+
+    ``max_files_per_trigger`` (or the ``amity.stream.maxFilesPerTrigger``
+    setting) bounds how many files one micro-batch takes.
+    """
     reader = spark.readStream.schema(RATINGS_SCHEMA)
+    max_files_per_trigger = max_files_per_trigger or spark.conf.get(FILES_PER_TRIGGER_CONF, None)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(f"{tables_dir.rstrip('/')}/ratings.parquet*")

@@ -42,3 +42,30 @@ def test_closed_windows_are_final(spark):
     folder = jobs.storage.job_folder(spark, "stream_hourly_rating_counts", path)
     closed = spark.read.parquet(f"{folder}/closed").collect()
     assert all(everything[(r.movie_id, r.window_start)] == r.row_count for r in closed)
+
+
+def test_streams_cut_into_batches_match_batch_results(spark, tmp_path):
+    """Three files streamed one per micro-batch give the same final tables."""
+    import os
+    import time
+    from pyspark.sql import Window, functions as F
+    source = tables_dir("odd")
+    local = tmp_path / "tables"
+    rated = spark.read.parquet(f"{source}/ratings.parquet").withColumn(
+        "_part", F.ntile(3).over(Window.orderBy("ingested_at")))
+    for part in (1, 2, 3):
+        rated.where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(
+            str(local / "ratings.parquet"))
+        time.sleep(1.1)
+    for name in ("movies", "viewers", "members", "friend_lists"):
+        os.symlink(f"{source}/{name}.parquet", local / f"{name}.parquet")
+    spark.conf.set("amity.stream.maxFilesPerTrigger", "1")
+    try:
+        for job, sql in CASES:
+            # The oracle reads the same rows from the original single-file table.
+            assert_matches_sql(job(spark, str(local)), sql, source)
+        folder = jobs.storage.job_folder(spark, "stream_movie_mean_ratings", str(local))
+        batches = spark.read.parquet(f"{folder}/table/_log").select("sequence").distinct().count()
+        assert batches == 3
+    finally:
+        spark.conf.unset("amity.stream.maxFilesPerTrigger")
