@@ -69,3 +69,32 @@ def test_streams_cut_into_batches_match_batch_results(spark, tmp_path):
         assert batches == 3
     finally:
         spark.conf.unset("amity.stream.maxFilesPerTrigger")
+
+
+def test_streams_resume_after_new_files_arrive(spark, tmp_path):
+    """A run over the first two files, then another once the third lands, equals one run over all."""
+    import os
+    import time
+    from pyspark.sql import Window, functions as F
+    source = tables_dir("odd")
+    local = tmp_path / "tables"
+    rated = spark.read.parquet(f"{source}/ratings.parquet").withColumn(
+        "_part", F.ntile(3).over(Window.orderBy("ingested_at")))
+
+    def land(part):
+        rated.where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(
+            str(local / "ratings.parquet"))
+        time.sleep(1.1)
+
+    land(1)
+    land(2)
+    for name in ("movies", "viewers", "members", "friend_lists"):
+        os.symlink(f"{source}/{name}.parquet", local / f"{name}.parquet")
+    for job, _ in CASES:
+        job(spark, str(local)).count()
+    land(3)
+    for job, sql in CASES:
+        assert_matches_sql(job(spark, str(local)), sql, source)
+    folder = jobs.storage.job_folder(spark, "stream_rating_ingest", str(local))
+    written = spark.read.parquet(f"{folder}/valid").count() + spark.read.parquet(f"{folder}/quarantine").count()
+    assert written == rated.count()
