@@ -130,3 +130,20 @@ def test_tagged_union(spark):
     b = spark.createDataFrame([(2, "y")], "x int, z string")
     got = sorted((r.x, r.source) for r in tagged_union(first=a, second=b).collect())
     assert got == [(1, "first"), (2, "second")]
+
+
+def test_secondary_sort_orders_rows_within_each_partition(spark):
+    from amity.operators import secondary_sort
+    df = spark.range(0, 400).select((F.col("id") % 37).alias("user_id"), ((F.col("id") * 7) % 11).cast("double").alias("v"))
+    out = secondary_sort(df, "user_id", [F.desc("v")]).select(
+        F.spark_partition_id().alias("p"), F.monotonically_increasing_id().alias("pos"), "user_id", "v").collect()
+    by_part = {}
+    for r in out:
+        by_part.setdefault(r.p, []).append(r)
+    owners = {}
+    for part, rows in by_part.items():
+        rows.sort(key=lambda r: r.pos)
+        keys = [(r.user_id, -r.v) for r in rows]
+        assert keys == sorted(keys)
+        for r in rows:
+            assert owners.setdefault(r.user_id, part) == part
