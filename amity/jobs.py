@@ -15,7 +15,7 @@ from amity.functions.text import format_list
 from amity.operators import graph as graph_ops
 from amity.plans import approx, graph, ingest, iterative, learn, pairs, profiles, ratings
 from amity.sources import storage
-from amity.sources.landing import judge_lines, parse_adjacency_lines, parse_profile_lines
+from amity.sources.landing import validate_lines, parse_adjacency_lines, parse_profile_lines
 from amity.sources.tables import read_table
 from amity.sources.text import keyed_lines, read_keyed_text, render_results, write_lines
 from amity.streaming import ratings as streams
@@ -467,21 +467,21 @@ ROUTED_PARSERS = {
 
 
 def route_landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judges every landed line by its source's rules and writes parsed and rejected lines.
+    """Checks every landed line by its source's rules and writes parsed and rejected lines.
 
-    The judged lines are written once; each source's parsed table and the
+    The checked lines are written once; each source's parsed table and the
     quarantine are derived from that copy.  A restart writes a complete new
     set of outputs in its own run folder, so it neither loses nor duplicates
     a line.
     """
     folder = storage.run_folder(spark, "route_landing_lines", tables_dir)
-    judged = _persist(judge_lines(_landing(spark, tables_dir)), f"{folder}/judged")
-    valid = judged.where(F.col("reject_reason").isNull())
+    checked = _persist(validate_lines(_landing(spark, tables_dir)), f"{folder}/checked")
+    valid = checked.where(F.col("reject_reason").isNull())
     for source, parse in ROUTED_PARSERS.items():
         parse(valid.where(F.col("source") == source)).write.mode("overwrite").parquet(f"{folder}/parsed/{source}")
-    judged.where(F.col("reject_reason").isNotNull()).select("line_id", "source", "reject_reason", "line") \
+    checked.where(F.col("reject_reason").isNotNull()).select("line_id", "source", "reject_reason", "line") \
         .write.mode("overwrite").parquet(f"{folder}/quarantine")
-    return ingest.route_counts(judged)
+    return ingest.route_counts(checked)
 
 
 def merge_profile_updates(spark: SparkSession, tables_dir: str) -> DataFrame:

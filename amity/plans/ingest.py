@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, functions as F
 from amity.operators.graph import friend_sets
 from amity.operators.relational import empty_array, latest_per_key
 from amity.sources.landing import (
-    judge_lines, parse_adjacency_lines, parse_movie_lines, parse_profile_lines, parse_rating_lines,
+    validate_lines, parse_adjacency_lines, parse_movie_lines, parse_profile_lines, parse_rating_lines,
     parse_viewer_lines,
 )
 
@@ -148,10 +148,10 @@ def load_viewer_lines(landing: DataFrame) -> DataFrame:
         "line_id", "user_id", "gender", "age", "occupation", "zip")
 
 
-def route_counts(judged: DataFrame) -> DataFrame:
-    """``source, lines, parsed, rejected`` from lines judged by ``judge_lines``."""
+def route_counts(checked: DataFrame) -> DataFrame:
+    """``source, lines, parsed, rejected`` from lines checked by ``validate_lines``."""
     ok = F.col("reject_reason").isNull()
-    return judged.groupBy("source").agg(
+    return checked.groupBy("source").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(ok, 1)).alias("parsed"),
         F.count(F.when(~ok, 1)).alias("rejected"))
@@ -159,7 +159,7 @@ def route_counts(judged: DataFrame) -> DataFrame:
 
 def route_landing_lines(landing: DataFrame) -> DataFrame:
     """Per-source line counts, split into parsed and rejected lines."""
-    return route_counts(judge_lines(landing))
+    return route_counts(validate_lines(landing))
 
 
 def latest_updates(parsed: DataFrame, value_cols: list[str]) -> DataFrame:

@@ -104,7 +104,7 @@ def colon_line_reason(line="line") -> F.Column:
              .when(~is_integer_text(first), F.lit("bad id")))
 
 
-def judge_lines(landing: DataFrame) -> DataFrame:
+def validate_lines(landing: DataFrame) -> DataFrame:
     """Landing rows with ``reject_reason`` by the rules of each row's source."""
     adj_fields = split_fields(drop_trailing_cr("line"), "\t")
     prof_fields = split_fields(drop_trailing_cr("line"), ",")

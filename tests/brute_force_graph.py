@@ -1,4 +1,4 @@
-"""Small in-memory reference implementations used to check the distributed ones."""
+"""Small brute-force in-memory implementations used to check the distributed ones."""
 
 from __future__ import annotations
 

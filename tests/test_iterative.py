@@ -1,7 +1,7 @@
 import pytest
 
 from amity import jobs
-from tests import reference_graph as ref
+from tests import brute_force_graph as ref
 from tests.conftest import duck_for, tables_dir
 
 
@@ -11,7 +11,7 @@ def graph(request):
     return path, ref.load_graph(path)
 
 
-def test_connected_components_match_reference(spark, graph):
+def test_connected_components_match_brute_force(spark, graph):
     path, (verts, out) = graph
     got = dict(jobs.connected_components(spark, path).collect())
     assert got == ref.components(verts, out)
