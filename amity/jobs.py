@@ -4,7 +4,9 @@ A job reads the stored tables it needs from ``tables_dir`` (one
 ``<name>.parquet`` dataset per table), runs the query and returns the result
 as a lazy DataFrame.  Jobs whose purpose includes persisting output (text
 exports, merged tables, quarantines, resumable stages, streams) write under
-``amity.sources.storage.job_folder`` and return what they wrote, read back.
+the folders of ``amity.sources.storage`` -- this run's folder for plain
+outputs, the job's logged tables for anything resumed or replaced -- and
+return what they wrote, read back.
 """
 
 from __future__ import annotations
