@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from amity import functions as fx
 from amity import operators as ops
 from amity.jobs import _landing, _links, _members, _movies, _pairs, _ratings, _sets, _viewers
+from amity.plans import graph as graph_plans
 from amity.plans import pairs as pair_plans
 from amity.plans import profiles as profile_plans
 from amity.plans import ratings as rating_plans
@@ -117,6 +118,58 @@ FROM means m FULL JOIN addr a USING (user_id)
 """
 
 
+_MEANS_SQL = f"WITH {profile_plans._FRIEND_AGES_SQL} SELECT user_id, avg_age FROM means"
+
+GLOBAL_SORT_SQL = _MEANS_SQL
+SECONDARY_SORT_SQL = _MEANS_SQL
+READ_KEYED_TEXT_SQL = _MEANS_SQL
+
+TOP_K_SQL = _MEANS_SQL + " ORDER BY avg_age DESC, user_id LIMIT 20"
+
+LOWEST_RATED_SQL = """
+WITH aw AS (SELECT movie_id FROM movies WHERE regexp_full_match(genres, '.*Action.*\\|War.*'))
+SELECT r.movie_id, avg(r.rating) AS avg_rating FROM ratings r SEMI JOIN aw USING (movie_id)
+WHERE r.rating IS NOT NULL GROUP BY r.movie_id ORDER BY avg_rating, movie_id LIMIT 1
+"""
+
+TOP_K_PER_GROUP_SQL = f"""
+WITH s AS ({graph_plans.CANDIDATE_SCORES_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY mutual_count DESC, candidate_id) AS rank FROM s)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, candidate_id, mutual_count FROM r WHERE rank <= 10
+"""
+
+KEEP_EMPTY_GROUPS_SQL = f"""
+WITH f AS ({graph_plans.FRIENDS_OF_FRIENDS_SQL}), o AS (SELECT DISTINCT user_id FROM friend_lists)
+SELECT o.user_id, coalesce(f.candidates, []::BIGINT[]) AS candidates FROM o LEFT JOIN f USING (user_id)
+"""
+
+SELECT_USERS_SQL = f"""
+SELECT * FROM ({graph_plans.CANDIDATE_SCORES_SQL}) WHERE user_id IN (SELECT user_a FROM pair_requests)
+"""
+
+TAGGED_UNION_SQL = f"""
+WITH {FRIEND_EDGES_SQL}
+SELECT user_id, friend_id AS other_id, 'link' AS kind FROM edges
+UNION ALL
+SELECT user_id, candidate_id, 'candidate' FROM ({graph_plans.CANDIDATE_SCORES_SQL})
+"""
+
+ATTACH_ADDRESS_SQL = f"""
+WITH {profile_plans._FRIEND_AGES_SQL}
+SELECT row_number() OVER (ORDER BY m.avg_age DESC, m.user_id) AS rank, m.user_id, a.address, m.avg_age
+FROM means m LEFT JOIN addr a USING (user_id)
+"""
+
+RETAIN_COMMON_SQL = pair_plans.MUTUAL_FRIEND_LABELS_SQL
+
+FORMAT_LIST_SQL = f"""
+WITH l AS ({pair_plans.MUTUAL_FRIEND_LISTS_SQL})
+SELECT pair_key, array_to_string(mutual_friends, ',') AS plain,
+       '[' || array_to_string(mutual_friends, ', ') || ']' AS bracketed
+FROM l
+"""
+
+
 def _means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile_plans.friend_age_means(_links(spark, tables_dir), _members(spark, tables_dir))
 

@@ -29,6 +29,18 @@ CASES = [
     (blocks.parse_date, blocks.PARSE_DATE_SQL),
     (blocks.age_years, blocks.AGE_YEARS_SQL),
     (blocks.split_tag, blocks.SPLIT_TAG_SQL),
+    (blocks.global_sort, blocks.GLOBAL_SORT_SQL),
+    (blocks.secondary_sort, blocks.SECONDARY_SORT_SQL),
+    (blocks.read_keyed_text, blocks.READ_KEYED_TEXT_SQL),
+    (blocks.top_k, blocks.TOP_K_SQL),
+    (blocks.lowest_rated, blocks.LOWEST_RATED_SQL),
+    (blocks.top_k_per_group, blocks.TOP_K_PER_GROUP_SQL),
+    (blocks.keep_empty_groups, blocks.KEEP_EMPTY_GROUPS_SQL),
+    (blocks.select_users, blocks.SELECT_USERS_SQL),
+    (blocks.tagged_union, blocks.TAGGED_UNION_SQL),
+    (blocks.attach_address, blocks.ATTACH_ADDRESS_SQL),
+    (blocks.retain_common, blocks.RETAIN_COMMON_SQL),
+    (blocks.format_list, blocks.FORMAT_LIST_SQL),
 ]
 
 
