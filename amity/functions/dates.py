@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, functions as F
 
 # month/day/year with one or two digits for month and day and four for the year.
-DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DATE_TEXT = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def _col(c) -> Column:

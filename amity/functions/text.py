@@ -6,10 +6,12 @@ import re
 
 from pyspark.sql import Column, functions as F
 
-# A decimal integer: optional sign, then digits (leading zeros allowed).
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# A decimal integer: optional sign, then digits (leading zeros allowed).  The
+# anchors \A and \z match only at the very ends of the text (a trailing line
+# break does not match, as it would before Java's "$").
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 # A plain decimal number such as 4, 4.5, .5 or -3.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c) -> Column:

@@ -188,7 +188,7 @@ def profile_failures(members: DataFrame, as_of=AS_OF) -> DataFrame:
         F.when(F.col("first_name").isNull() | (F.trim("first_name") == ""), F.lit("missing_first_name")),
         F.when(birth.isNull(), F.lit("bad_birth_date")),
         F.when(birth > as_of_lit, F.lit("future_birth_date")),
-        F.when(F.col("zip").isNull() | ~F.col("zip").rlike("^[0-9]{5}$"), F.lit("bad_zip")),
+        F.when(F.col("zip").isNull() | ~F.col("zip").rlike(r"\A[0-9]{5}\z"), F.lit("bad_zip")),
     ))
     return d.select("user_id", F.explode(failed).alias("check"))
 
