@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from amity.llm.decontamination import find_phrases
 from amity.llm.line_dedup import dedup_lines
 from amity.llm.secrets import FORMS, find_secrets, spell_spans
 from amity.llm.sharding import shuffle_into_shards
@@ -36,3 +37,11 @@ def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     return placed.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
                          F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of the benchmark, and of which items."""
+    found = find_phrases(read_table(spark, tables_dir, "documents").select("doc_id", "text"), read_table(spark, tables_dir, "benchmark"))
+    listed = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(listed, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
