@@ -6,10 +6,13 @@ compared without moving texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from amity.llm.decontamination import find_phrases
 from amity.llm.line_dedup import dedup_lines
+from amity.llm.packing import pack_documents
 from amity.llm.secrets import FORMS, find_secrets, spell_spans
 from amity.llm.sharding import shuffle_into_shards
 from amity.sources.tables import read_table
@@ -45,3 +48,14 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     listed = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(listed, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def word_tokenizer() -> str:
+    """The tokenizer file in the folder that the environment names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens in training sequences of 2048 tokens, one row per piece."""
+    pieces = pack_documents(read_table(spark, tables_dir, "documents"), word_tokenizer(), size=2048)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
