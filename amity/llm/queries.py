@@ -7,6 +7,7 @@ compared without moving texts.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -15,6 +16,8 @@ from amity.llm.line_dedup import dedup_lines
 from amity.llm.packing import pack_documents
 from amity.llm.secrets import FORMS, find_secrets, spell_spans
 from amity.llm.sharding import shuffle_into_shards
+from amity.llm.warc import read_archives, write_archives
+from amity.sources.storage import run_folder
 from amity.sources.tables import read_table
 
 
@@ -59,3 +62,10 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's tokens in training sequences of 2048 tokens, one row per piece."""
     pieces = pack_documents(read_table(spark, tables_dir, "documents"), word_tokenizer(), size=2048)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to WARC archives, and what the archives say about it when read back."""
+    folder = f"{run_folder(spark, 'archived_pages', tables_dir)}/{uuid.uuid4().hex}"
+    archives = write_archives(read_table(spark, tables_dir, "pages"), folder)
+    return read_archives(archives).where("last").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
