@@ -12,7 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from amity.llm.decontamination import find_phrases
+from amity.llm.embedding_dedup import link_vectors
 from amity.llm.line_dedup import dedup_lines
+from amity.llm.ngram_join import group_similar
 from amity.llm.packing import pack_documents
 from amity.llm.secrets import FORMS, find_secrets, spell_spans
 from amity.llm.sharding import shuffle_into_shards
@@ -69,3 +71,13 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = f"{run_folder(spark, 'archived_pages', tables_dir)}/{uuid.uuid4().hex}"
     archives = write_archives(read_table(spark, tables_dir, "pages"), folder)
     return read_archives(archives).where("last").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def vector_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicates among the stored vectors with equal labels, and the one to keep of each group."""
+    return link_vectors(read_table(spark, tables_dir, "embeddings"), threshold=0.93)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return group_similar(read_table(spark, tables_dir, "documents"), width=3, threshold=0.9)
