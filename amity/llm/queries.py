@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from amity.llm.decontamination import find_phrases
 from amity.llm.embedding_dedup import link_vectors
@@ -18,6 +18,7 @@ from amity.llm.ngram_join import group_similar
 from amity.llm.packing import pack_documents
 from amity.llm.secrets import FORMS, find_secrets, spell_spans
 from amity.llm.sharding import shuffle_into_shards
+from amity.llm.toxicity import fit_toxicity, toxicity_score
 from amity.llm.warc import read_archives, write_archives
 from amity.sources.storage import run_folder
 from amity.sources.tables import read_table
@@ -81,3 +82,17 @@ def vector_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return group_similar(read_table(spark, tables_dir, "documents"), width=3, threshold=0.9)
+
+
+def _third(doc_id: str) -> Column:
+    """0, 1 or 2 by the id alone; 1 marks documents held out from learning."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3, F.lit(0))
+
+
+def scored_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity by a model that never saw the held-out third."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    seen = _third("doc_id") != 1
+    model = fit_toxicity(docs.where(seen), read_table(spark, tables_dir, "labels").where(seen))
+    scored = docs.select("doc_id", (~seen).alias("held_out"), toxicity_score(model)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
