@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from array import array
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -17,9 +18,11 @@ class WordEncoder:
     """Encodes texts with a tokenizer that never joins characters across white space.
 
     Texts are cut at ASCII white space and each distinct piece is encoded once
-    and remembered, up to ``remembered`` pieces.  New pieces are encoded many
-    at a time with ``separator``, one of the tokenizer's special tokens,
-    between them.
+    and remembered.  When ``remembered`` pieces are known, those not met again
+    by the time that as many others are known are forgotten.  New pieces are
+    encoded many at a time with ``separator``, one of the tokenizer's special
+    tokens, between them; a full stop or comma after a letter is a token of
+    its own and is taken off first.
     """
 
     def __init__(self, vocabulary: str, separator: str, remembered: int = 400_000):
@@ -27,10 +30,30 @@ class WordEncoder:
         self.tokenizer, self.separator, self.remembered = Tokenizer.from_str(vocabulary), separator, remembered
         self.separator_id = self.tokenizer.token_to_id(separator)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def _recall(self, pieces: Iterable[bytes]) -> list[bytes]:
+        """The pieces that are not known, after taking over what was known before."""
+        new = [p for p in pieces if p not in self.known]
+        for piece in new:
+            if piece in self.older:
+                self.known[piece] = self.older[piece]
+        return [p for p in new if p not in self.known]
 
     def _learn(self, pieces: Sequence[bytes]) -> None:
+        ended = [p for p in pieces if p[-1:] in b".," and p[-2:-1].isalpha()]
+        stems = {*pieces}.difference(ended).union(p[:-1] for p in ended)
+        self._encode_new(self._recall(stems | {b".", b","}))
+        for piece in ended:
+            self.known[piece] = self.known[piece[:-1]] + self.known[piece[-1:]]
+
+    def _encode_new(self, pieces: Sequence[bytes]) -> None:
+        model = self.tokenizer.model
+        for piece in pieces:
+            if piece.isalpha():  # one word of plain letters goes to the model as it is
+                self.known[piece] = array("I", [t.id for t in model.tokenize(piece.lower().decode())]).tobytes()
         special = [p for p in pieces if b"<|" in p]
-        plain = [p for p in pieces if b"<|" not in p]
+        plain = [p for p in pieces if b"<|" not in p and p not in self.known]
         for piece in special:
             ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
             self.known[piece] = np.array(ids, ID).tobytes()
@@ -48,9 +71,9 @@ class WordEncoder:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         pieces = [text.encode().split() for text in texts]
         distinct = set(chain.from_iterable(pieces))
-        if len(self.known) + len(distinct) > self.remembered:
-            self.known.clear()
-        self._learn([p for p in distinct if p not in self.known])
+        if len(self.known) > self.remembered:
+            self.older, self.known = self.known, {}
+        self._learn(self._recall(distinct))
         return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
 
 
