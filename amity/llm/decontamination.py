@@ -70,7 +70,7 @@ def find_in_shard(texts: list[list[bytes]], phrases: Phrases) -> tuple[list[np.n
         places = _long_runs(symbols, length)
         if not len(places):
             continue
-        index = FmIndex(symbols[places])
+        index = FmIndex(symbols[places], top=int(patterns.max()))
         low, high = index.search(patterns)
         count = high - low
         which = np.repeat(np.arange(len(patterns)), count)

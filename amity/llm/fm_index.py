@@ -25,17 +25,17 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
 class FmIndex:
     """Backward search over the Burrows-Wheeler transform of ``symbols``, held as a wavelet matrix.
 
-    ``symbols`` are small non-negative integers.  Every ``step``-th position
+    ``symbols`` are integers from 0 to ``top``, as are those of the patterns.  Every ``step``-th position
     of the text is kept, and others are located by walking back to one of
     these.  All methods take whole arrays of patterns or rows.
     """
 
-    def __init__(self, symbols: np.ndarray, step: int = 8):
+    def __init__(self, symbols: np.ndarray, top: int, step: int = 8):
+        top += 1
         symbols = np.append(symbols + 1, 0)  # an end mark below all symbols
         order = suffix_order(symbols)
         transform = symbols[order - 1]
         self.size, self.transform = len(symbols), transform
-        top = int(symbols.max(initial=0))
         self.first = np.concatenate([[0], np.cumsum(np.bincount(symbols, minlength=top + 1))])
         self.levels = []  # per bit of a symbol, highest first: ones before each row, and all zeros
         rest = transform

@@ -41,7 +41,7 @@ def test_index_finds_every_occurrence():
     rng = np.random.default_rng(4)
     text = np.concatenate([np.tile(rng.integers(0, 4, 60), 5), rng.integers(0, 4, 300), [0]])
     assert [tuple(text[i:]) for i in suffix_order(text)] == sorted(tuple(text[i:]) for i in range(len(text)))
-    index, patterns = FmIndex(text), rng.integers(1, 4, (200, 3))
+    index, patterns = FmIndex(text, top=9), rng.integers(1, 10, (400, 3)) // rng.integers(1, 4, (400, 1))
     for pattern, low, high in zip(patterns, *index.search(patterns)):
         want = [i for i in range(len(text) - 2) if (text[i:i + 3] == pattern).all()]
         assert sorted(index.locate(np.arange(low, high))) == want
