@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
-BUCKETS = 1 << 22
+BUCKETS = 1 << 20
 REMEMBERED = 300_000
 _known: dict[str, bytes] = {}
 
@@ -46,16 +46,21 @@ class ToxicityModel:
     bias: float
 
     def score(self, found: np.ndarray) -> float:
-        return float(_sigmoid(self.bias + self.weights[_matrix([found], self.used)[1]].sum()))
+        return float(_sigmoid(self.bias + self.weights[np.isin(self.used, found, assume_unique=True)].sum()))
 
 
 def _matrix(rows: Sequence[np.ndarray], used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row and column of each used feature that occurs."""
-    owners = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    values = np.concatenate([*rows, np.empty(0, np.int32)])
-    at = np.minimum(np.searchsorted(used, values), max(0, len(used) - 1))
-    here = used[at] == values if len(used) else np.zeros(len(values), bool)
-    return owners[here], at[here]
+    columns = [np.flatnonzero(np.isin(used, row, assume_unique=True)) for row in rows]
+    return np.repeat(np.arange(len(rows)), [len(c) for c in columns]), np.concatenate([*columns, np.empty(0, np.int64)])
+
+
+def _count(rows: Sequence[np.ndarray]) -> np.ndarray:
+    """In how many rows each feature occurs."""
+    total = np.zeros(BUCKETS, np.int32)
+    for row in rows:
+        total[row] += 1
+    return total
 
 
 def fit_positive_unlabelled(positive: Sequence[np.ndarray], unlabelled: Sequence[np.ndarray], prior: float, least_z: float = 3.0,
@@ -70,8 +75,7 @@ def fit_positive_unlabelled(positive: Sequence[np.ndarray], unlabelled: Sequence
     Features are those more frequent in toxic than in unlabelled examples by
     ``least_z`` standard errors and seen in three toxic examples.
     """
-    count = lambda rows: np.bincount(np.concatenate([*rows, np.empty(0, np.int32)]), minlength=BUCKETS)
-    in_positive, in_unlabelled = count(positive), count(unlabelled)
+    in_positive, in_unlabelled = _count(positive), _count(unlabelled)
     n, m = max(1, len(positive)), max(1, len(unlabelled))
     share = (in_positive + in_unlabelled + 1) / (n + m + 2)
     z = (in_positive / n - in_unlabelled / m) / np.sqrt(share * (1 - share) * (1 / n + 1 / m))
@@ -98,7 +102,7 @@ def fit_positive_unlabelled(positive: Sequence[np.ndarray], unlabelled: Sequence
     return ToxicityModel(used, weights[:-1], float(weights[-1]))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 5_000, most_unlabelled: int = 15_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 4_000, most_unlabelled: int = 8_000) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) confirm as toxic, and from a sample of ``docs``.
 
     The driver fits the model on at most ``most_toxic`` and
