@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from amity.llm.columns import BLANKS, ascii_lower, let, restore, set_aside
 
 LAST_ID = 2**63 - 1
+PARTS = 16
 
 
 def line_key(line: Column) -> Column:
@@ -32,8 +33,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -> Data
 
     Only hashes and positions are shuffled to find the lines; each text moves
     once, to meet the positions it loses.  A line that a large share of all
-    documents hold is counted by partial aggregates, and the join that marks
-    its copies can be split by adaptive execution.
+    documents hold is counted by partial aggregates, and its copies are marked
+    in ``PARTS`` parts, which adaptive execution can split further.
 
     A null text counts as one empty line.  Rows with the same ``doc_id`` are
     one document for the count; a null ``doc_id`` stands after all others.
@@ -48,7 +49,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -> Data
     else:
         shared = (lines.groupBy("hash_a", "hash_b").agg(F.min("doc").alias("keeper"), F.max("doc").alias("last"))
                   .where(F.col("keeper") < F.col("last")))
-    dropped = (lines.join(shared.select("hash_a", "hash_b", "keeper"), ["hash_a", "hash_b"])
+    parts = shared.select("hash_a", "hash_b", "keeper", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    dropped = (lines.withColumn("part", F.pmod(F.xxhash64("doc"), F.lit(PARTS)).cast("int")).join(parts, ["hash_a", "hash_b", "part"])
                .where(F.col("doc") != F.col("keeper"))
                .groupBy("doc", "text_hash").agg(F.collect_set("position").alias("dropped")))
     marked = rows.join(dropped, ["doc", "text_hash"], "left")
