@@ -10,6 +10,7 @@ from pyspark.sql import Column, functions as F
 # anchors \A and \z match only at the very ends of the text (a trailing line
 # break does not match, as it would before Java's "$").
 INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
+YEARS_1_TO_9999 = (-62_135_596_800, 253_402_300_799)  # as Unix seconds
 # A plain decimal number such as 4, 4.5, .5 or -3.
 DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
@@ -73,3 +74,10 @@ def pair_key(a, b) -> Column:
     """Order-independent key of two ids, compared as text: 9 and 10 give ``10,9``."""
     sa, sb = _col(a).cast("string"), _col(b).cast("string")
     return F.concat_ws(",", F.least(sa, sb), F.greatest(sa, sb))
+
+
+def parse_unix_seconds(text: Column) -> Column:
+    """Whole Unix seconds; null for other text and for times that no timestamp can hold."""
+    trimmed = F.trim(text)
+    seconds = F.when(trimmed.rlike(INTEGER_TEXT), trimmed.try_cast("long"))
+    return F.when(seconds.between(*YEARS_1_TO_9999), seconds)

@@ -253,16 +253,18 @@ def friend_age_chain_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each stage's output is recorded in the job's log only once it is fully
     written.  A run skips every stage the log already holds, so a job stopped
     after any stage resumes where it left off, and output of a stage stopped
-    midway is never read.
+    midway is never read.  Stages made from other input files than today's
+    are run again.
     """
     folder = storage.job_folder(spark, "friend_age_chain_resume", tables_dir)
     here = storage.run_folder(spark, "friend_age_chain_resume", tables_dir)
     log = f"{folder}/stages"
+    inputs = storage.files_digest(spark, f"{tables_dir}/friend_lists.parquet", f"{tables_dir}/members.parquet")
 
     def stage(name: str, build) -> str:
         done = storage.committed_path(spark, log, name)
-        if done is None:
-            done = f"{here}/{name}"
+        if done is None or inputs not in done:
+            done = f"{here}/{inputs}/{name}"
             build(done)
             storage.record(spark, log, done, name)
         return done
@@ -543,13 +545,12 @@ def stream_rating_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedup_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drops exact repeated rating rows from the stream; kept rows are appended to a table.
 
-    Repeats carry the same ``ingested_at``, and the stream arrives in that
-    order, so deduplication state is bounded by a watermark on it.
+    Files may arrive in any order, so no row is dropped for being late: the
+    stream's state keeps each distinct row.
     """
     folder = storage.job_folder(spark, "stream_dedup_ratings", tables_dir)
     cols = ["user_id", "movie_id", "rating", "rated_at", "ingested_at"]
-    kept = (streams.ratings_stream(spark, tables_dir).withWatermark("ingested_at", "1 hour")
-            .dropDuplicates(cols))
+    kept = streams.ratings_stream(spark, tables_dir).dropDuplicates(cols)
     writer = kept.writeStream.format("parquet").option("path", f"{folder}/kept").outputMode("append")
     streams.run_to_completion(writer, f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/kept").select(*cols)
@@ -593,10 +594,10 @@ def stream_hourly_rating_counts(spark: SparkSession, tables_dir: str) -> DataFra
     of a finite stream never close, so only the upserted table holds them.
     """
     folder = storage.job_folder(spark, "stream_hourly_rating_counts", tables_dir)
-    counts, late = streams.hourly_counts(streams.ratings_stream(spark, tables_dir))
+    counts, closing, late = streams.hourly_counts(streams.ratings_stream(spark, tables_dir))
     late_writer = late.writeStream.format("parquet").option("path", f"{folder}/late").outputMode("append")
     streams.run_to_completion(late_writer, f"{folder}/checkpoint_late")
-    closed = counts.writeStream.format("parquet").option("path", f"{folder}/closed").outputMode("append")
+    closed = closing.writeStream.format("parquet").option("path", f"{folder}/closed").outputMode("append")
     streams.run_to_completion(closed, f"{folder}/checkpoint_closed")
     writer = counts.writeStream.outputMode("update").foreachBatch(
         streams.upsert_batch(f"{folder}/table", ["movie_id", "window_start"]))

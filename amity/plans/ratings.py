@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from amity.functions.patterns import ACTION_WAR, full_match
-from amity.functions.text import INTEGER_TEXT
+from amity.functions.text import parse_unix_seconds
 from amity.operators.graph import pairs_within_groups
 from amity.operators.relational import cogroup, latest_per_key, top_k, top_k_per_group
 
@@ -242,8 +242,7 @@ def occupation_rating_means(ratings: DataFrame, viewers: DataFrame, occupations:
     coded = viewers.select("user_id", F.trim("occupation").alias("occupation"))
     per_code = (per_viewer.join(coded, "user_id").groupBy("occupation")
                 .agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s")))
-    # The occupation list is a fixed 21-row dimension.
-    return (occupations.join(F.broadcast(per_code), "occupation", "left")
+    return (occupations.join(per_code, "occupation", "left")
             .select("occupation", "title", F.coalesce("_n", F.lit(0)).cast("long").alias("rating_count"),
                     F.try_divide("_s", "_n").alias("avg_rating")))
 
@@ -358,7 +357,7 @@ def ratings_with_movies(ratings: DataFrame, movies: DataFrame, n: int = 5) -> Da
 def valid_rated_rows(ratings: DataFrame) -> DataFrame:
     """Rows with a 1-5 rating and an integer ``rated_at``, with ``rated_ts`` in Unix seconds."""
     t = F.trim("rated_at")
-    return (ratings.where(valid_rating() & t.rlike(INTEGER_TEXT))
+    return (ratings.where(valid_rating() & parse_unix_seconds(F.col("rated_at")).isNotNull())
             .withColumn("rated_ts", t.try_cast("long"))
             .where(F.col("rated_ts").isNotNull()))
 

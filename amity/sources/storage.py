@@ -65,6 +65,13 @@ def run_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
     return f"{job_folder(spark, job, tables_dir)}/runs/{run_id(spark)}"
 
 
+def files_digest(spark: SparkSession, *paths: str) -> str:
+    """Changes when any file under ``paths`` is added, removed or rewritten; reads no contents."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    found = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return hashlib.sha1(repr(tuple(found)).encode()).hexdigest()[:12]
+
+
 def _log_path(table: str) -> str:
     return f"{table}/_log"
 

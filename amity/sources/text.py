@@ -80,7 +80,7 @@ def read_keyed_text(spark: SparkSession, path: str, key_type: str = "bigint",
                     value_type: str = "string") -> DataFrame:
     """Read ``key<TAB>value`` lines back as typed ``key, value``; other lines are skipped."""
     f = split_fields(drop_trailing_cr("value"), "\t")
-    raw = spark.read.text(path).select(f.alias("_f"))
+    raw = spark.read.text(path).where(F.contains("value", F.lit("\t"))).select(f.alias("_f"))
     return (raw.where(F.size("_f").isin(1, 2))
                .select(F.trim(F.get("_f", 0)).try_cast(key_type).alias("key"),
                        F.coalesce(F.get("_f", 1), F.lit("")).try_cast(value_type).alias("value")))

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from amity.functions.text import INTEGER_TEXT
+from amity.functions.text import parse_unix_seconds
 from amity.sources.storage import committed_path, publish_version
 from amity.sources.tables import RATINGS_SCHEMA
 
@@ -56,8 +56,7 @@ def ratings_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger:
 
 def validate_ratings(ratings: DataFrame) -> DataFrame:
     """Adds ``reject_reason`` (null when valid) and typed ``rated_ts`` (Unix seconds)."""
-    t = F.trim("rated_at")
-    ts = F.when(t.rlike(INTEGER_TEXT), t.try_cast("long"))
+    ts = parse_unix_seconds(F.col("rated_at"))
     reason = (F.when(F.col("rating").isNull(), F.lit("missing rating"))
                .when(~F.col("rating").between(1, 5), F.lit("rating out of range"))
                .when(ts.isNull(), F.lit("rated_at not an integer")))
@@ -71,24 +70,26 @@ def typed_valid(validated: DataFrame) -> DataFrame:
                     "ingested_at"))
 
 
-def hourly_counts(ratings: DataFrame, late_after: str = LATE_AFTER) -> tuple[DataFrame, DataFrame]:
-    """``(counts, late)``: per movie and UTC hour of rating time, the rows that arrived in time.
+def hourly_counts(ratings: DataFrame, late_after: str = LATE_AFTER) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(counts, closing, late)``: per movie and UTC hour of rating time, the rows that arrived in time.
 
     Rows whose ``ingested_at`` is more than ``late_after`` past their rating
-    time go to ``late``.  The watermark trails the newest rating time by a
-    margin above ``late_after``, so no in-time row is ever dropped by it and a
-    window's state is released once no in-time row can still reach it.
+    time go to ``late``.  ``counts`` takes every other row, in whatever order
+    files arrive.  ``closing`` holds the same counts under a watermark three
+    hours behind the newest rating time, for a sink that wants each window
+    once; rows behind the watermark are missing there.
     """
-    t = F.trim("rated_at")
-    timed = (ratings.withColumn("event_time", F.timestamp_seconds(F.when(t.rlike(INTEGER_TEXT), t.try_cast("long"))))
+    timed = (ratings.withColumn("event_time", F.timestamp_seconds(parse_unix_seconds(F.col("rated_at"))))
              .where(F.col("event_time").isNotNull()))
     is_late = F.col("ingested_at") > F.col("event_time") + F.expr(f"INTERVAL {late_after}")
     late = timed.where(is_late).drop("event_time")
-    counts = (timed.where(~is_late).withWatermark("event_time", "3 hours")
-              .groupBy("movie_id", F.window("event_time", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("row_count"))
-              .select("movie_id", F.col("w.start").alias("window_start"), "row_count"))
-    return counts, late
+
+    def per_hour(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy("movie_id", F.window("event_time", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("row_count"))
+                .select("movie_id", F.col("w.start").alias("window_start"), "row_count"))
+
+    in_time = timed.where(~is_late)
+    return per_hour(in_time), per_hour(in_time.withWatermark("event_time", "3 hours")), late
 
 
 def movie_rating_state(ratings: DataFrame) -> DataFrame:

@@ -47,3 +47,19 @@ def test_label_propagation_labels_every_vertex_within_its_component(spark, graph
     comp = ref.components(verts, out)
     for v, label in got.items():
         assert comp[label] == comp[v]
+
+
+def test_linked_pairs_and_stars_are_one_community(spark):
+    from amity.plans import iterative
+    links = [(1, 2), (2, 1)] + [(20, i) for i in range(10, 16)] + [(i, j) for i in (31, 32, 33) for j in (41, 42, 43)]
+    found = iterative.label_propagation(spark.createDataFrame(links, "user_id long, friend_id long")).collect()
+    groups = {r.user_id: r.community_id for r in found}
+    assert [len({groups[i] for i in own}) for own in ([1, 2], [20, *range(10, 16)], [31, 32, 33, 41, 42, 43])] == [1, 1, 1]
+
+
+def test_too_few_rounds_raise(spark):
+    import pytest
+    from amity.plans import iterative
+    chain = spark.createDataFrame([(i, i + 1) for i in range(40)], "user_id long, friend_id long")
+    with pytest.raises(RuntimeError):
+        iterative.core_numbers(chain, max_rounds=2)

@@ -98,3 +98,27 @@ def test_streams_resume_after_new_files_arrive(spark, tmp_path):
     folder = jobs.storage.job_folder(spark, "stream_rating_ingest", str(local))
     written = spark.read.parquet(f"{folder}/valid").count() + spark.read.parquet(f"{folder}/quarantine").count()
     assert written == rated.count()
+
+
+@pytest.mark.parametrize("job,sql", [CASES[1], CASES[4]], ids=["dedup", "hourly"])
+def test_files_out_of_order_lose_nothing(spark, job, sql, tmp_path):
+    """Each of three files, taken one by one, holds rows of all times; one is rated far in the future."""
+    source = spark.read.parquet(f"{tables_dir('odd')}/ratings.parquet")
+    # Made up for the test: a rating from the year 2100, and one in microseconds.
+    odd = source.limit(2).selectExpr("user_id", "movie_id", "5.0D rating", "if(user_id is null, '1', '4102444800') rated_at", "ingested_at")
+    huge = source.limit(1).selectExpr("user_id", "movie_id", "5.0D rating", "'1040000000000000' rated_at", "ingested_at")
+    rows = odd.unionByName(source).repartition(3, "movie_id", "user_id")
+    (rows if job is jobs.stream_hourly_rating_counts else rows.unionByName(huge)).write.parquet(f"{tmp_path}/ratings.parquet")
+    for name in ("friend_lists", "members", "pair_requests", "movies", "viewers", "landing_lines", "occupations"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{tables_dir('odd')}/{name}.parquet")
+    spark.conf.set("amity.stream.maxFilesPerTrigger", "1")
+    try:
+        result = job(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("amity.stream.maxFilesPerTrigger")
+    spark.read.parquet(f"{tmp_path}/ratings.parquet").createOrReplaceTempView("ratings_out_of_order")
+    if job is jobs.stream_dedup_ratings:
+        assert len(result) == spark.table("ratings_out_of_order").distinct().count()
+    else:
+        counts = streams.hourly_counts(spark.table("ratings_out_of_order"))[0]
+        assert normalise(result) == normalise(counts.collect())
