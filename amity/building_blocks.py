@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from amity import functions as fx
 from amity import operators as ops
-from amity.jobs import _landing, _links, _members, _movies, _pairs, _ratings, _sets, _viewers
+from amity.jobs import _landing, _links, _members, _movies, _pairs, _ratings, _requested_sets, _sets, _viewers
 from amity.plans import graph as graph_plans
 from amity.plans import pairs as pair_plans
 from amity.plans import profiles as profile_plans
@@ -375,7 +375,7 @@ def tagged_union(spark: SparkSession, tables_dir: str) -> DataFrame:
 def intersect_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request, the friends listed by both members (a distinct intersection of two row sets)."""
     p = _pairs(spark, tables_dir)
-    edges = ops.friend_edges(pair_plans.requested_sets(p, _sets(spark, tables_dir)))
+    edges = ops.friend_edges(_requested_sets(spark, tables_dir))
     side_a = p.join(edges.withColumnRenamed("user_id", "user_a"), "user_a").select("request_id", "friend_id")
     side_b = p.join(edges.withColumnRenamed("user_id", "user_b"), "user_b").select("request_id", "friend_id")
     return side_a.intersect(side_b)
@@ -384,7 +384,7 @@ def intersect_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retain_common(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pair key, the first member's friend labels that occur among the second's, with repeats."""
     p = pair_plans.keyed_pairs(_pairs(spark, tables_dir))
-    edges = ops.friend_edges(pair_plans.requested_sets(p, _sets(spark, tables_dir), "first_id", "second_id"))
+    edges = ops.friend_edges(_requested_sets(spark, tables_dir))
     labelled = edges.join(pair_plans.member_labels(_members(spark, tables_dir), only=edges), "friend_id")
     lists = ops.collect_ordered(labelled, "user_id", "label", ["friend_id"], "labels")
     a = lists.select(F.col("user_id").alias("first_id"), F.col("labels").alias("_la"))
@@ -414,7 +414,7 @@ def parse_number(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def format_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pair's shared friends as comma text and as a bracketed list."""
-    lists = pair_plans.mutual_friend_lists(_pairs(spark, tables_dir), _sets(spark, tables_dir))
+    lists = pair_plans.mutual_friend_lists(_pairs(spark, tables_dir), _requested_sets(spark, tables_dir))
     return lists.select("pair_key", fx.format_list("mutual_friends").alias("plain"),
                         fx.format_list("mutual_friends", ", ", brackets=True).alias("bracketed"))
 

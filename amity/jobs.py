@@ -28,8 +28,7 @@ def _persist(df: DataFrame, path: str) -> DataFrame:
 
     Jobs that both return and export a result compute it once this way; the
     copy also cuts the lineage for whatever is derived from it.  ``path`` is
-    always inside the current run's folder, so only this run's files are
-    replaced.
+    always inside the folder of the current call.
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -138,7 +137,7 @@ def two_hop_reach_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_mutual_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of shared friends of the two ends of each link."""
-    return graph.link_mutual_counts(_sets(spark, tables_dir))
+    return graph.link_mutual_counts(_links(spark, tables_dir))
 
 
 def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,6 +156,12 @@ def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "pair_requests")
 
 
+def _requested_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Friend sets of the members whose pairs are asked for; other lists are dropped before any are grouped."""
+    lists = pairs.requested_lists(_pairs(spark, tables_dir), read_table(spark, tables_dir, "friend_lists"))
+    return storage.write_round(graph_ops.friend_sets(lists))
+
+
 def mutual_friend_lines(lists: DataFrame) -> DataFrame:
     return keyed_lines(lists, "pair_key", format_list("mutual_friends"))
 
@@ -164,7 +169,7 @@ def mutual_friend_lines(lists: DataFrame) -> DataFrame:
 def mutual_friend_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shared friends per unordered pair, also written as ``pair_key<TAB>ids`` text."""
     folder = storage.run_folder(spark, "mutual_friend_lists", tables_dir)
-    lists = _persist(pairs.mutual_friend_lists(_pairs(spark, tables_dir), _sets(spark, tables_dir)),
+    lists = _persist(pairs.mutual_friend_lists(_pairs(spark, tables_dir), _requested_sets(spark, tables_dir)),
                      f"{folder}/result")
     write_lines(mutual_friend_lines(lists), f"{folder}/text", mode="overwrite")
     return lists
@@ -173,30 +178,30 @@ def mutual_friend_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_mutual_friend_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes each pair's shared friends as text lines and returns the lines as written."""
     folder = storage.run_folder(spark, "export_mutual_friend_text", tables_dir)
-    lists = pairs.mutual_friend_lists(_pairs(spark, tables_dir), _sets(spark, tables_dir))
+    lists = pairs.mutual_friend_lists(_pairs(spark, tables_dir), _requested_sets(spark, tables_dir))
     write_lines(mutual_friend_lines(lists), f"{folder}/lines", mode="overwrite")
     return spark.read.text(f"{folder}/lines").withColumnRenamed("value", "line")
 
 
 def mutual_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shared friends of each distinct ordered requested pair, one row per friend."""
-    return pairs.mutual_friends(_pairs(spark, tables_dir), _sets(spark, tables_dir))
+    return pairs.mutual_friends(_pairs(spark, tables_dir), _requested_sets(spark, tables_dir))
 
 
 def mutual_friend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of shared friends for every pair request."""
-    return pairs.mutual_friend_counts(_pairs(spark, tables_dir), _sets(spark, tables_dir))
+    return pairs.mutual_friend_counts(_pairs(spark, tables_dir), _requested_sets(spark, tables_dir))
 
 
 def approx_friend_list_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jaccard overlap of the two members' friend sets for every request (computed exactly)."""
-    return pairs.friend_list_similarity(_pairs(spark, tables_dir), _sets(spark, tables_dir))
+    return pairs.friend_list_similarity(_pairs(spark, tables_dir), _requested_sets(spark, tables_dir))
 
 
 def mutual_friend_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matched friend labels per pair, also written as ``pair_key<TAB>[label, label]`` text."""
     folder = storage.run_folder(spark, "mutual_friend_labels", tables_dir)
-    labels = _persist(pairs.mutual_friend_labels(_pairs(spark, tables_dir), _sets(spark, tables_dir),
+    labels = _persist(pairs.mutual_friend_labels(_pairs(spark, tables_dir), _requested_sets(spark, tables_dir),
                                                  read_table(spark, tables_dir, "members")), f"{folder}/result")
     write_lines(keyed_lines(labels, "pair_key", format_list("labels", ", ", brackets=True)), f"{folder}/text", mode="overwrite")
     return labels
@@ -204,7 +209,7 @@ def mutual_friend_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mutual_friend_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shared friends of each requested pair with their name:zip labels."""
-    return pairs.mutual_friend_profiles(_pairs(spark, tables_dir), _sets(spark, tables_dir),
+    return pairs.mutual_friend_profiles(_pairs(spark, tables_dir), _requested_sets(spark, tables_dir),
                                         read_table(spark, tables_dir, "members"))
 
 
@@ -430,6 +435,7 @@ def load_adjacency_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         .write.mode("overwrite").parquet(f"{folder}/friend_lists")
     staged.where(F.col("reject_reason").isNotNull()).select("line_id", "reject_reason") \
         .write.mode("overwrite").parquet(f"{folder}/quarantine")
+    storage.record(spark, _routing_log(spark, tables_dir), folder)
     return spark.read.parquet(f"{folder}/friend_lists")
 
 
@@ -442,6 +448,7 @@ def load_profile_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         .write.mode("overwrite").parquet(f"{folder}/profiles")
     staged.where(F.col("reject_reason").isNotNull()).select("line_id", "reject_reason") \
         .write.mode("overwrite").parquet(f"{folder}/quarantine")
+    storage.record(spark, _routing_log(spark, tables_dir), folder)
     return spark.read.parquet(f"{folder}/profiles")
 
 
@@ -470,13 +477,23 @@ ROUTED_PARSERS = {
 }
 
 
+def _routing_log(spark: SparkSession, tables_dir: str) -> str:
+    return f"{storage.job_folder(spark, 'route_landing_lines', tables_dir)}/outputs"
+
+
+def routed_folder(spark: SparkSession, tables_dir: str) -> str | None:
+    """Folder of the newest complete output of ``route_landing_lines``: ``parsed/<source>`` and ``quarantine``."""
+    return storage.committed_path(spark, _routing_log(spark, tables_dir))
+
+
 def route_landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checks every landed line by its source's rules and writes parsed and rejected lines.
 
     The checked lines are written once; each source's parsed table and the
     quarantine are derived from that copy.  A restart writes a complete new
-    set of outputs in its own run folder, so it neither loses nor duplicates
-    a line.
+    set of outputs in a folder of its own, so it neither loses nor duplicates
+    a line.  The job's log names the folder once all of it is written;
+    ``routed_folder`` gives the newest.
     """
     folder = storage.run_folder(spark, "route_landing_lines", tables_dir)
     checked = _persist(validate_lines(_landing(spark, tables_dir)), f"{folder}/checked")
@@ -485,6 +502,7 @@ def route_landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         parse(valid.where(F.col("source") == source)).write.mode("overwrite").parquet(f"{folder}/parsed/{source}")
     checked.where(F.col("reject_reason").isNotNull()).select("line_id", "source", "reject_reason", "line") \
         .write.mode("overwrite").parquet(f"{folder}/quarantine")
+    storage.record(spark, _routing_log(spark, tables_dir), folder)
     return ingest.route_counts(checked)
 
 
@@ -654,7 +672,7 @@ def approx_heavy_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_two_hop_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct ids within two steps of each owner."""
-    return approx.approx_two_hop_reach(_sets(spark, tables_dir))
+    return approx.approx_two_hop_reach(_links(spark, tables_dir), _owners(spark, tables_dir))
 
 
 def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from amity.operators.graph import (
     as_edges, candidate_counts, friend_edges, pairs_within_groups, undirected_edges,
 )
-from amity.operators.relational import empty_array, keep_empty_groups, top_k_per_group
+from amity.operators.relational import keep_empty_groups, top_k_per_group
 from amity.operators.selection import select_users
 
 # Friend set of every owner, shared by the SQL oracles below.
@@ -211,13 +211,38 @@ def two_hop_reach_counts(sets: DataFrame) -> DataFrame:
                 .select("user_id", "friend_count", F.coalesce("reach", F.lit(0)).cast("long").alias("reach")))
 
 
-def link_mutual_counts(sets: DataFrame) -> DataFrame:
-    """``user_id, friend_id, mutual_count``: shared friends of the two ends of each link."""
-    e = sets.select("user_id", "friends", F.explode("friends").alias("friend_id"))
-    other = sets.select(F.col("user_id").alias("friend_id"), F.col("friends").alias("_their"))
-    joined = e.join(other, "friend_id", "left")
-    shared = F.size(F.array_intersect("friends", F.coalesce("_their", empty_array("bigint"))))
-    return joined.select("user_id", "friend_id", shared.cast("long").alias("mutual_count"))
+def link_mutual_counts(links: DataFrame) -> DataFrame:
+    """``user_id, friend_id, mutual_count``: shared friends of the two ends of each link.
+
+    A friend shared by both ends closes a triangle, so triangles are listed
+    once each, by degree order, and credit those of their links whose two ends
+    both list the third member.  No friend list is copied per link.
+    """
+    ahead = F.col("user_id") < F.col("friend_id")
+    und = links.groupBy(F.least("user_id", "friend_id").alias("lo"), F.greatest("user_id", "friend_id").alias("hi")).agg(
+        F.max(ahead).alias("up"), F.max(~ahead).alias("down"))
+    both_ways = (und.select(F.col("lo").alias("user_id"), F.col("hi").alias("friend_id"), F.col("up").alias("out"), F.col("down").alias("back"))
+                 .unionByName(und.select(F.col("hi").alias("user_id"), F.col("lo").alias("friend_id"),
+                                         F.col("down").alias("out"), F.col("up").alias("back"))))
+    _, oriented = _degree_oriented(both_ways)
+    near = oriented.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("friend_id", "out", "back"))).alias("_near"))
+    wedges = pairs_within_groups(near, "user_id", "_near", unordered=True).withColumns(
+        {"lo": F.col("left.friend_id"), "hi": F.col("right.friend_id")})
+    triangles = wedges.join(und, ["lo", "hi"])
+
+    lists = {("v", "lo"): "left.out", ("lo", "v"): "left.back", ("v", "hi"): "right.out", ("hi", "v"): "right.back",
+             ("lo", "hi"): "up", ("hi", "lo"): "down"}
+    ids = {"v": "user_id", "lo": "lo", "hi": "hi"}
+
+    def credit(a: str, b: str) -> Column:
+        third = next(x for x in ids if x not in (a, b))
+        shared = F.col(lists[a, b]) & F.col(lists[a, third]) & F.col(lists[b, third])
+        return F.when(shared, F.struct(F.col(ids[a]).alias("user_id"), F.col(ids[b]).alias("friend_id")))
+
+    credits = triangles.select(F.explode(F.array_compact(F.array(*[credit(a, b) for a, b in lists]))).alias("link"))
+    counts = credits.groupBy("link.user_id", "link.friend_id").agg(F.count(F.lit(1)).alias("_n"))
+    return links.join(counts, ["user_id", "friend_id"], "left").select(
+        "user_id", "friend_id", F.coalesce("_n", F.lit(0)).cast("long").alias("mutual_count"))
 
 
 def _degree_oriented(und: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -230,7 +255,7 @@ def _degree_oriented(und: DataFrame) -> tuple[DataFrame, DataFrame]:
     d_u = deg.withColumnRenamed("degree", "_du")
     d_v = deg.select(F.col("user_id").alias("friend_id"), F.col("degree").alias("_dv"))
     lower = (F.col("_du") < F.col("_dv")) | ((F.col("_du") == F.col("_dv")) & (F.col("user_id") < F.col("friend_id")))
-    oriented = und.join(d_u, "user_id").join(d_v, "friend_id").where(lower).select("user_id", "friend_id")
+    oriented = und.join(d_u, "user_id").join(d_v, "friend_id").where(lower).select(*und.columns)
     return deg, oriented
 
 

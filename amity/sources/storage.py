@@ -9,9 +9,8 @@ state written by one release is never resumed by another.
 
 Nothing a previous run wrote is ever removed or overwritten:
 
-* plain outputs go to a folder of their own run (named by the Spark
-  application id); rewriting one within the same run replaces only that
-  run's files;
+* plain outputs go to a new folder for every call of a job, so the result of
+  an earlier call stays readable;
 * resumable stages and replaceable tables record each committed output in an
   append-only log; readers follow the newest log entry, so they see either
   the old output or the new one, never a half-written one.  A write stopped
@@ -61,8 +60,8 @@ def job_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
 
 
 def run_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """Folder for this run's outputs of ``job``; no other run writes there."""
-    return f"{job_folder(spark, job, tables_dir)}/runs/{run_id(spark)}"
+    """A new folder for the outputs of one call of ``job``; no other call writes there."""
+    return f"{job_folder(spark, job, tables_dir)}/runs/{run_id(spark)}/{uuid.uuid4().hex}"
 
 
 def files_digest(spark: SparkSession, *paths: str) -> str:

@@ -39,8 +39,7 @@ def test_recommendation_text_round_trips(spark):
     path = tables_dir("odd")
     lines = jobs.export_recommendation_text(spark, path)
     assert lines.columns == ["line"]
-    folder = jobs.storage.run_folder(spark, "export_recommendation_text", path)
-    back = jobs.read_recommendation_text(spark, f"{folder}/lines")
+    back = jobs.read_recommendation_text(spark, lines.inputFiles()[0].rpartition("/")[0])
     assert normalise(back.collect()) == normalise(jobs.recommend_friends(spark, path).collect())
     assert lines.count() == back.count()
 

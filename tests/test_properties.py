@@ -104,3 +104,12 @@ def test_scans_prune_columns_and_push_filters(spark):
     means = rating_plans.movie_mean_ratings(read_table(spark, path, "ratings"))
     plan = _plan(means)
     assert "ReadSchema: struct<movie_id:bigint,rating:double>" in plan
+
+
+def test_requested_lists_are_picked_before_lists_are_grouped(spark):
+    lists = spark.createDataFrame([(1, [2, 3]), (2, [3]), (9, [1])], "user_id bigint, friends array<bigint>")
+    asked = spark.createDataFrame([(1, 2)], "user_a bigint, user_b bigint")
+    sets = friend_sets(pairs.requested_lists(asked, lists))
+    plan = sets._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("collect_list") < plan.index("LeftSemi")
+    assert sorted(r.user_id for r in sets.collect()) == [1, 2]

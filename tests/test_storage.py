@@ -1,4 +1,6 @@
+from amity import jobs
 from amity.sources import storage
+from tests.conftest import normalise, tables_dir
 
 
 def test_versions_are_published_through_the_log(spark, tmp_path):
@@ -19,3 +21,19 @@ def test_stage_records_are_kept_per_key(spark, tmp_path):
     storage.record(spark, log, "/somewhere/means", "means")
     assert storage.committed_path(spark, log, "means") == "/somewhere/means"
     assert storage.committed_path(spark, log, "top") is None
+
+
+def test_a_second_call_leaves_the_first_result_readable(spark):
+    path = tables_dir("odd")
+    for job in (jobs.mutual_friend_lists, jobs.export_mutual_friend_text, jobs.load_profile_lines):
+        first = job(spark, path)
+        second = job(spark, path)
+        assert normalise(first.collect()) == normalise(second.collect())
+
+
+def test_routed_lines_are_found_only_through_a_complete_run(spark):
+    path = tables_dir("odd")
+    jobs.route_landing_lines(spark, path)
+    folder = jobs.routed_folder(spark, path)
+    rejected = spark.read.parquet(f"{folder}/checked").where("reject_reason is not null").count()
+    assert spark.read.parquet(f"{folder}/quarantine").count() == rejected > 0
