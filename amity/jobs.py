@@ -11,6 +11,8 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from amity.functions.text import format_list
@@ -22,6 +24,8 @@ from amity.sources.tables import read_table
 from amity.sources.text import keyed_lines, read_keyed_text, render_results, write_lines
 from amity.streaming import ratings as streams
 
+log = logging.getLogger(__name__)
+
 
 def _persist(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once as Parquet and return the written copy.
@@ -481,9 +485,9 @@ def _routing_log(spark: SparkSession, tables_dir: str) -> str:
     return f"{storage.job_folder(spark, 'route_landing_lines', tables_dir)}/outputs"
 
 
-def routed_folder(spark: SparkSession, tables_dir: str) -> str | None:
-    """Folder of the newest complete output of ``route_landing_lines``: ``parsed/<source>`` and ``quarantine``."""
-    return storage.committed_path(spark, _routing_log(spark, tables_dir))
+def routed_lines(spark: SparkSession, tables_dir: str, part: str) -> DataFrame:
+    """``parsed/<source>`` or ``quarantine`` of the newest complete run of ``route_landing_lines``."""
+    return spark.read.parquet(f"{storage.committed_path(spark, _routing_log(spark, tables_dir))}/{part}")
 
 
 def route_landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -493,7 +497,7 @@ def route_landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine are derived from that copy.  A restart writes a complete new
     set of outputs in a folder of its own, so it neither loses nor duplicates
     a line.  The job's log names the folder once all of it is written;
-    ``routed_folder`` gives the newest.
+    ``routed_lines`` reads the newest.
     """
     folder = storage.run_folder(spark, "route_landing_lines", tables_dir)
     checked = _persist(validate_lines(_landing(spark, tables_dir)), f"{folder}/checked")
@@ -692,6 +696,18 @@ def recommend_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learn.recommend_movies(_ratings(spark, tables_dir), _movies(spark, tables_dir))
 
 
+def recommend_movies_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten recommendations per panel viewer against what they liked later, beside the ten most popular movies.
+
+    The precision of both is logged.
+    """
+    folder = storage.run_folder(spark, "recommend_movies_quality", tables_dir)
+    judged = _persist(learn.recommend_movies_quality(read_table(spark, tables_dir, "taste_ratings")), f"{folder}/result")
+    found = learn.precision(judged).first()
+    log.info("precision at ten: %s by the model, %s by popularity", found.model, found.popularity)
+    return judged
+
+
 def predict_friend_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link probability of every non-linked friend-of-friend pair."""
     return learn.predict_friend_links(_sets(spark, tables_dir), _members(spark, tables_dir))

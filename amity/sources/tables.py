@@ -17,6 +17,7 @@ TABLE_COLUMNS: dict[str, list[str]] = {
     "movies": ["movie_id", "title", "genres"],
     "viewers": ["user_id", "gender", "age", "occupation", "zip"],
     "ratings": ["user_id", "movie_id", "rating", "rated_at", "ingested_at"],
+    "taste_ratings": ["user_id", "movie_id", "rating", "rated_at", "ingested_at"],
     "landing_lines": ["line_id", "source", "loaded_at", "line"],
     "occupations": ["occupation", "title"],
 }

@@ -32,24 +32,36 @@ def test_predictions_beat_movie_means(spark, path):
     assert 1.0 <= r.lo and r.hi <= 5.0
 
 
-def test_recommendations_are_the_best_unrated_movies(spark):
+def test_every_viewer_gets_ten_unrated_catalogue_movies(spark):
     path = tables_dir("odd")
-    got = jobs.recommend_movies(spark, path).collect()
-    ratings = jobs._ratings(spark, path)
-    mu, movie_bias, _ = learn.fit_biases(learn.current_ratings(ratings))
-    scores = {r.movie_id: mu + (r.b_movie or 0.0) for r in
-              jobs._movies(spark, path).select("movie_id").join(movie_bias, "movie_id", "left").collect()}
-    order = sorted(scores, key=lambda m: (-scores[m], m))
-    rated = {}
-    for r in ratings.select("user_id", "movie_id").distinct().collect():
-        rated.setdefault(r.user_id, set()).add(r.movie_id)
-    by_user = {}
-    for r in got:
-        by_user.setdefault(r.user_id, []).append((r.rank, r.movie_id))
-    assert set(by_user) == set(rated)
-    for user, recs in by_user.items():
-        want = [m for m in order if m not in rated[user]][:10]
-        assert [m for _, m in sorted(recs)] == want
+    got = jobs.recommend_movies(spark, path).toPandas()
+    ratings = jobs._ratings(spark, path).select("user_id", "movie_id").distinct().toPandas()
+    catalogue = {r.movie_id for r in jobs._movies(spark, path).select("movie_id").collect()}
+    assert set(got["movie_id"]) <= catalogue
+    assert not got.duplicated(["user_id", "movie_id"]).any()
+    assert got.merge(ratings, on=["user_id", "movie_id"]).empty
+    left = {user: len(catalogue - set(seen)) for user, seen in ratings.groupby("user_id")["movie_id"]}
+    ranks = got.groupby("user_id")["rank"].apply(sorted)
+    assert {user: list(range(1, min(10, n) + 1)) for user, n in left.items() if n} == ranks.to_dict()
+
+
+def test_recommendations_follow_taste_and_fall_back_on_popularity(spark):
+    # Made-up ratings: viewers 1-3 share one taste, 4-5 another; viewer 6 rated only a movie that nobody else did.
+    seen = {1: [1, 2, 3], 2: [1, 2, 3], 3: [1, 2], 4: [7, 8, 9], 5: [7, 8], 6: [20]}
+    rows = [(u, m, 5.0, "1000000000", None) for u, movies in seen.items() for m in movies]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, rated_at string, ingested_at timestamp")
+    movies = spark.createDataFrame([(m,) for m in (1, 2, 3, 7, 8, 9, 20)], "movie_id bigint")
+    got = {(r.user_id, r["rank"]): r.movie_id for r in learn.recommend_movies(ratings, movies, k=2).collect()}
+    assert got[3, 1] == 3 and got[5, 1] == 9
+    assert (got[6, 1], got[6, 2]) == (1, 2)
+
+
+def test_recommendations_beat_popularity_on_later_ratings(spark, path):
+    judged = jobs.recommend_movies_quality(spark, path)
+    assert judged.columns == ["user_id", "rank", "movie_id", "hit", "popular_movie_id", "popular_hit"]
+    assert judged.groupBy("user_id", "rank").count().where("count > 1").isEmpty()
+    found = learn.precision(judged).first()
+    assert found.model >= 1.5 * found.popularity > 0
 
 
 def test_link_model_ranks_hidden_links_first(spark):

@@ -34,6 +34,7 @@ def test_a_second_call_leaves_the_first_result_readable(spark):
 def test_routed_lines_are_found_only_through_a_complete_run(spark):
     path = tables_dir("odd")
     jobs.route_landing_lines(spark, path)
-    folder = jobs.routed_folder(spark, path)
-    rejected = spark.read.parquet(f"{folder}/checked").where("reject_reason is not null").count()
-    assert spark.read.parquet(f"{folder}/quarantine").count() == rejected > 0
+    kept = sum(jobs.routed_lines(spark, path, f"parsed/{source}").count() for source in jobs.ROUTED_PARSERS)
+    rejected = jobs.routed_lines(spark, path, "quarantine")
+    assert kept > 0 and rejected.count() > 0
+    assert rejected.where("reject_reason is null").isEmpty()
