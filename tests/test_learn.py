@@ -68,8 +68,11 @@ def test_link_model_ranks_hidden_links_first(spark):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     path = tables_dir("sf0.01")
     sets = jobs._sets(spark, path)
-    model, rows = learn.fit_link_model(sets, jobs._members(spark, path), seed=11)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(rows))
+    _, rows = learn.fit_link_model(sets, jobs._members(spark, path), seed=11)
+    model, rows = learn.fit_link_model(sets, jobs._members(spark, path), seed=11, most_rows=rows.count() // 2)
+    unseen = rows.where(~F.col("fitted"))
+    assert 0.4 < unseen.count() / rows.count() < 0.6
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(unseen))
     assert auc > 0.6
 
 
