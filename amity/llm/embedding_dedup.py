@@ -18,6 +18,20 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def spread_out(rows: np.ndarray, most_alike: float) -> np.ndarray:
+    """The unit rows, in order, whose cosine to each one taken before is below ``most_alike``."""
+    taken = rows[:0]
+    for begin in range(0, len(rows), 512):
+        part = rows[begin:begin + 512]
+        part = part[(part @ taken.T < most_alike).all(axis=1)]
+        alike, free = part @ part.T >= most_alike, np.ones(len(part), bool)
+        for i in range(len(part)):
+            if free[i]:
+                free[i + 1:] &= ~alike[i, i + 1:]
+        taken = np.concatenate([taken, part[free]])
+    return taken
+
+
 def _nearest_pivots(frames: Iterator[pd.DataFrame], pivots: np.ndarray, nearest: int) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for part in (frame.iloc[i:i + 2000] for i in range(0, len(frame), 2000)):
@@ -53,7 +67,9 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93, nearest: int = 12,
     """Link vectors with equal ``label`` whose cosine is at least ``threshold``.
 
     A sample of the vectors serves as pivots: four times the square root of
-    their number, at most ``most_pivots``.  Each vector is described by its
+    their number, at most ``most_pivots``, without those that resemble another.
+    So a large group of near copies has few pivots of its own, and its members
+    agree on which are nearest.  Each vector is described by its
     ``nearest`` pivots in order and entered in their lists.  Vectors that share
     at least ``least_shared`` pivots are compared exactly.  So every link is
     right, and few are missed (the tests measure at least 95% found).
@@ -73,7 +89,8 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93, nearest: int = 12,
     unique = write_round(rows.where(sound).groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     wanted = min(most_pivots, math.ceil(4 * math.sqrt(unique.count())))
     sample = unique.orderBy(F.xxhash64("id")).select("embedding").limit(wanted).toPandas()
-    pivots = unit_rows(sample["embedding"]) if len(sample) else np.empty((0, 0))
+    pivots = spread_out(unit_rows(sample["embedding"]), 0.8) if len(sample) else np.empty((0, 0))
+    least_shared = min(least_shared, len(pivots))
 
     described = unique.mapInPandas(lambda frames: _nearest_pivots(frames, pivots, nearest),
                                    "label int, embedding array<float>, id long, copies long, pivots array<int>")

@@ -51,6 +51,18 @@ def test_groups_and_odd_vectors(spark):
     check(got, rows, 0.93, 0.95)
 
 
+@pytest.mark.parametrize("others", [4000, 0])
+def test_large_group_of_near_copies(spark, others):
+    rng = np.random.default_rng(3)
+    group = rng.normal(size=64) + rng.normal(size=(2000, 64)) * 0.22
+    vectors = np.concatenate([group, rng.normal(size=(others, 64))]).astype(np.float32)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    got = link_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    unit = vectors / np.linalg.norm(vectors.astype(np.float64), axis=1, keepdims=True)
+    links = int((unit @ unit.T >= 0.93).sum()) - len(rows)
+    assert 0.95 * links <= sum(r.n_links for r in got) <= links
+
+
 def test_empty_table(spark):
     assert link_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
