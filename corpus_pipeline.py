@@ -16,7 +16,7 @@ from amity.llm.ngram_join import group_similar
 from amity.llm.packing import pack_documents
 from amity.llm.queries import word_tokenizer
 from amity.llm.toxicity import fit_toxicity, toxicity_score
-from amity.sources.storage import run_folder
+from amity.sources.storage import run_folder, write_round
 from amity.sources.tables import read_table
 
 
@@ -39,15 +39,17 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the first document of each group that shares four fifths of its five-word shingles.
+    """Keeps the first document, by id, of each group that shares four fifths of its five-word shingles.
 
-    Rows without an id are kept; of rows that repeat an id one is.
+    Rows without an id are kept.  Rows that repeat an id are judged each by
+    its own text.
     """
-    groups = group_similar(docs, width=5, threshold=0.8)
-    others = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    repeated = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    first = docs.join(repeated, "doc_id", "left_semi").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return docs.join(others.unionByName(repeated), "doc_id", "left_anti").unionByName(first).select(*docs.columns)
+    rows = write_round(docs.withColumn("_row", F.monotonically_increasing_id()))  # written, so a row keeps its number
+    named = rows.where("doc_id is not null")
+    groups = group_similar(named.select(F.col("_row").alias("doc_id"), "text"), width=5, threshold=0.8)
+    members = named.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    return named.join(first, "_row", "left_semi").unionByName(rows.where("doc_id is null")).select(*docs.columns)
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
