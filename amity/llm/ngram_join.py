@@ -41,6 +41,14 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     return np.unique(run)
 
 
+def chance_all_empty(blocks: int, differing: int, common: int) -> float:
+    """The chance that no block without any of the ``differing`` elements holds one of the ``common`` ones."""
+    hit = [1.0] + [0.0] * blocks
+    for _ in range(differing):
+        hit = [(hit[k] * k + (hit[k - 1] * (blocks - k + 1) if k else 0)) / blocks for k in range(blocks + 1)]
+    return sum(p * (k / blocks) ** common for k, p in enumerate(hit))
+
+
 class Signatures:
     """Keys such that two sets with at least the Jaccard similarity ``threshold`` share one.
 
@@ -49,8 +57,9 @@ class Signatures:
     two such sets can differ, so at least one block is equal; a key stands for
     the whole content of a block, which keeps a common passage from making
     long lists.  Sets with more than ``MOST_BLOCKS`` blocks use only so many:
-    the chance that all of them differ is below 1e-12.  Very small numbers of
-    blocks are drawn several times, since an empty block gives no key.
+    the chance that all of them differ is below 1e-12.  Since an empty block
+    gives no key, small numbers of blocks are drawn several times, until the
+    chance that two such sets share no key is below 1e-12 too.
 
     Which sets are small follows from the cost: subsets are used up to the
     size where they are more than twice the keys that blocks would need.
@@ -62,6 +71,7 @@ class Signatures:
         while self._subsets(self.most_small + 1) <= 2 * math.prod(self._blocks(self.most_small + 1)):
             self.most_small += 1
         self.levels = [self.most_small + 1]
+        self.cuts: list[tuple[int, int]] = []
 
     def _removed(self, size: int) -> int:
         """How many elements a set of this size can have that a similar one lacks."""
@@ -72,14 +82,24 @@ class Signatures:
         return sum(math.comb(size, r) for r in range(self._removed(size) + 1))
 
     def _blocks(self, size: int) -> tuple[int, int]:
-        """Blocks for sets up to this size, and how often to draw them."""
+        """Blocks for sets up to this size, and how often to draw them at least."""
         blocks = int(2 * size * (1 - self.threshold) / (1 + self.threshold) + 1e-9) + 1
         return blocks, max(1, min(4, 16 // blocks))
 
+    def _cut(self, low: int, high: int) -> tuple[int, int]:
+        """Blocks and draws for pairs whose larger set has from ``low`` to below ``high`` elements."""
+        blocks, draws = self._blocks(high - 1)
+        if blocks > MOST_BLOCKS:
+            return blocks, draws
+        least_common = self.threshold / (1 - self.threshold) if self.threshold < 1 else 0
+        missed = max(chance_all_empty(blocks, n, max(math.ceil(least_common * n - 1e-9), low - n)) for n in range(blocks))
+        return blocks, max(draws, math.ceil(math.log(1e-12) / math.log(missed))) if missed > 0 else draws
+
     def _levels_of(self, size: int) -> list[int]:
         """Levels at which a set of this size can meet a similar one; the larger of the two decides."""
         while self.levels[-1] <= size / self.threshold + 1:
             self.levels.append(int(self.levels[-1] * LEVEL_GROWTH) + 1)
+            self.cuts.append(self._cut(*self.levels[-2:]))
         return [i for i, (low, high) in enumerate(zip(self.levels, self.levels[1:])) if size < high and size >= self.threshold * low - 1e-9]
 
     def keys(self, shingles: np.ndarray) -> np.ndarray:
@@ -90,7 +110,7 @@ class Signatures:
             sums = [(sum(values) - sum(gone)) % 2**64 ^ (size - r) for r in range(self._removed(size) + 1) for gone in combinations(values, r)]
             keys.append(mix(np.array(sums, np.uint64)))
         for level in self._levels_of(size) if size else []:
-            blocks, draws = self._blocks(self.levels[level + 1] - 1)
+            blocks, draws = self.cuts[level]
             for draw in range(draws):
                 values = mix(shingles + np.uint64(draw + 2))
                 place = ((values >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
@@ -99,7 +119,7 @@ class Signatures:
                 place, content = place[used][order], mix(values[used][order])
                 if len(place):
                     starts = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-                    tag = np.uint64((level * 4 + draw + 1) << 32)
+                    tag = np.uint64((level * 64 + draw + 1) << 32)
                     keys.append(mix(np.add.reduceat(content, starts) ^ mix(place[starts] + tag)))
         return np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
 

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from amity.llm import queries
@@ -60,6 +61,15 @@ def test_boundary_follows_cost():
     assert Signatures(0.8).most_small == 9
 
 
+@pytest.mark.parametrize("threshold, common, differing", [(0.6, 12, 8), (0.8, 12, 3), (0.8, 38, 9), (0.9, 36, 4)])
+def test_similar_sets_share_a_key(threshold, common, differing):
+    rng, signatures = np.random.default_rng(4), Signatures(threshold)
+    for _ in range(1500):
+        values = rng.integers(0, 2**63, common + differing, np.uint64)
+        a, b = values[:common + differing // 2], np.concatenate([values[:common], values[common + differing // 2:]])
+        assert np.intersect1d(signatures.keys(a), signatures.keys(b)).size
+
+
 def test_odd_rows(spark):
     docs = [(5, None), (4, ""), (3, " \t"), (9, "One two"), (8, "one  TWO"), (7, "one two three"), (2, "É a b"), (1, "é a b"), (None, "one two"), (6, "x " * 50_000)]
     got = group_similar(spark.createDataFrame(docs, "doc_id long, text string"), 3, 0.9).collect()
