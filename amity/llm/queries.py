@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from amity.llm.decontamination import find_phrases
 from amity.llm.embedding_dedup import link_vectors
+from amity.llm.html_text import extract_text
 from amity.llm.line_dedup import dedup_lines
 from amity.llm.ngram_join import group_similar
 from amity.llm.packing import pack_documents
 from amity.llm.secrets import FORMS, find_secrets, spell_spans
 from amity.llm.sharding import shuffle_into_shards
+from amity.llm.token_alignment import align_tokenizers
 from amity.llm.toxicity import fit_toxicity, toxicity_score
 from amity.llm.warc import read_archives, write_archives
+from amity.llm.whitening import whiten
 from amity.sources.storage import run_folder
 from amity.sources.tables import read_table
 
@@ -96,3 +99,21 @@ def scored_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_toxicity(docs.where(seen), read_table(spark, tables_dir, "labels").where(seen))
     scored = docs.select("doc_id", (~seen).alias("held_out"), toxicity_score(model)("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, and how common their pairs are in all documents."""
+    byte_level, pieces = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = align_tokenizers(read_table(spark, tables_dir, "documents"), byte_level, pieces)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every stored page, without what surrounds it."""
+    texts = extract_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four widest whitened components of every stored vector."""
+    return whiten(read_table(spark, tables_dir, "embeddings"), components=4)
