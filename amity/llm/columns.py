@@ -32,7 +32,17 @@ def set_aside(df: DataFrame, *used: str) -> DataFrame:
 
 
 def restore(df: DataFrame, like: DataFrame, *added: str) -> DataFrame:
-    """The columns of ``like`` in their order, then the ``added`` ones."""
-    here = [c for c in df.columns if c in like.columns]
-    columns = [F.col(c) if c in here else F.col(f"{OTHERS}.`{c}`") for c in like.columns]
-    return df.select(*columns, *[c for c in added if c not in like.columns])
+    """The columns of ``like`` in their order, then the ``added`` ones.
+
+    No column of the caller's is replaced: an added one whose name is taken
+    gets underscores at its end.
+    """
+    aside, taken = df.schema[OTHERS].dataType.names, {c.lower() for c in like.columns}
+    columns = [F.col(f"{OTHERS}.`{c}`" if c in aside else f"`{c}`").alias(c) for c in like.columns]
+    for name in added:
+        free = name
+        while free.lower() in taken:
+            free += "_"
+        taken.add(free.lower())
+        columns.append(F.col(name).alias(free))
+    return df.select(*columns)

@@ -55,8 +55,8 @@ def test_odd_rows_and_slices(spark):
     frame = spark.createDataFrame(docs, "doc_id long, text string").withColumn("hits", F.lit(5)).withColumn("start", F.lit("x"))
     table = spark.createDataFrame(items, "item_id long, text string")
     for slices in (10**6, 400):
-        found = find_phrases(frame.drop("hits"), table, shard_words=3000, slice_chars=slices)
-        assert found.columns == ["doc_id", "text", "start", "n_words", "n_hit", "hits", "item_ids"]
+        found = find_phrases(frame, table, shard_words=3000, slice_chars=slices)
+        assert found.columns == ["doc_id", "text", "hits", "start", "n_words", "n_hit", "hits_", "item_ids"]
         got = sorted([(r.doc_id, r.n_words, r.n_hit, r.item_ids) for r in found.collect()], key=str)
         assert got == sorted(expected(docs, items), key=str)
 
