@@ -14,6 +14,6 @@ The package is organised by layer:
 
 # Part of every persisted job folder, so resumable state written by one
 # release is never resumed by another whose outputs may differ.
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = ["functions", "operators", "sources", "plans", "streaming", "jobs"]

@@ -19,8 +19,9 @@ from amity.functions.text import format_list
 from amity.operators import graph as graph_ops
 from amity.plans import approx, graph, ingest, iterative, learn, pairs, profiles, ratings
 from amity.sources import storage
+from amity.sources.changes import ChangeTable
 from amity.sources.landing import validate_lines, parse_adjacency_lines, parse_profile_lines
-from amity.sources.tables import read_table
+from amity.sources.tables import RATINGS_SCHEMA, read_table
 from amity.sources.text import keyed_lines, read_keyed_text, render_results, write_lines
 from amity.streaming import ratings as streams
 
@@ -567,67 +568,51 @@ def stream_rating_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedup_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drops exact repeated rating rows from the stream; kept rows are appended to a table.
 
-    Files may arrive in any order, so no row is dropped for being late: the
-    stream's state keeps each distinct row.
+    Files may arrive in any order: each batch is compared with the rows that
+    were kept from its span of time, however old.
     """
     folder = storage.job_folder(spark, "stream_dedup_ratings", tables_dir)
-    cols = ["user_id", "movie_id", "rating", "rated_at", "ingested_at"]
-    kept = streams.ratings_stream(spark, tables_dir).dropDuplicates(cols)
-    writer = kept.writeStream.format("parquet").option("path", f"{folder}/kept").outputMode("append")
-    streams.run_to_completion(writer, f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/kept").select(*cols)
+    kept = ChangeTable(spark, f"{folder}/kept", lambda rows: rows)
+    streams.run_batches(spark, tables_dir, f"{folder}/checkpoint", lambda batch, number: streams.add_unseen(kept, batch, number))
+    return _or_empty(spark, kept.read(), RATINGS_SCHEMA)
+
+
+def _or_empty(spark: SparkSession, table: DataFrame | None, schema: str) -> DataFrame:
+    return spark.createDataFrame([], schema) if table is None else table
 
 
 def stream_movie_mean_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keeps each movie's rating count and mean up to date, batch by batch."""
     folder = storage.job_folder(spark, "stream_movie_mean_ratings", tables_dir)
-    state = streams.movie_rating_state(streams.ratings_stream(spark, tables_dir))
-    writer = state.writeStream.outputMode("update").foreachBatch(
-        streams.upsert_batch(f"{folder}/table", ["movie_id"]))
-    streams.run_to_completion(writer, f"{folder}/checkpoint")
-    table = storage.read_latest_version(spark, f"{folder}/table")
-    if table is None:
-        return spark.createDataFrame([], "movie_id bigint, rating_count bigint, avg_rating double")
-    return table.select("movie_id", "rating_count", (F.col("rating_sum") / F.col("rating_count")).alias("avg_rating"))
+    table = streams.movie_rating_table(spark, f"{folder}/table")
+    streams.run_batches(spark, tables_dir, f"{folder}/checkpoint",
+                        lambda batch, number: table.append(streams.movie_rating_state(batch), number))
+    totals = _or_empty(spark, table.read(), "movie_id bigint, rating_count bigint, rating_sum double")
+    return totals.select("movie_id", "rating_count", (F.col("rating_sum") / F.col("rating_count")).alias("avg_rating"))
 
 
 def stream_current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keeps the current rating per viewer and movie as ratings stream in (upserted per batch)."""
+    """Keeps the current rating per viewer and movie as ratings stream in."""
     folder = storage.job_folder(spark, "stream_current_ratings", tables_dir)
-    state = streams.current_rating_state(streams.ratings_stream(spark, tables_dir))
-    writer = state.writeStream.outputMode("update").foreachBatch(
-        streams.upsert_batch(f"{folder}/table", ["user_id", "movie_id"]))
-    streams.run_to_completion(writer, f"{folder}/checkpoint")
-    table = storage.read_latest_version(spark, f"{folder}/table")
-    if table is None:
-        return spark.createDataFrame([], "user_id bigint, movie_id bigint, rating double, rated_at timestamp, "
-                                         "ingested_at timestamp")
-    return table.select("user_id", "movie_id", F.col("_latest.rating").alias("rating"),
-                        F.timestamp_seconds("_latest.rated_ts").alias("rated_at"),
-                        F.col("_latest.ingested_at").alias("ingested_at"))
+    table = streams.current_rating_table(spark, f"{folder}/table")
+    streams.run_batches(spark, tables_dir, f"{folder}/checkpoint",
+                        lambda batch, number: table.append(table.merge(streams.valid_rating_versions(batch)), number))
+    current = _or_empty(spark, table.read(), "user_id bigint, movie_id bigint, rated_ts bigint, ingested_at timestamp, rating double")
+    return current.select("user_id", "movie_id", "rating", F.timestamp_seconds("rated_ts").alias("rated_at"), "ingested_at")
 
 
 def stream_hourly_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts in-time ratings per movie and hour of rating time; late rows go to a side table.
+    """Counts in-time ratings per movie and hour of rating time.
 
-    Three sinks: late rows; closed windows, appended once the watermark has
-    passed them and they can no longer change; and a table of every window
-    upserted batch by batch, which is the returned result.  The last hours
-    of a finite stream never close, so only the upserted table holds them.
+    The result holds every window so far.  Two side tables hold the late rows,
+    and the windows that are closed because ``ingested_at`` has passed their
+    end by two hours.
     """
     folder = storage.job_folder(spark, "stream_hourly_rating_counts", tables_dir)
-    counts, closing, late = streams.hourly_counts(streams.ratings_stream(spark, tables_dir))
-    late_writer = late.writeStream.format("parquet").option("path", f"{folder}/late").outputMode("append")
-    streams.run_to_completion(late_writer, f"{folder}/checkpoint_late")
-    closed = closing.writeStream.format("parquet").option("path", f"{folder}/closed").outputMode("append")
-    streams.run_to_completion(closed, f"{folder}/checkpoint_closed")
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        streams.upsert_batch(f"{folder}/table", ["movie_id", "window_start"]))
-    streams.run_to_completion(writer, f"{folder}/checkpoint")
-    table = storage.read_latest_version(spark, f"{folder}/table")
-    if table is None:
-        return spark.createDataFrame([], "movie_id bigint, window_start timestamp, row_count bigint")
-    return table.select("movie_id", "window_start", "row_count")
+    hourly = streams.HourlyCounts(spark, folder)
+    streams.run_batches(spark, tables_dir, f"{folder}/checkpoint", hourly.add)
+    return _or_empty(spark, hourly.counts.read(), "movie_id bigint, window_start timestamp, row_count bigint")
+
 
 
 # --- iterative graph algorithms ---------------------------------------------

@@ -1,9 +1,6 @@
-"""Structured Streaming versions of the ratings jobs."""
+"""Structured Streaming jobs over the ratings table."""
 
 from amity.streaming.ratings import (
-    ratings_stream, validate_ratings, hourly_counts, current_rating_state, movie_rating_state,
-    run_to_completion,
+    HourlyCounts, add_unseen, current_rating_table, hourly_counts, movie_rating_state, movie_rating_table, ratings_stream,
+    run_batches, run_to_completion, typed_valid, valid_rating_versions, validate_ratings,
 )
-
-__all__ = ["ratings_stream", "validate_ratings", "hourly_counts", "current_rating_state",
-           "movie_rating_state", "run_to_completion"]

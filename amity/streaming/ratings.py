@@ -2,10 +2,10 @@
 
 Each job reads the ratings table as a file stream and keeps its progress and
 state in a checkpoint folder.  Appended rows go through Spark's file sink,
-whose own commit log makes every row land exactly once.  Keyed results are
-versioned tables with one version per batch, so readers always see the
-state after a whole batch; a batch replayed after a failure republishes the
-same version.
+whose own commit log makes every row land exactly once.  Keyed results are change
+tables: each batch is reduced on its own and appended, and the batches are
+merged when the table is read.  So no batch reads or rewrites what came
+before, nothing has to stay in memory, and rows may arrive in any order.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from amity.functions.text import parse_unix_seconds
-from amity.sources.storage import committed_path, publish_version
+from amity.sources.changes import ChangeTable, latest, summed
 from amity.sources.tables import RATINGS_SCHEMA
 
 LATE_AFTER = "2 hours"
@@ -32,7 +32,8 @@ STREAM_DEDUP_RATINGS_SQL = "SELECT DISTINCT user_id, movie_id, rating, rated_at,
 STREAM_HOURLY_RATING_COUNTS_SQL = """
 WITH t AS (
   SELECT movie_id, ingested_at, to_timestamp(CAST(trim(rated_at, ' ') AS BIGINT)) AS ev FROM ratings
-  WHERE regexp_full_match(trim(rated_at, ' '), '[+-]?[0-9]+'))
+  WHERE regexp_full_match(trim(rated_at, ' '), '[+-]?[0-9]+')
+    AND TRY_CAST(trim(rated_at, ' ') AS BIGINT) BETWEEN -62135596800 AND 253402300799)
 SELECT movie_id, time_bucket(INTERVAL 1 HOUR, ev) AS window_start, count(*) AS row_count
 FROM t WHERE ingested_at <= ev + INTERVAL 2 HOUR GROUP BY 1, 2
 """
@@ -70,57 +71,96 @@ def typed_valid(validated: DataFrame) -> DataFrame:
                     "ingested_at"))
 
 
-def hourly_counts(ratings: DataFrame, late_after: str = LATE_AFTER) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(counts, closing, late)``: per movie and UTC hour of rating time, the rows that arrived in time.
+def hourly_counts(ratings: DataFrame, late_after: str = LATE_AFTER) -> tuple[DataFrame, DataFrame]:
+    """``(counts, late)``: per movie and UTC hour of rating time, the rows that arrived in time, and the other rows.
 
-    Rows whose ``ingested_at`` is more than ``late_after`` past their rating
-    time go to ``late``.  ``counts`` takes every other row, in whatever order
-    files arrive.  ``closing`` holds the same counts under a watermark three
-    hours behind the newest rating time, for a sink that wants each window
-    once; rows behind the watermark are missing there.
+    A row is late when its ``ingested_at`` is more than ``late_after`` past its
+    rating time.
     """
-    timed = (ratings.withColumn("event_time", F.timestamp_seconds(parse_unix_seconds(F.col("rated_at"))))
-             .where(F.col("event_time").isNotNull()))
+    seconds = parse_unix_seconds(F.col("rated_at"))
+    timed = ratings.withColumn("event_time", F.timestamp_seconds(seconds)).where("event_time is not null")
     is_late = F.col("ingested_at") > F.col("event_time") + F.expr(f"INTERVAL {late_after}")
-    late = timed.where(is_late).drop("event_time")
-
-    def per_hour(rows: DataFrame) -> DataFrame:
-        return (rows.groupBy("movie_id", F.window("event_time", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("row_count"))
-                .select("movie_id", F.col("w.start").alias("window_start"), "row_count"))
-
-    in_time = timed.where(~is_late)
-    return per_hour(in_time), per_hour(in_time.withWatermark("event_time", "3 hours")), late
+    counts = (timed.where(~is_late).groupBy("movie_id", F.window("event_time", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("row_count"))
+              .select("movie_id", F.col("w.start").alias("window_start"), "row_count"))
+    return counts, timed.where(is_late).drop("event_time")
+
+
+class HourlyCounts:
+    """Counts per movie and hour, with side tables of late rows and of closed windows."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.counts = ChangeTable(spark, f"{folder}/table", summed("movie_id", "window_start"))
+        self.late = ChangeTable(spark, f"{folder}/late", lambda rows: rows)
+        self.clock = ChangeTable(spark, f"{folder}/clock", lambda rows: rows.agg(F.max("newest").alias("newest")))
+        self.closed = ChangeTable(spark, f"{folder}/closed", latest("movie_id", "window_start", by=("batch",)))
+
+    def add(self, batch: DataFrame, number: int) -> None:
+        """Count a batch, then close the windows whose end ``ingested_at`` has passed by two hours.
+
+        A window closes once and keeps its count, unless a file that comes out
+        of order holds more of its rows; then its new count replaces the old.
+        """
+        counts, late = hourly_counts(batch)
+        before = self.clock.read()
+        before = before.first()["newest"] if before else None
+        self.late.append(late, number)
+        self.counts.append(counts, number)
+        newest = max(filter(None, [before, batch.agg(F.max("ingested_at")).first()[0]]), default=None)
+        ends = F.col("window_start") + F.expr(f"INTERVAL 1 hour {LATE_AFTER}")
+        whole = self.counts.read().where(ends < F.lit(newest))
+        if before is not None:
+            touched = whole.join(counts.select("movie_id", "window_start"), ["movie_id", "window_start"], "left_semi")
+            whole = whole.where(ends >= F.lit(before)).unionByName(touched.where(ends < F.lit(before)))
+        self.closed.append(whole.withColumn("batch", F.lit(number)), number)
+        self.clock.append(batch.sparkSession.createDataFrame([(newest,)], "newest timestamp"), number)
 
 
 def movie_rating_state(ratings: DataFrame) -> DataFrame:
-    """Running ``movie_id, rating_count, rating_sum`` over non-null ratings."""
+    """``movie_id, rating_count, rating_sum`` over non-null ratings."""
     return (ratings.where(F.col("rating").isNotNull()).groupBy("movie_id")
             .agg(F.count(F.lit(1)).alias("rating_count"), F.sum("rating").alias("rating_sum")))
 
 
-def current_rating_state(ratings: DataFrame) -> DataFrame:
-    """Running latest valid rating per viewer and movie (max of rating time, ingest time, rating)."""
+def movie_rating_table(spark: SparkSession, folder: str) -> ChangeTable:
+    return ChangeTable(spark, folder, summed("movie_id"))
+
+
+def valid_rating_versions(ratings: DataFrame) -> DataFrame:
+    """``user_id, movie_id, rated_ts, ingested_at, rating`` of valid rows."""
     valid = validate_ratings(ratings).where(F.col("reject_reason").isNull())
-    latest = F.max(F.struct("rated_ts", "ingested_at", "rating")).alias("_latest")
-    return valid.groupBy("user_id", "movie_id").agg(latest)
+    return valid.select("user_id", "movie_id", "rated_ts", "ingested_at", "rating")
+
+
+def current_rating_table(spark: SparkSession, folder: str) -> ChangeTable:
+    """One rating per viewer and movie: the latest by rating time, then arrival, then the larger one."""
+    return ChangeTable(spark, folder, latest("user_id", "movie_id", by=("rated_ts", "ingested_at", "rating")))
 
 
-def upsert_batch(table: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function replacing the rows of updated keys.
+def add_unseen(table: ChangeTable, batch: DataFrame, number: int) -> None:
+    """Append the distinct rows of a batch that ``table`` does not hold yet.
 
-    Batch ``b`` merges its rows into the table as it stood after batch
-    ``b - 1`` and publishes the result as the table after batch ``b``.  A
-    replayed batch reads the same earlier state and publishes the same
-    result again, so replays change nothing; nothing written before is
-    deleted.
+    Equal rows have equal ``ingested_at``, so of the kept rows only those from
+    the batch's span of time are read.
     """
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        before = committed_path(spark, table, before_sequence=batch_id + 1)
-        merged = batch if before is None else (
-            spark.read.parquet(before).join(batch.select(*keys), keys, "left_anti").unionByName(batch))
-        publish_version(merged, table, sequence=batch_id + 1)
-    return apply
+    rows, kept = batch.distinct(), table.read()
+    if kept is not None:
+        first, last = batch.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+        span = kept.where(F.col("ingested_at").between(F.lit(first), F.lit(last))) if first else kept.where("false")
+        same = [rows[c].eqNullSafe(span[c]) for c in rows.columns]
+        rows = rows.join(span, same, "left_anti")
+    table.append(rows, number)
+
+
+def run_batches(spark: SparkSession, tables_dir: str, checkpoint: str, add: Callable[[DataFrame, int], None]) -> None:
+    """Hand every micro-batch of ratings that is available now to ``add``, with its number."""
+    def apply(batch: DataFrame, number: int) -> None:
+        batch.persist()
+        try:
+            add(batch, number)
+        finally:
+            batch.unpersist()
+
+    run_to_completion(ratings_stream(spark, tables_dir).writeStream.foreachBatch(apply), checkpoint)
 
 
 def run_to_completion(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -1,7 +1,10 @@
+from datetime import timedelta
+
 import pytest
 
 from amity import jobs
 from amity.plans import ratings
+from amity.sources.changes import ChangeTable, summed
 from amity.streaming import ratings as streams
 from tests.conftest import assert_matches_sql, normalise, tables_dir
 
@@ -36,12 +39,16 @@ def test_ingest_keeps_every_row_once(spark):
     assert valid + quarantined == spark.read.parquet(f"{path}/ratings.parquet").count()
 
 
-def test_closed_windows_are_final(spark):
+def closed_windows(spark, path):
+    folder = jobs.storage.job_folder(spark, "stream_hourly_rating_counts", path)
+    return {(r.movie_id, r.window_start): r.row_count for r in streams.HourlyCounts(spark, folder).closed.read().collect()}
+
+
+def test_windows_close_two_hours_after_their_end(spark):
     path = tables_dir("sf0.01")
     everything = {(r.movie_id, r.window_start): r.row_count for r in jobs.stream_hourly_rating_counts(spark, path).collect()}
-    folder = jobs.storage.job_folder(spark, "stream_hourly_rating_counts", path)
-    closed = spark.read.parquet(f"{folder}/closed").collect()
-    assert all(everything[(r.movie_id, r.window_start)] == r.row_count for r in closed)
+    newest = spark.read.parquet(f"{path}/ratings.parquet").agg({"ingested_at": "max"}).first()[0]
+    assert closed_windows(spark, path) == {k: n for k, n in everything.items() if k[1] + timedelta(hours=3) < newest}
 
 
 def test_streams_cut_into_batches_match_batch_results(spark, tmp_path):
@@ -108,7 +115,7 @@ def test_files_out_of_order_lose_nothing(spark, job, sql, tmp_path):
     odd = source.limit(2).selectExpr("user_id", "movie_id", "5.0D rating", "if(user_id is null, '1', '4102444800') rated_at", "ingested_at")
     huge = source.limit(1).selectExpr("user_id", "movie_id", "5.0D rating", "'1040000000000000' rated_at", "ingested_at")
     rows = odd.unionByName(source).repartition(3, "movie_id", "user_id")
-    (rows if job is jobs.stream_hourly_rating_counts else rows.unionByName(huge)).write.parquet(f"{tmp_path}/ratings.parquet")
+    rows.unionByName(huge).write.parquet(f"{tmp_path}/ratings.parquet")
     for name in ("friend_lists", "members", "pair_requests", "movies", "viewers", "landing_lines", "occupations"):
         (tmp_path / f"{name}.parquet").symlink_to(f"{tables_dir('odd')}/{name}.parquet")
     spark.conf.set("amity.stream.maxFilesPerTrigger", "1")
@@ -120,5 +127,16 @@ def test_files_out_of_order_lose_nothing(spark, job, sql, tmp_path):
     if job is jobs.stream_dedup_ratings:
         assert len(result) == spark.table("ratings_out_of_order").distinct().count()
     else:
-        counts = streams.hourly_counts(spark.table("ratings_out_of_order"))[0]
-        assert normalise(result) == normalise(counts.collect())
+        counts = {(r.movie_id, r.window_start): r.row_count for r in streams.hourly_counts(spark.table("ratings_out_of_order"))[0].collect()}
+        assert {(r.movie_id, r.window_start): r.row_count for r in result} == counts
+        newest = spark.table("ratings_out_of_order").agg({"ingested_at": "max"}).first()[0]
+        assert closed_windows(spark, str(tmp_path)) == {k: n for k, n in counts.items() if k[1] + timedelta(hours=3) < newest}
+
+
+def test_changes_merge_into_a_base_and_count_once(spark, tmp_path):
+    table = ChangeTable(spark, str(tmp_path / "table"), summed("k"), most_changes=3)
+    assert table.read() is None
+    for number in (0, 1, 1, 2, 3, 2, 4):  # repeated batches change nothing
+        table.append(spark.createDataFrame([("a", 1), (f"b{number}", 10)], "k string, n long"), number)
+    assert {r.k: r.n for r in table.read().collect()} == {"a": 5} | {f"b{i}": 10 for i in range(5)}
+    assert [len(p) for p in table._parts()] == [1, 2]
