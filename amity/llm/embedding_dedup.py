@@ -18,6 +18,12 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def directions(rows: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    """Unit rows as seen from ``centre``; what lies there has no direction."""
+    apart = rows - centre
+    return apart / np.maximum(np.linalg.norm(apart, axis=1, keepdims=True), 1e-12)
+
+
 def spread_out(rows: np.ndarray, most_alike: float) -> np.ndarray:
     """The unit rows, in order, whose cosine to each one taken before is below ``most_alike``."""
     taken = rows[:0]
@@ -32,10 +38,34 @@ def spread_out(rows: np.ndarray, most_alike: float) -> np.ndarray:
     return taken
 
 
-def _nearest_pivots(frames: Iterator[pd.DataFrame], pivots: np.ndarray, nearest: int) -> Iterator[pd.DataFrame]:
+def found_share(rows: np.ndarray, pivots: np.ndarray, centre: np.ndarray, threshold: float, nearest: int, least_shared: int) -> float:
+    """The share of links among a few unit rows whose ends have enough of their nearest pivots in common."""
+    held = np.zeros((len(rows), len(pivots)), np.float32)
+    order = np.argsort(-(directions(rows, centre) @ pivots.T), axis=1, kind="stable")[:, :nearest]
+    held[np.arange(len(rows))[:, None], order] = 1
+    linked = np.triu(rows @ rows.T >= threshold, 1)
+    return float((held @ held.T >= min(least_shared, len(pivots)))[linked].mean()) if linked.any() else 1.0
+
+
+def choose_pivots(rows: np.ndarray, threshold: float, nearest: int, least_shared: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pivots from a sample of unit rows, and the point that they are seen from.
+
+    The vectors of many models point roughly one way.  Seen from their mean
+    they spread, and their lists are short.  Where vectors differ no more than
+    linked ones do, links would be lost that way; the sample shows it, and
+    they are seen from zero.
+    """
+    for centre in (rows.mean(axis=0), np.zeros(rows.shape[1])):
+        pivots = spread_out(directions(rows, centre), 0.8)
+        if found_share(rows[:2000], pivots, centre, threshold, nearest, least_shared) >= 0.97:
+            break
+    return pivots, centre
+
+
+def _nearest_pivots(frames: Iterator[pd.DataFrame], pivots: np.ndarray, centre: np.ndarray, nearest: int) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for part in (frame.iloc[i:i + 2000] for i in range(0, len(frame), 2000)):
-            order = np.argsort(-(unit_rows(part["embedding"]) @ pivots.T), axis=1, kind="stable")
+            order = np.argsort(-(directions(unit_rows(part["embedding"]), centre) @ pivots.T), axis=1, kind="stable")
             yield part.assign(pivots=list(order[:, :nearest].astype(np.int32)))
 
 
@@ -81,18 +111,23 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93, nearest: int = 12,
     ``component_id`` (smallest id that links reach) and ``kept`` (whether that
     is the vector itself), one row per row.  A vector that is null, empty or
     zero, holds null or non-finite components, or has no label has no links.
+    One whose length is not the most common has only its equals.
     Rows that repeat a ``vec_id`` with another vector share their links.
     """
     rows = vectors.select("vec_id", "label", "embedding")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     sound = F.coalesce(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
     unique = write_round(rows.where(sound).groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-    wanted = min(most_pivots, math.ceil(4 * math.sqrt(unique.count())))
-    sample = unique.orderBy(F.xxhash64("id")).select("embedding").limit(wanted).toPandas()
-    pivots = spread_out(unit_rows(sample["embedding"]), 0.8) if len(sample) else np.empty((0, 0))
+    length = unique.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
+    compared = unique.where(F.size("embedding") == (length["size"] if length else 0))
+    wanted = min(most_pivots, math.ceil(4 * math.sqrt(length["count"] if length else 0)))
+    sample = compared.orderBy(F.xxhash64("id")).select("embedding").limit(wanted).toPandas()
+    pivots = centre = np.zeros((0, 0))
+    if len(sample):
+        pivots, centre = choose_pivots(unit_rows(sample["embedding"]), threshold, nearest, least_shared)
     least_shared = min(least_shared, len(pivots))
 
-    described = unique.mapInPandas(lambda frames: _nearest_pivots(frames, pivots, nearest),
+    described = compared.mapInPandas(lambda frames: _nearest_pivots(frames, pivots, centre, nearest),
                                    "label int, embedding array<float>, id long, copies long, pivots array<int>")
     lists = described.withColumn("pivot", F.explode("pivots"))
     sizes = lists.groupBy("label", "pivot").agg(F.count("*").alias("group_rows")).where("group_rows > 1")

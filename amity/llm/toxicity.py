@@ -102,16 +102,34 @@ def fit_positive_unlabelled(positive: Sequence[np.ndarray], unlabelled: Sequence
     return ToxicityModel(used, weights[:-1], float(weights[-1]))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 4_000, most_unlabelled: int = 8_000) -> ToxicityModel:
+def estimate_prior(positive: Sequence[np.ndarray], unlabelled: Sequence[np.ndarray], first_guess: float = 0.05) -> float:
+    """The share of toxic examples in unlabelled text.
+
+    A model fitted with a guess ranks well, whatever its probabilities are
+    worth.  Nine tenths of the toxic examples score above some value, and so
+    do nine tenths of those among the unlabelled ones.
+    """
+    if not len(positive) or not len(unlabelled):
+        return first_guess
+    model = fit_positive_unlabelled(positive, unlabelled, first_guess)
+    least = np.quantile([model.score(row) for row in positive], 0.1)
+    return min(0.5, float(np.mean([model.score(row) >= least for row in unlabelled])) / 0.9)
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 4_000, most_unlabelled: int = 8_000,
+                 prior: float | None = None) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) confirm as toxic, and from a sample of ``docs``.
 
     The driver fits the model on at most ``most_toxic`` and
-    ``most_unlabelled`` documents, chosen by a hash of their id.  The share of
-    toxic documents is taken from all labels.  Without toxic examples every
-    score is low; null labels are ignored.
+    ``most_unlabelled`` documents, chosen by a hash of their id.  ``prior`` is
+    the share of toxic documents.  If it is not given, it is taken from all
+    labels, or estimated where they only confirm toxic ones.  Without toxic
+    examples every score is low; null labels are ignored.
     """
     labels = labels.where(F.col("toxic").isNotNull())
-    prior = labels.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
+    if prior is None:
+        prior = labels.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
+        prior = None if prior == 1 else prior
 
     def sample(ids: DataFrame, most: int, toxic: bool) -> DataFrame:
         ids = ids.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
@@ -121,7 +139,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 4_000, mo
     described = F.pandas_udf(lambda texts: texts.map(lambda text: features(text).tobytes()), "binary")
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", described("text").alias("found")).collect()
     found = {toxic: [np.frombuffer(r["found"], np.int32) for r in rows if r["toxic"] == toxic] for toxic in (True, False)}
-    return fit_positive_unlabelled(found[True], found[False], prior)
+    return fit_positive_unlabelled(found[True], found[False], estimate_prior(found[True], found[False]) if prior is None else prior)
 
 
 def toxicity_score(model: ToxicityModel) -> Callable[[Column], Column]:

@@ -1,10 +1,11 @@
 """Linked vectors against a comparison of all pairs."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from amity.llm import queries
-from amity.llm.embedding_dedup import link_vectors
+from amity.llm.embedding_dedup import choose_pivots, link_vectors, unit_rows
 from tests.conftest import tables_dir
 from tests.llm.brute_force import components
 
@@ -63,6 +64,24 @@ def test_large_group_of_near_copies(spark, others):
     assert 0.95 * links <= sum(r.n_links for r in got) <= links
 
 
+def test_vectors_that_point_one_way(spark):
+    """Random vectors with a mean cosine of 0.9, some of them with a near copy."""
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(2400, 768)) + 3 * rng.normal(size=768)
+    vectors[2000:] = vectors[:400] + rng.normal(size=(400, 768)) * 0.2
+    vectors = vectors.astype(np.float32)
+    pivots, _ = choose_pivots(unit_rows(pd.Series(list(vectors[:200]))), 0.93, 12, 2)
+    assert len(pivots) > 190  # so each list holds few of the vectors
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    check(link_vectors(spark.createDataFrame(rows, SCHEMA)).collect(), rows, 0.93, 0.95)
+
+
+def test_vectors_of_several_lengths(spark):
+    rows = [(1, [1.0, 0.0], 1), (2, [1.0, 0.01], 1), (3, [1.0], 1), (4, [1.0], 1), (5, [1.0, 0.0, 0.0], 1), (6, [0.0, 1.0], 1)]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5), 6: (0, 6)}
+
+
 def test_empty_table(spark):
     assert link_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 

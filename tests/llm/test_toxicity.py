@@ -32,6 +32,15 @@ def test_no_examples_and_odd_texts(spark):
         assert len(scores) == 4 and all(0 <= s <= 1 for s in scores)
 
 
+def test_labels_that_only_confirm_toxic_texts(spark):
+    rng = random.Random(4)
+    texts = made_up_texts(rng, 300, True) + made_up_texts(rng, 1700, False)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = fit_toxicity(docs, spark.createDataFrame([(i, 1) for i in range(150)], "doc_id long, toxic int"))
+    scores = np.array([model.score(features(t)) for t in texts])
+    assert (scores[150:300] >= 0.7).mean() > 0.9 and (scores[300:] >= 0.7).mean() < 0.02
+
+
 def test_held_out_accuracy(spark):
     path = tables_dir("sf0.1")
     toxic = {r.doc_id: r.toxic for r in spark.read.parquet(f"{path}/labels.parquet").collect()}
