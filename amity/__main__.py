@@ -12,14 +12,14 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from amity import building_blocks, jobs
+from amity import building_blocks, jobs, upkeep
 from amity.session import build_session
 
 
 def available() -> dict:
     """Every query job and building-block job, by name."""
     found = {}
-    for module in (building_blocks, jobs):
+    for module in (building_blocks, jobs, upkeep):
         for name, f in vars(module).items():
             if (inspect.isfunction(f) and f.__module__ == module.__name__ and not name.startswith("_")
                     and list(inspect.signature(f).parameters) == ["spark", "tables_dir"]):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from amity.functions.text import format_list
 from amity.operators import graph as graph_ops
-from amity.plans import approx, graph, ingest, iterative, learn, pairs, profiles, ratings
+from amity.plans import approx, coverage, graph, ingest, iterative, learn, pairs, profiles, ratings, rules
 from amity.sources import storage
 from amity.sources.changes import ChangeTable
 from amity.sources.landing import validate_lines, parse_adjacency_lines, parse_profile_lines
@@ -696,3 +696,13 @@ def recommend_movies_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def predict_friend_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link probability of every non-linked friend-of-friend pair."""
     return learn.predict_friend_links(_sets(spark, tables_dir), _members(spark, tables_dir))
+
+
+def movie_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which movies viewers tend to like once they like certain others, with confidence and lift."""
+    return rules.movie_association_rules(read_table(spark, tables_dir, "taste_ratings"))
+
+
+def campaign_seed_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty members who together reach the most people through their friend lists."""
+    return coverage.campaign_seed_members(_links(spark, tables_dir), _owners(spark, tables_dir))

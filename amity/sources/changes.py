@@ -5,10 +5,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from amity.sources.storage import record
+from amity.sources.storage import log_entries, record
 
 MOST_CHANGES = 50
 
@@ -30,15 +29,9 @@ class ChangeTable:
     def __init__(self, spark: SparkSession, folder: str, merge: Callable[[DataFrame], DataFrame], most_changes: int = MOST_CHANGES):
         self.spark, self.folder, self.merge, self.most_changes = spark, folder, merge, most_changes
 
-    def _log(self) -> list:
-        try:
-            return self.spark.read.parquet(f"{self.folder}/_log").orderBy("sequence", "committed_ns").collect()
-        except AnalysisException:  # nothing committed yet
-            return []
-
     def _parts(self) -> tuple[list[str], list[str]]:
         """Folders of the newest base, if any, and of the changes after it."""
-        log = self._log()
+        log = log_entries(self.spark, self.folder)
         base = max((e for e in log if e.key == "base"), key=lambda e: (e.sequence, e.committed_ns), default=None)
         changes = {e.sequence: e.path for e in log if e.key == "change" and (base is None or e.sequence > base.sequence)}
         return [base.path] if base else [], list(changes.values())
@@ -49,7 +42,10 @@ class ChangeTable:
         record(self.spark, self.folder, path, kind, number)
 
     def holds(self, number: int) -> bool:
-        return any(e.sequence >= number for e in self._log())
+        return any(e.sequence >= number for e in log_entries(self.spark, self.folder))
+
+    def next_number(self) -> int:
+        return max((e.sequence for e in log_entries(self.spark, self.folder)), default=-1) + 1
 
     def append(self, rows: DataFrame, number: int) -> None:
         """Add ``rows`` as change ``number``, unless it or a later one is there."""

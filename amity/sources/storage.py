@@ -24,7 +24,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 
 OUTPUT_DIR_CONF = "amity.output.dir"
 
@@ -75,12 +75,36 @@ def _log_path(table: str) -> str:
     return f"{table}/_log"
 
 
+def record_all(spark: SparkSession, table: str, paths: dict[str, str], sequence: int | None = None) -> None:
+    """Append log entries saying that each path holds a committed output for its key.
+
+    All entries go into one file, which appears at once: readers see all of
+    them or none.
+    """
+    now = time.time_ns()
+    seq = now if sequence is None else int(sequence)
+    entries = spark.createDataFrame([(key, seq, now, path) for key, path in paths.items()],
+                                    "key string, sequence bigint, committed_ns bigint, path string")
+    entries.coalesce(1).write.mode("append").parquet(_log_path(table))
+
+
 def record(spark: SparkSession, table: str, path: str, key: str = "", sequence: int | None = None) -> None:
     """Append a log entry saying that ``path`` holds a committed output for ``key``."""
-    seq = time.time_ns() if sequence is None else sequence
-    entry = spark.createDataFrame([(key, int(seq), time.time_ns(), path)],
-                                  "key string, sequence bigint, committed_ns bigint, path string")
-    entry.coalesce(1).write.mode("append").parquet(_log_path(table))
+    record_all(spark, table, {key: path}, sequence)
+
+
+def log_entries(spark: SparkSession, table: str) -> list[Row]:
+    """All log entries, oldest first; none when nothing was committed."""
+    try:
+        return spark.read.parquet(_log_path(table)).orderBy("sequence", "committed_ns").collect()
+    except AnalysisException:
+        return []
+
+
+def newest_release(spark: SparkSession, table: str) -> dict[str, str]:
+    """The paths that were recorded together last, by key."""
+    entries = log_entries(spark, table)
+    return {e.key: e.path for e in entries if e.sequence == entries[-1].sequence}
 
 
 def committed_path(spark: SparkSession, table: str, key: str = "",
