@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from amity.functions.text import format_list
 from amity.operators import graph as graph_ops
-from amity.plans import approx, coverage, graph, ingest, iterative, learn, pairs, profiles, ratings, rules
+from amity.plans import approx, coverage, graph, ingest, iterative, learn, pairs, profiles, ratings, reports, rules
 from amity.sources import storage
 from amity.sources.changes import ChangeTable
 from amity.sources.landing import validate_lines, parse_adjacency_lines, parse_profile_lines
@@ -706,3 +706,41 @@ def movie_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def campaign_seed_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty members who together reach the most people through their friend lists."""
     return coverage.campaign_seed_members(_links(spark, tables_dir), _owners(spark, tables_dir))
+
+
+def predict_friend_links_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of removed links and of other pairs by a model that saw neither; the areas under the curve go to a report."""
+    scored, report = learn.predict_friend_links_quality(_links(spark, tables_dir), _members(spark, tables_dir))
+    report = _persist(report, f"{storage.run_folder(spark, 'predict_friend_links_quality', tables_dir)}/report")
+    log.info("link model: %s", report.first().asDict())
+    return scored
+
+
+def mutual_friend_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten non-friends with the most mutual friends per user, counting only links that go both ways."""
+    return graph.mutual_friend_recommendations(_links(spark, tables_dir))
+
+
+def movie_mean_before_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rating beside the movie's mean just before it was given."""
+    return ratings.movie_mean_before_rating(_ratings(spark, tables_dir))
+
+
+def export_friend_answers_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes four friend answers as console-style text, each in a folder of its own; returns the lines as written."""
+    folder = storage.run_folder(spark, "export_friend_answers_text", tables_dir)
+    answers = reports.friend_answer_lines(friends_of_friends(spark, tables_dir), _pairs(spark, tables_dir),
+                                          storage.write_round(mutual_friend_profiles(spark, tables_dir)), top_by_whole_friend_age(spark, tables_dir))
+    lines = None
+    for answer, own in answers.items():
+        write_lines(own, f"{folder}/{answer}")
+        written = spark.read.text(f"{folder}/{answer}").select(F.lit(answer).alias("answer"), F.col("value").alias("line"))
+        lines = written if lines is None else lines.unionByName(written)
+    return lines
+
+
+def export_movie_bags_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the bags of ``ratings_with_movies`` as nested text lines and returns the lines as written."""
+    folder = storage.run_folder(spark, "export_movie_bags_text", tables_dir)
+    write_lines(reports.movie_bag_lines(ratings.ratings_with_movies(_ratings(spark, tables_dir), _movies(spark, tables_dir))), f"{folder}/lines")
+    return spark.read.text(f"{folder}/lines").withColumnRenamed("value", "line")

@@ -99,17 +99,24 @@ def two_hop_pairs(sets: DataFrame, chunk: int = PAIR_CHUNK) -> DataFrame:
                         F.col("user_id").alias("via_id"))
 
 
-def candidate_counts(sets: DataFrame, chunk: int = PAIR_CHUNK) -> DataFrame:
+def two_way_links(links: DataFrame) -> DataFrame:
+    """Distinct links whose reverse is there too."""
+    back = links.select(F.col("friend_id").alias("user_id"), F.col("user_id").alias("friend_id"))
+    return links.unionByName(back).groupBy("user_id", "friend_id").count().where("count = 2").drop("count")
+
+
+def candidate_counts(sets: DataFrame, chunk: int = PAIR_CHUNK, known: DataFrame | None = None) -> DataFrame:
     """``user_id, candidate_id, mutual_count`` for every friend-of-friend candidate.
 
     mutual_count is the number of friend sets holding both ids.  Direct links
     are excluded in the same aggregation as the counting: link rows are
     unioned in with a marker and groups carrying it are dropped, which saves
-    the separate shuffle an anti-join would need.
+    the separate shuffle an anti-join would need.  ``known`` has the links to
+    exclude when they are not those of ``sets``.
     """
     paths = two_hop_pairs(sets, chunk).select(
         "user_id", "candidate_id", F.lit(1).alias("_paths"), F.lit(0).alias("_linked"))
-    links = friend_edges(sets).select(
+    links = (friend_edges(sets) if known is None else known).select(
         "user_id", F.col("friend_id").alias("candidate_id"), F.lit(0).alias("_paths"),
         F.lit(1).alias("_linked"))
     scored = paths.unionByName(links).groupBy("user_id", "candidate_id").agg(

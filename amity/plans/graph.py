@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from amity.operators.graph import (
-    as_edges, candidate_counts, friend_edges, pairs_within_groups, undirected_edges,
+    as_edges, candidate_counts, friend_edges, pairs_within_groups, two_way_links, undirected_edges,
 )
 from amity.operators.relational import keep_empty_groups, top_k_per_group
 from amity.operators.selection import select_users
@@ -129,6 +129,30 @@ FROM deg d LEFT JOIN tcount t USING (u)
 """
 
 
+MUTUAL_FRIEND_RECOMMENDATIONS_SQL = f"""
+WITH {FRIEND_EDGES_SQL},
+both_ways AS (SELECT a.user_id, a.friend_id FROM edges a JOIN edges b ON a.user_id = b.friend_id AND a.friend_id = b.user_id),
+counts AS (
+  SELECT a.friend_id AS user_id, b.friend_id AS candidate_id, count(*) AS mutual_count
+  FROM both_ways a JOIN both_ways b ON a.user_id = b.user_id AND a.friend_id <> b.friend_id GROUP BY 1, 2),
+ranked AS (
+  SELECT c.*, row_number() OVER (PARTITION BY c.user_id ORDER BY mutual_count DESC, candidate_id) AS rank
+  FROM counts c ANTI JOIN edges e ON e.user_id = c.user_id AND e.friend_id = c.candidate_id)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, candidate_id, mutual_count FROM ranked WHERE rank <= 10
+"""
+
+
+def mutual_friend_recommendations(links: DataFrame, k: int = 10) -> DataFrame:
+    """``user_id, rank, candidate_id, mutual_count``: the ``k`` non-friends with the most mutual friends.
+
+    Friends are mutual when each lists the other.  Members whom the user lists
+    already are no candidates, whether or not they list the user.
+    """
+    both = two_way_links(links).groupBy("user_id").agg(F.array_sort(F.collect_list("friend_id")).alias("friends"))
+    ranked = top_k_per_group(candidate_counts(both, known=links), "user_id", [F.desc("mutual_count"), F.asc("candidate_id")], k)
+    return ranked.select("user_id", "rank", "candidate_id", "mutual_count")
+
+
 def recommend_friends(sets: DataFrame, k: int = 10, users=None) -> DataFrame:
     """``user_id, recommendations``: the ``k`` best friend-of-friend candidates per user.
 

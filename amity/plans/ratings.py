@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from amity.functions.patterns import ACTION_WAR, full_match
-from amity.functions.text import parse_unix_seconds
+from amity.functions.text import parse_long, parse_unix_seconds
 from amity.operators.graph import pairs_within_groups
 from amity.operators.relational import cogroup, latest_per_key, top_k, top_k_per_group
 
@@ -411,3 +411,47 @@ def similar_movies(ratings: DataFrame, k: int = 10) -> DataFrame:
         "movie_id", "similar_movie_id", (F.col("_dot") / (F.col("_na") * F.col("_nb"))).alias("similarity"))
     ranked = top_k_per_group(sims, "movie_id", [F.desc("similarity"), F.asc("similar_movie_id")], k)
     return ranked.select("movie_id", F.col("rank").cast("int").alias("rank"), "similar_movie_id", "similarity")
+
+
+MOVIE_MEAN_BEFORE_RATING_SQL = """
+WITH v AS (
+  SELECT user_id, movie_id, TRY_CAST(trim(rated_at, ' ') AS BIGINT) AS rated_at, rating, ingested_at FROM ratings
+  WHERE rating BETWEEN 1 AND 5 AND regexp_full_match(trim(rated_at, ' '), '[+-]?[0-9]+')),
+r AS (
+  SELECT user_id, movie_id, rated_at, rating FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, movie_id, rated_at ORDER BY ingested_at DESC, rating DESC) AS rn
+    FROM v WHERE rated_at IS NOT NULL) WHERE rn = 1),
+moments AS (SELECT DISTINCT movie_id, rated_at FROM r),
+last AS (
+  SELECT m.movie_id, m.rated_at, p.user_id, arg_max(p.rating, p.rated_at) AS rating
+  FROM moments m JOIN r p ON p.movie_id = m.movie_id AND p.rated_at < m.rated_at GROUP BY 1, 2, 3),
+prior AS (SELECT movie_id, rated_at, count(*) AS prior_viewers, avg(rating) AS prior_mean FROM last GROUP BY 1, 2)
+SELECT user_id, movie_id, rated_at, rating, coalesce(prior_viewers, 0) AS prior_viewers, prior_mean
+FROM r LEFT JOIN prior USING (movie_id, rated_at)
+"""
+
+
+def movie_mean_before_rating(ratings: DataFrame, span: int = 86_400) -> DataFrame:
+    """``user_id, movie_id, rated_at, rating, prior_viewers, prior_mean``: the movie's mean just before each rating.
+
+    Each viewer counts with their last rating from before that second.  So a
+    rating adds its difference to the viewer's one before, and the mean is a
+    running sum.  It is taken within spans of ``span`` seconds and carried from
+    one to the next by their totals, so a movie that everybody rates is not
+    the work of one task.
+    """
+    timed = ratings.where(valid_rating()).withColumn("second", parse_long("rated_at")).where("second is not null")
+    kept = latest_per_key(timed, ["user_id", "movie_id", "second"], ["ingested_at", "rating"], [])
+    before = F.lag("rating").over(Window.partitionBy("user_id", "movie_id").orderBy("second"))
+    steps = kept.withColumn("before", before).select(
+        "user_id", "movie_id", "second", "rating", F.floor(F.col("second") / span).alias("span"),
+        F.when(F.col("before").isNull(), 1).otherwise(0).alias("viewers"), (F.col("rating") - F.coalesce("before", F.lit(0.0))).alias("change"))
+    earlier_spans = Window.partitionBy("movie_id").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    totals = steps.groupBy("movie_id", "span").agg(F.sum("viewers").alias("viewers"), F.sum("change").alias("change")).select(
+        "movie_id", "span", *[F.coalesce(F.sum(c).over(earlier_spans), F.lit(0)).alias(f"{c}_carried") for c in ("viewers", "change")])
+    earlier = Window.partitionBy("movie_id", "span").orderBy("second").rangeBetween(Window.unboundedPreceding, -1)
+    placed = steps.select("*", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_within") for c in ("viewers", "change")])
+    viewers = F.col("viewers_within") + F.col("viewers_carried")
+    return placed.join(totals, ["movie_id", "span"]).select(
+        "user_id", "movie_id", F.col("second").alias("rated_at"), "rating", viewers.alias("prior_viewers"),
+        F.when(viewers > 0, (F.col("change_within") + F.col("change_carried")) / viewers).alias("prior_mean"))
