@@ -744,3 +744,16 @@ def export_movie_bags_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = storage.run_folder(spark, "export_movie_bags_text", tables_dir)
     write_lines(reports.movie_bag_lines(ratings.ratings_with_movies(_ratings(spark, tables_dir), _movies(spark, tables_dir))), f"{folder}/lines")
     return spark.read.text(f"{folder}/lines").withColumnRenamed("value", "line")
+
+
+def mutual_reach_circles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Circles of members who can all reach each other along friend lists."""
+    return iterative.mutual_reach_circles(_links(spark, tables_dir), _owners(spark, tables_dir))
+
+
+def stream_rating_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keeps each viewer's sessions of activity up to date as ratings stream in, late ones included."""
+    folder = storage.job_folder(spark, "stream_rating_sessions", tables_dir)
+    found = streams.RatingSessions(spark, folder)
+    streams.run_batches(spark, tables_dir, f"{folder}/checkpoint", found.add)
+    return _or_empty(spark, found.read(), "user_id bigint, session_start timestamp, session_end timestamp, movie_count bigint")

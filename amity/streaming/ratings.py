@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from amity.functions.text import parse_unix_seconds
@@ -20,6 +20,7 @@ from amity.sources.changes import ChangeTable, latest, summed
 from amity.sources.tables import RATINGS_SCHEMA
 
 LATE_AFTER = "2 hours"
+SESSION_GAP = 24 * 3600
 
 # Final tables of the stream jobs, stated over the whole ratings table.
 STREAM_RATING_INGEST_SQL = """
@@ -38,6 +39,15 @@ SELECT movie_id, time_bucket(INTERVAL 1 HOUR, ev) AS window_start, count(*) AS r
 FROM t WHERE ingested_at <= ev + INTERVAL 2 HOUR GROUP BY 1, 2
 """
 
+STREAM_RATING_SESSIONS_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT user_id, movie_id, TRY_CAST(trim(rated_at, ' ') AS BIGINT) AS ts FROM ratings
+  WHERE regexp_full_match(trim(rated_at, ' '), '[+-]?[0-9]+') AND TRY_CAST(trim(rated_at, ' ') AS BIGINT) BETWEEN -62135596800 AND 253402300799),
+g AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) > {SESSION_GAP}, true) AS opens FROM t),
+n AS (SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session FROM g)
+SELECT user_id, to_timestamp(min(ts)) AS session_start, to_timestamp(max(ts)) AS session_end, count(DISTINCT movie_id) AS movie_count
+FROM n GROUP BY user_id, session
+"""
 
 FILES_PER_TRIGGER_CONF = "amity.stream.maxFilesPerTrigger"
 
@@ -136,6 +146,44 @@ def current_rating_table(spark: SparkSession, folder: str) -> ChangeTable:
     return ChangeTable(spark, folder, latest("user_id", "movie_id", by=("rated_ts", "ingested_at", "rating")))
 
 
+def sessions(events: DataFrame, longest_gap: int = SESSION_GAP) -> DataFrame:
+    """``user_id, sessions``: each viewer's runs of ratings with at most ``longest_gap`` seconds between one and the next.
+
+    ``events`` has ``user_id, second, movie_id``.  A session has its first and
+    last second and the number of distinct movies.
+    """
+    order = Window.partitionBy("user_id").orderBy("second")
+    opens = F.coalesce(F.col("second") - F.lag("second").over(order) > longest_gap, F.lit(True)).cast("int")
+    numbered = events.withColumn("opens", opens).withColumn("session", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    found = numbered.groupBy("user_id", "session").agg(F.struct(
+        F.min("second").alias("first"), F.max("second").alias("last"), F.count_distinct("movie_id").alias("movie_count")).alias("found"))
+    return found.groupBy("user_id").agg(F.collect_list("found").alias("sessions"))
+
+
+class RatingSessions:
+    """The sessions of all viewers so far, brought up to date for the viewers of each batch.
+
+    Late rows can extend or join sessions, so a viewer's sessions are found
+    anew from all their ratings and take the place of those before.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.events = ChangeTable(spark, f"{folder}/events", lambda rows: rows.distinct())
+        self.found = ChangeTable(spark, f"{folder}/sessions", latest("user_id", by=("batch",)))
+
+    def add(self, batch: DataFrame, number: int) -> None:
+        rows = batch.select("user_id", parse_unix_seconds(F.col("rated_at")).alias("second"), "movie_id").where("second is not null").distinct()
+        self.events.append(rows, number)
+        touched = self.events.read().join(rows.select("user_id").distinct(), "user_id", "left_semi")
+        self.found.append(sessions(touched).select("user_id", F.lit(number).alias("batch"), "sessions"), number)
+
+    def read(self) -> DataFrame | None:
+        """``user_id, session_start, session_end, movie_count``, or None before the first batch."""
+        found = self.found.read()
+        return found and found.select("user_id", F.explode("sessions").alias("s")).select(
+            "user_id", F.timestamp_seconds("s.first").alias("session_start"), F.timestamp_seconds("s.last").alias("session_end"), "s.movie_count")
+
+
 def add_unseen(table: ChangeTable, batch: DataFrame, number: int) -> None:
     """Append the distinct rows of a batch that ``table`` does not hold yet.
 
