@@ -13,12 +13,14 @@ from amity import functions as fx
 from amity import operators as ops
 from amity.jobs import _landing, _links, _members, _movies, _pairs, _ratings, _requested_sets, _sets, _viewers
 from amity.plans import graph as graph_plans
+from amity.plans import ingest as ingest_plans
 from amity.plans import pairs as pair_plans
 from amity.plans import profiles as profile_plans
 from amity.plans import ratings as rating_plans
 from amity.plans.graph import FRIEND_EDGES_SQL
 from amity.sources import storage
 from amity.sources import text as textio
+from amity.sources.landing import parse_profile_lines
 
 # --- DuckDB statements of the exact results ----------------------------------
 
@@ -86,11 +88,18 @@ SELECT user_id, movie_id, CASE WHEN regexp_full_match(trim(rated_at, ' '), '[+-]
 
 PARSE_DATE_SQL = "SELECT user_id, birth_date FROM (" + profile_plans.MEMBER_AGES_SQL + ")"
 
-AGE_YEARS_SQL = profile_plans.MEMBER_AGES_SQL
+AGE_YEARS_SQL = f"""
+WITH {ingest_plans.PROFILE_LINES_SQL},
+b AS (SELECT line_id, user_id, birth_date, CAST(loaded_at AS DATE) AS landed FROM prof_valid)
+SELECT line_id, user_id, birth_date, landed,
+       CASE WHEN birth_date <= landed THEN CAST(year(landed) - year(birth_date)
+         - CASE WHEN month(landed) * 100 + day(landed) < month(birth_date) * 100 + day(birth_date) THEN 1 ELSE 0 END AS INTEGER) END AS age
+FROM b
+"""
 
 
-FULL_MATCH_SQL = """
-SELECT movie_id, title, genres FROM movies WHERE regexp_full_match(genres, '.*Action.*\\|War.*')
+FULL_MATCH_SQL = f"""
+SELECT line_id, movie_id, title, genres FROM ({ingest_plans.LOAD_MOVIE_LINES_SQL}) WHERE regexp_full_match(genres, '.*Action.*\\|War.*')
 """
 
 EXCLUDE_FRIENDS_SQL = f"""
@@ -139,8 +148,14 @@ SELECT user_id, CAST(rank AS INTEGER) AS rank, candidate_id, mutual_count FROM r
 """
 
 KEEP_EMPTY_GROUPS_SQL = f"""
-WITH f AS ({graph_plans.FRIENDS_OF_FRIENDS_SQL}), o AS (SELECT DISTINCT user_id FROM friend_lists)
-SELECT o.user_id, coalesce(f.candidates, []::BIGINT[]) AS candidates FROM o LEFT JOIN f USING (user_id)
+WITH s AS ({graph_plans.CANDIDATE_SCORES_SQL}), o AS (SELECT DISTINCT user_id FROM friend_lists)
+SELECT o.user_id, s.candidate_id FROM o LEFT JOIN s USING (user_id)
+"""
+
+COGROUP_SQL = """
+SELECT movie_id, 'movies' AS source, title, genres, NULL::BIGINT AS user_id, NULL::DOUBLE AS rating, NULL AS rated_at FROM movies
+UNION ALL
+SELECT movie_id, 'ratings', NULL, NULL, user_id, rating, rated_at FROM ratings
 """
 
 SELECT_USERS_SQL = f"""
@@ -218,7 +233,9 @@ def filter_user_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
 def select_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Friend-of-friend candidates of the members who asked for a pair comparison."""
     sample = _pairs(spark, tables_dir).select(F.col("user_a").alias("user_id"))
-    return ops.select_users(ops.candidate_counts(_sets(spark, tables_dir)), sample)
+    sets = _sets(spark, tables_dir)
+    counted = ops.mutual_counts(ops.select_users(ops.two_hop_pairs(sets), sample))
+    return ops.exclude_friends(counted, ops.to_edges(sets))
 
 
 def filter_demographic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,9 +244,8 @@ def filter_demographic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def full_match(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Movies whose genres fully match the Action-before-War pattern."""
-    movies = _movies(spark, tables_dir)
-    return movies.where(fx.full_match("genres", fx.ACTION_WAR))
+    """Landed movie lines whose genres fully match the Action-before-War pattern."""
+    return ingest_plans.load_movie_lines(_landing(spark, tables_dir)).where(fx.full_match("genres", fx.ACTION_WAR))
 
 
 def to_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,8 +301,14 @@ def ratings_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ratings and catalogue rows grouped by every movie id of either table."""
-    return rating_plans.cogroup_ratings_movies(_ratings(spark, tables_dir), _movies(spark, tables_dir))
+    """Each movie's catalogue row followed by its ratings, for every movie id of either table.
+
+    The groups stay rows, sorted by movie over ranges, so the ratings of one
+    movie can fill several tasks.
+    """
+    rows = ops.tagged_union(movies=_movies(spark, tables_dir), ratings=_ratings(spark, tables_dir).drop("ingested_at"))
+    order = ["movie_id", "source", "user_id", "rated_at"]
+    return rows.select("movie_id", "source", "title", "genres", "user_id", "rating", "rated_at").repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 # --- aggregations ----------------------------------------------------------------
@@ -319,10 +341,9 @@ def distinct_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_empty_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every owner with their friend-of-friend candidates, an empty list when there are none."""
-    from amity.plans.graph import friends_of_friends
+    """A row per owner and friend-of-friend candidate; owners without candidates keep one, with a null."""
     sets = _sets(spark, tables_dir)
-    return ops.keep_empty_groups(sets.select("user_id"), friends_of_friends(sets), "user_id", "candidates", "bigint")
+    return sets.select("user_id").join(ops.candidate_counts(sets).select("user_id", "candidate_id"), "user_id", "left")
 
 
 # --- windows, sorts and limits -------------------------------------------------
@@ -430,8 +451,10 @@ def parse_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def age_years(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each member's birth date and completed years on the fixed date."""
-    return profile_plans.member_ages(_members(spark, tables_dir))
+    """Each landed profile's birth date and completed years on the day it landed."""
+    valid = parse_profile_lines(_landing(spark, tables_dir).where("source = 'profiles'")).where("reject_reason is null")
+    landed = valid.select("line_id", "user_id", "birth_date", F.to_date("loaded_at").alias("landed"))
+    return landed.withColumn("age", fx.age_years("birth_date", F.col("landed")))
 
 
 def split_tag(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from amity.plans.ingest import MEMBER_COLUMNS, _PROFILE_SQL
+from amity.plans.ingest import MEMBER_COLUMNS, PROFILE_LINES_SQL
 from amity.sources.landing import parse_profile_lines
 
 VALUES = MEMBER_COLUMNS[1:]
 HISTORY_SCHEMA = "user_id bigint, version int, " + "".join(f"{c} string, " for c in VALUES) + "valid_from timestamp, valid_to timestamp"
 
 MEMBER_PROFILE_HISTORY_SQL = f"""
-WITH {_PROFILE_SQL},
+WITH {PROFILE_LINES_SQL},
 versions AS (
   SELECT DISTINCT user_id, {', '.join(VALUES)}, CAST(NULL AS TIMESTAMPTZ) AS valid_from FROM members
   UNION ALL

@@ -28,7 +28,7 @@ adj_parsed AS (
   FROM adj),
 adj_valid AS (SELECT * FROM adj_parsed WHERE n <= 2 AND user_id IS NOT NULL)"""
 
-_PROFILE_SQL = """
+PROFILE_LINES_SQL = """
 prof AS (
   SELECT line_id, loaded_at, string_split(regexp_replace(regexp_replace(line, '\r$', ''), ',+$', ''), ',') AS f
   FROM landing_lines WHERE source = 'profiles'),
@@ -43,7 +43,7 @@ prof_valid AS (
 LOAD_ADJACENCY_LINES_SQL = f"WITH {_ADJ_SQL} SELECT line_id, user_id, friends FROM adj_valid"
 
 LOAD_PROFILE_LINES_SQL = f"""
-WITH {_PROFILE_SQL}
+WITH {PROFILE_LINES_SQL}
 SELECT line_id, user_id, first_name, street, city, state, zip, birth_date FROM prof_valid
 """
 
@@ -75,7 +75,7 @@ FROM v
 """
 
 ROUTE_LANDING_LINES_SQL = f"""
-WITH {_ADJ_SQL}, {_PROFILE_SQL},
+WITH {_ADJ_SQL}, {PROFILE_LINES_SQL},
 ok AS (
   SELECT line_id FROM adj_valid UNION ALL SELECT line_id FROM prof_valid
   UNION ALL SELECT line_id FROM landing_lines
@@ -86,7 +86,7 @@ FROM landing_lines LEFT JOIN ok USING (line_id) GROUP BY source
 """
 
 MERGE_PROFILE_UPDATES_SQL = f"""
-WITH {_PROFILE_SQL},
+WITH {PROFILE_LINES_SQL},
 latest AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY loaded_at DESC, line_id DESC) AS rn
                  FROM prof_valid) WHERE rn = 1)

@@ -2,7 +2,7 @@
 
 Outputs live under one shared root: the ``amity.output.dir`` setting when
 present, else ``spark.checkpoint.dir`` -- the folder every executor of the
-cluster can reach -- else the session's warehouse folder.  Each job writes
+cluster can reach -- else, in local mode, the session's warehouse folder.  Each job writes
 under ``<root>/amity/<release>/<job>/<input-id>``, where ``<input-id>`` is derived
 from the input folder, so runs over different inputs never mix and
 state written by one release is never resumed by another.
@@ -30,9 +30,17 @@ OUTPUT_DIR_CONF = "amity.output.dir"
 
 
 def output_root(spark: SparkSession) -> str:
-    """The shared folder for job outputs, read from the session's settings."""
-    root = (spark.conf.get(OUTPUT_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
-            or spark.conf.get("spark.sql.warehouse.dir"))
+    """The shared folder for job outputs, read from the session's settings.
+
+    The warehouse folder serves in local mode only: on a cluster it may be a
+    folder that each machine has for itself.
+    """
+    root = spark.conf.get(OUTPUT_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError(f"set spark.checkpoint.dir or {OUTPUT_DIR_CONF} to a folder that all executors share")
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 

@@ -16,7 +16,7 @@ CASES = [
     (blocks.inner_join, blocks.INNER_JOIN_SQL),
     (blocks.exclude_friends, blocks.EXCLUDE_FRIENDS_SQL),
     (blocks.ratings_of, blocks.RATINGS_OF_SQL),
-    (blocks.cogroup, ratings.COGROUP_RATINGS_MOVIES_SQL),
+    (blocks.cogroup, blocks.COGROUP_SQL),
     (blocks.mutual_counts, blocks.MUTUAL_COUNTS_SQL),
     (blocks.mean_by_key, blocks.MEAN_BY_KEY_SQL),
     (blocks.truncated_mean, blocks.TRUNCATED_MEAN_SQL),
@@ -59,9 +59,9 @@ def test_blocks_agree_with_their_queries(spark):
     top = normalise(blocks.top_k_per_group(spark, path).collect())
     recs = {r.user_id: r.recommendations for r in jobs.recommend_friends(spark, path).collect()}
     assert {(u, r, c) for u, r, c, _ in top} == {(u, i + 1, c) for u, cs in recs.items() for i, c in enumerate(cs)}
-    kept = {r.user_id: r.candidates for r in blocks.keep_empty_groups(spark, path).collect()}
-    fof = {r.user_id: r.candidates for r in jobs.friends_of_friends(spark, path).collect()}
-    assert all(kept[u] == fof.get(u, []) for u in kept)
+    kept = {r.user_id for r in blocks.keep_empty_groups(spark, path).where("candidate_id is null").collect()}
+    fof = {r.user_id for r in jobs.friends_of_friends(spark, path).collect()}
+    assert not kept & fof
     assert blocks.lowest_rated(spark, path).count() == 1
     ordered = [r.user_id for r in blocks.global_sort(spark, path).collect()]
     ranked = [r.user_id for r in sorted(jobs.rank_users_by_friend_age(spark, path).collect(), key=lambda r: r["rank"])]
