@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from amity.functions.text import format_list
 from amity.operators import graph as graph_ops
-from amity.plans import approx, coverage, graph, ingest, iterative, learn, pairs, profiles, ratings, reports, rules
+from amity.plans import approx, coverage, fair_scores, graph, groups, ingest, iterative, learn, pairs, profiles, ratings, reports, rules
 from amity.sources import storage
 from amity.sources.changes import ChangeTable
 from amity.sources.landing import validate_lines, parse_adjacency_lines, parse_profile_lines
@@ -757,3 +757,26 @@ def stream_rating_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = streams.RatingSessions(spark, folder)
     streams.run_batches(spark, tables_dir, f"{folder}/checkpoint", found.add)
     return _or_empty(spark, found.read(), "user_id bigint, session_start timestamp, session_end timestamp, movie_count bigint")
+
+
+def stream_rating_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records when a viewer's current rating of a movie changed, as ratings stream in; late rows can revise the record."""
+    folder = storage.job_folder(spark, "stream_rating_changes", tables_dir)
+    table = streams.rating_version_table(spark, f"{folder}/versions")
+    streams.run_batches(spark, tables_dir, f"{folder}/checkpoint",
+                        lambda batch, number: table.append(table.merge(streams.valid_rating_versions(batch)), number))
+    versions = _or_empty(spark, table.read(), "user_id bigint, movie_id bigint, rated_ts bigint, ingested_at timestamp, rating double")
+    return streams.rating_changes(versions)
+
+
+def close_friend_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of members who are all friends with each other, for group chats."""
+    return groups.close_friend_groups(_links(spark, tables_dir))
+
+
+def fair_movie_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movie scores without the leanings of their raters; the leanings are written beside them."""
+    folder = storage.run_folder(spark, "fair_movie_scores", tables_dir)
+    scores, leanings = fair_scores.fair_movie_scores(learn.current_ratings(_ratings(spark, tables_dir)))
+    leanings.write.parquet(f"{folder}/leanings")
+    return _persist(scores, f"{folder}/scores")

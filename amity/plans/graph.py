@@ -248,7 +248,7 @@ def link_mutual_counts(links: DataFrame) -> DataFrame:
     both_ways = (und.select(F.col("lo").alias("user_id"), F.col("hi").alias("friend_id"), F.col("up").alias("out"), F.col("down").alias("back"))
                  .unionByName(und.select(F.col("hi").alias("user_id"), F.col("lo").alias("friend_id"),
                                          F.col("down").alias("out"), F.col("up").alias("back"))))
-    _, oriented = _degree_oriented(both_ways)
+    _, oriented = degree_oriented(both_ways)
     near = oriented.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("friend_id", "out", "back"))).alias("_near"))
     wedges = pairs_within_groups(near, "user_id", "_near", unordered=True).withColumns(
         {"lo": F.col("left.friend_id"), "hi": F.col("right.friend_id")})
@@ -269,7 +269,7 @@ def link_mutual_counts(links: DataFrame) -> DataFrame:
         "user_id", "friend_id", F.coalesce("_n", F.lit(0)).cast("long").alias("mutual_count"))
 
 
-def _degree_oriented(und: DataFrame) -> tuple[DataFrame, DataFrame]:
+def degree_oriented(und: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Neighbour degrees and links oriented from the lower to the higher (degree, id).
 
     Orienting by degree keeps every out-list shorter than sqrt(2E), so the
@@ -286,7 +286,7 @@ def _degree_oriented(und: DataFrame) -> tuple[DataFrame, DataFrame]:
 def triangle_counts_with_degree(sets: DataFrame) -> DataFrame:
     """``user_id, degree, triangles`` over the undirected friendship graph."""
     und = undirected_edges(sets)
-    deg, oriented = _degree_oriented(und)
+    deg, oriented = degree_oriented(und)
     out_lists = oriented.groupBy("user_id").agg(F.collect_list("friend_id").alias("_out"))
     wedges = pairs_within_groups(out_lists, "user_id", "_out", unordered=True).select(
         "user_id", F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))

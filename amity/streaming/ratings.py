@@ -49,6 +49,18 @@ SELECT user_id, to_timestamp(min(ts)) AS session_start, to_timestamp(max(ts)) AS
 FROM n GROUP BY user_id, session
 """
 
+STREAM_RATING_CHANGES_SQL = """
+WITH v AS (
+  SELECT user_id, movie_id, ingested_at, struct_pack(ts := CAST(trim(rated_at, ' ') AS BIGINT), at := ingested_at, stars := rating) AS version
+  FROM ratings WHERE rating BETWEEN 1 AND 5 AND regexp_full_match(trim(rated_at, ' '), '[+-]?[0-9]+')),
+t AS (SELECT DISTINCT user_id, movie_id, ingested_at FROM v),
+c AS (
+  SELECT t.user_id, t.movie_id, t.ingested_at, max(v.version).stars AS new_rating
+  FROM t JOIN v ON v.user_id = t.user_id AND v.movie_id = t.movie_id AND v.ingested_at <= t.ingested_at GROUP BY 1, 2, 3),
+b AS (SELECT *, lag(new_rating) OVER (PARTITION BY user_id, movie_id ORDER BY ingested_at) AS old_rating FROM c)
+SELECT user_id, movie_id, ingested_at, old_rating, new_rating FROM b WHERE old_rating IS DISTINCT FROM new_rating
+"""
+
 FILES_PER_TRIGGER_CONF = "amity.stream.maxFilesPerTrigger"
 
 
@@ -146,6 +158,31 @@ def current_rating_table(spark: SparkSession, folder: str) -> ChangeTable:
     return ChangeTable(spark, folder, latest("user_id", "movie_id", by=("rated_ts", "ingested_at", "rating")))
 
 
+def lasting_versions(versions: DataFrame) -> DataFrame:
+    """The versions that were current at some time, given when each row arrived.
+
+    The others never show: a row with a later rating time was there before
+    them.  Applied to its own result and new rows, this gives what all rows
+    together would.
+    """
+    arrived = versions.groupBy("user_id", "movie_id", "ingested_at").agg(F.max(F.struct("rated_ts", "ingested_at", "rating")).alias("version"))
+    earlier = Window.partitionBy("user_id", "movie_id").orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
+    best = arrived.withColumn("before", F.max("version").over(earlier))
+    return best.where("before is null or version > before").select("user_id", "movie_id", "version.*").select(*versions.columns)
+
+
+def rating_version_table(spark: SparkSession, folder: str) -> ChangeTable:
+    """All versions that were ever current; the newest of each viewer and movie is their rating today."""
+    return ChangeTable(spark, folder, lasting_versions)
+
+
+def rating_changes(versions: DataFrame) -> DataFrame:
+    """``user_id, movie_id, ingested_at, old_rating, new_rating``: when the stars of a current rating changed."""
+    before = F.lag("rating").over(Window.partitionBy("user_id", "movie_id").orderBy("ingested_at"))
+    changed = versions.withColumn("old_rating", before).where("old_rating is null or old_rating <> rating")
+    return changed.select("user_id", "movie_id", "ingested_at", "old_rating", F.col("rating").alias("new_rating"))
+
+
 def sessions(events: DataFrame, longest_gap: int = SESSION_GAP) -> DataFrame:
     """``user_id, sessions``: each viewer's runs of ratings with at most ``longest_gap`` seconds between one and the next.
 

@@ -15,6 +15,7 @@ CASES = [
     (jobs.stream_current_ratings, ratings.UPSERT_LATEST_RATINGS_SQL),
     (jobs.stream_hourly_rating_counts, streams.STREAM_HOURLY_RATING_COUNTS_SQL),
     (jobs.stream_rating_sessions, streams.STREAM_RATING_SESSIONS_SQL),
+    (jobs.stream_rating_changes, streams.STREAM_RATING_CHANGES_SQL),
 ]
 
 
