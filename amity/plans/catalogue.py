@@ -8,6 +8,13 @@ from amity.plans.ingest import LOAD_MOVIE_LINES_SQL, LOAD_RATING_LINES_SQL
 from amity.sources.landing import parse_movie_lines, parse_rating_lines
 from amity.streaming.ratings import valid_rating_versions
 
+MERGED_MOVIES_SQL = f"""
+WITH landed AS (
+  SELECT movie_id, title, genres FROM ({LOAD_MOVIE_LINES_SQL}) JOIN (SELECT line_id, loaded_at FROM landing_lines) USING (line_id)
+  WHERE movie_id IS NOT NULL AND title IS NOT NULL QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY loaded_at DESC, line_id DESC) = 1)
+SELECT * FROM landed UNION ALL SELECT movie_id, title, genres FROM movies WHERE movie_id NOT IN (SELECT movie_id FROM landed)
+"""
+
 REFRESH_MOVIE_MEANS_SQL = f"""
 WITH ml AS (SELECT * FROM ({LOAD_MOVIE_LINES_SQL}) JOIN (SELECT line_id, loaded_at FROM landing_lines) USING (line_id)),
 rl AS (SELECT * FROM ({LOAD_RATING_LINES_SQL}) JOIN (SELECT line_id, loaded_at FROM landing_lines) USING (line_id)),

@@ -177,6 +177,13 @@ def merge_profile_updates(members: DataFrame, landing: DataFrame) -> DataFrame:
     return kept.unionByName(updates)
 
 
+def merge_viewer_updates(viewers: DataFrame, landing: DataFrame) -> DataFrame:
+    """The viewer table after each viewer's latest landed line with an id has replaced their row."""
+    lines = parse_viewer_lines(_of(landing, "viewers")).where("user_id is not null")
+    updates = latest_per_key(lines, "user_id", ["loaded_at", "line_id"], [c for c in viewers.columns if c != "user_id"]).select(*viewers.columns)
+    return viewers.join(updates.select("user_id"), "user_id", "left_anti").select(*viewers.columns).unionByName(updates)
+
+
 def merged_friend_sets(friend_lists: DataFrame, landing: DataFrame) -> DataFrame:
     """``user_id, friends``: friend sets after each user's latest adjacency update replaces theirs."""
     parsed = parse_adjacency_lines(_of(landing, "adjacency"))

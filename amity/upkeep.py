@@ -13,9 +13,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from amity import jobs
-from amity.plans import graph, history, pairs, profiles, ratings
-from amity.plans.catalogue import affected_movies, merge_movie_lines, movie_means, rating_updates
+from amity.plans import graph, history, ingest, pairs, profiles, ratings
+from amity.plans.catalogue import MERGED_MOVIES_SQL, affected_movies, merge_movie_lines, movie_means, rating_updates
 from amity.sources import storage
+from amity.sources.landing import parse_rating_lines, validate_lines
 from amity.sources.tables import read_table, table_path
 from amity.streaming.ratings import current_rating_table, valid_rating_versions
 
@@ -158,3 +159,81 @@ def refresh_movie_means_after_updates(spark: SparkSession, tables_dir: str) -> D
     paths = {"start": start, "catalogue": catalogue_path, "means": _write(means, f"{folder}/means"), "state": _write_state(spark, state, f"{folder}/means")}
     storage.record_all(spark, f"{folder}/means", paths)
     return spark.read.parquet(paths["means"])
+
+
+LOADED_KEYS = {"friend_lists": ["user_id"], "members": ["user_id"], "movies": ["movie_id"], "ratings": ["user_id", "movie_id"], "viewers": ["user_id"]}
+
+
+def updated_tables(tables: dict[str, DataFrame], landing: DataFrame) -> dict[str, DataFrame]:
+    """The five tables with one row per key, after the landed lines of each were applied."""
+    rated = parse_rating_lines(landing.where(F.col("source") == "ratings")).where("user_id is not null and movie_id is not null")
+    rated = rated.withColumn("ingested_at", F.col("loaded_at")).select(*tables["ratings"].columns)
+    return {"friend_lists": ingest.merge_adjacency_updates(tables["friend_lists"], landing),
+            "members": ingest.merge_profile_updates(tables["members"], landing),
+            "movies": merge_movie_lines(tables["movies"], landing),
+            "ratings": ratings.upsert_latest_ratings(tables["ratings"].unionByName(rated)),
+            "viewers": ingest.merge_viewer_updates(tables["viewers"], landing)}
+
+
+def load_counts(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """``table_name, row_count, added, changed`` of one table, comparing the rows of equal keys."""
+    keys = LOADED_KEYS[name]
+    rows = F.struct(*[c for c in after.columns if c not in keys])
+    both = after.select(*keys, rows.alias("new")).join(before.select(*keys, rows.alias("old")), keys, "left")
+    old = F.col("old")
+    return both.agg(F.count(F.lit(1)).alias("row_count"), F.count(F.when(old.isNull(), 1)).alias("added"),
+                    F.count(F.when(old.isNotNull() & ~old.eqNullSafe(F.col("new")), 1)).alias("changed")).select(F.lit(name).alias("table_name"), "*")
+
+
+def loaded_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The five tables, and the ``quarantine`` of rejected lines, of the last finished load; empty before the first one."""
+    release = storage.newest_release(spark, f"{storage.job_folder(spark, 'daily_table_load', tables_dir)}/tables")
+    return {name: spark.read.parquet(release[name]) for name in (*LOADED_KEYS, "quarantine") if release}
+
+
+def daily_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applies all landed lines to the five tables they belong to, and reports what was added and changed.
+
+    The new tables, the rejected lines and the report become current
+    together.  A load of lines and tables that have been loaded already
+    returns its report and writes nothing.
+    """
+    folder = f"{storage.job_folder(spark, 'daily_table_load', tables_dir)}/tables"
+    state, last = _digest(spark, tables_dir, *LOADED_KEYS, "landing_lines"), storage.newest_release(spark, folder)
+    if last.get("state") != state:
+        tables, landing = {name: read_table(spark, tables_dir, name) for name in LOADED_KEYS}, read_table(spark, tables_dir, "landing_lines")
+        before, report = updated_tables(tables, landing.where("false")), None
+        last = {name: _write(table, folder) for name, table in updated_tables(tables, landing).items()}
+        for name in LOADED_KEYS:
+            counts = load_counts(name, before[name], spark.read.parquet(last[name]))
+            report = counts if report is None else report.unionByName(counts)
+        last |= {"state": state, "report": _write(report, folder),
+                 "quarantine": _write(validate_lines(landing).where("reject_reason is not null"), folder)}
+        storage.record_all(spark, folder, last)
+    return spark.read.parquet(last["report"])
+
+
+def _load_counts_sql(name: str, after: str, before: str) -> str:
+    keys = ", ".join(LOADED_KEYS[name])
+    return f"""
+SELECT '{name}' AS table_name, count(*) AS row_count, count(*) FILTER (WHERE b.old IS NULL) AS added,
+       count(*) FILTER (WHERE b.old IS NOT NULL AND b.old <> a.new) AS changed
+FROM (SELECT {keys}, to_json(t)::VARCHAR AS new FROM ({after}) t) a LEFT JOIN (SELECT {keys}, to_json(t)::VARCHAR AS old FROM ({before}) t) b USING ({keys})"""
+
+
+_VIEWER_UPDATES_SQL = f"""
+SELECT user_id, gender, age, occupation, zip FROM ({ingest.LOAD_VIEWER_LINES_SQL}) JOIN (SELECT line_id, loaded_at FROM landing_lines) USING (line_id)
+WHERE user_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY loaded_at DESC, line_id DESC) = 1"""
+_LANDED_RATINGS_SQL = f"""(
+SELECT user_id, movie_id, rating, rated_at, ingested_at FROM ratings UNION ALL
+SELECT user_id, movie_id, rating, rated_at, loaded_at FROM ({ingest.LOAD_RATING_LINES_SQL}) JOIN (SELECT line_id, loaded_at FROM landing_lines) USING (line_id)
+WHERE user_id IS NOT NULL AND movie_id IS NOT NULL)"""
+_NO_LINES = "(SELECT * FROM landing_lines WHERE false)"
+
+DAILY_TABLE_LOAD_SQL = "\nUNION ALL\n".join(_load_counts_sql(name, after, before) for name, after, before in [
+    *[(name, sql, sql.replace("landing_lines", _NO_LINES)) for name, sql in (
+        ("friend_lists", ingest.MERGE_ADJACENCY_UPDATES_SQL), ("members", ingest.MERGE_PROFILE_UPDATES_SQL),
+        ("movies", MERGED_MOVIES_SQL))],
+    ("ratings", ratings.UPSERT_LATEST_RATINGS_SQL.replace("FROM ratings", f"FROM {_LANDED_RATINGS_SQL}"), ratings.UPSERT_LATEST_RATINGS_SQL),
+    ("viewers", f"SELECT * FROM ({_VIEWER_UPDATES_SQL}) UNION ALL SELECT user_id, gender, age, occupation, zip FROM viewers "
+                f"WHERE user_id NOT IN (SELECT user_id FROM ({_VIEWER_UPDATES_SQL}))", "SELECT user_id, gender, age, occupation, zip FROM viewers")])

@@ -9,7 +9,7 @@ from amity.sources import storage
 from tests.conftest import assert_matches_sql, normalise, tables_dir
 
 CASES = [(upkeep.nightly_answer_release, upkeep.NIGHTLY_ANSWER_RELEASE_SQL), (upkeep.member_profile_history, history.MEMBER_PROFILE_HISTORY_SQL),
-         (upkeep.refresh_movie_means_after_updates, catalogue.REFRESH_MOVIE_MEANS_SQL)]
+         (upkeep.refresh_movie_means_after_updates, catalogue.REFRESH_MOVIE_MEANS_SQL), (upkeep.daily_table_load, upkeep.DAILY_TABLE_LOAD_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
@@ -21,7 +21,7 @@ def test_equals_sql_and_stays_when_run_again(spark, job, sql):
     assert_matches_sql(job(spark, path), sql, path)
 
 
-@pytest.mark.parametrize("job,sql", CASES[1:], ids=[c[0].__name__ for c in CASES[1:]])
+@pytest.mark.parametrize("job,sql", CASES[1:3], ids=[c[0].__name__ for c in CASES[1:3]])
 @pytest.mark.parametrize("order", [(0, 1, 2), (1, 0, 2)], ids=["in order", "late"])
 def test_lines_landing_in_parts_equal_all_at_once(spark, tmp_path, job, sql, order):
     source = tables_dir("sf0.01")
@@ -80,3 +80,36 @@ def test_a_stopped_release_leaves_the_old_one(spark, tmp_path, monkeypatch):
     assert normalise(upkeep.released_answers(spark, path)[names[0]].collect()) == normalise(jobs.friends_of_friends(spark, path).collect())
     folder = storage.job_folder(spark, "nightly_answer_release", path)
     assert len({e.sequence for e in storage.log_entries(spark, f"{folder}/releases")}) == 2
+
+
+def test_lines_loaded_again_add_and_change_nothing(spark):
+    path = tables_dir("sf0.01")
+    assert_matches_sql(upkeep.daily_table_load(spark, path), upkeep.DAILY_TABLE_LOAD_SQL, path)
+    loaded = upkeep.loaded_tables(spark, path)
+    assert loaded.pop("quarantine").count() == sum(r.rejected for r in jobs.route_landing_lines(spark, path).collect())
+    text = loaded["ratings"].withColumn("rated_at", F.unix_timestamp("rated_at").cast("string"))
+    again = upkeep.updated_tables(loaded | {"ratings": text}, spark.read.parquet(f"{path}/landing_lines.parquet"))
+    for name, table in loaded.items():
+        assert tuple(upkeep.load_counts(name, table, again[name]).first()) == (name, table.count(), 0, 0)
+
+
+def test_a_stopped_load_leaves_the_old_tables(spark, tmp_path, monkeypatch):
+    source = tables_dir("odd")
+    for name in upkeep.LOADED_KEYS:
+        (tmp_path / f"{name}.parquet").symlink_to(f"{source}/{name}.parquet")
+    lines = spark.read.parquet(f"{source}/landing_lines.parquet")
+    lines.where("line_id % 2 = 0").write.parquet(f"{tmp_path}/landing_lines.parquet")
+    path = str(tmp_path)
+    assert upkeep.loaded_tables(spark, path) == {}
+    upkeep.daily_table_load(spark, path)
+    before = {n: t.inputFiles() for n, t in upkeep.loaded_tables(spark, path).items()}
+    lines.where("line_id % 2 = 1").write.mode("append").parquet(f"{tmp_path}/landing_lines.parquet")
+
+    def stop(*args):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as stopped, pytest.raises(RuntimeError):
+        stopped.setattr(upkeep, "load_counts", stop)
+        upkeep.daily_table_load(spark, path)
+    assert {n: t.inputFiles() for n, t in upkeep.loaded_tables(spark, path).items()} == before
+    assert_matches_sql(upkeep.daily_table_load(spark, path), upkeep.DAILY_TABLE_LOAD_SQL, source)
