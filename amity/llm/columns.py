@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 BLANKS = " \t\n\x0b\x0c\r"
 OTHERS = "others"
+BLOCK = 256
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -16,6 +17,24 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column], start: Column) -> Column:
+    """For each of ``values`` the combination of ``start`` and all values before it.
+
+    Spark copies an array for each element added to it, so only short ones
+    grow: the values are combined in blocks, and the blocks with each other.
+    """
+    def grow(block: Column, first: Column) -> Column:
+        grown = F.aggregate(block, F.array(first), lambda seen, v: F.concat(seen, F.array(combine(F.element_at(seen, -1), v))))
+        return F.slice(grown, F.lit(1), F.size(block))
+
+    def by_blocks(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, start, lambda total, v: combine(total, v)))
+        return F.flatten(F.zip_with(blocks, grow(totals, start), grow))
+
+    last = F.greatest(F.floor((F.size(values) - 1) / BLOCK).cast("int"), F.lit(0))
+    return let(values, lambda v: let(F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(v, k * BLOCK + 1, F.lit(BLOCK))), by_blocks))
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it was."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

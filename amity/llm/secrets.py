@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from amity.llm.columns import let
+from amity.llm.columns import let, running
 from amity.sources.storage import write_round
 
 # Known forms: kind, pattern, and the part that must have a least number of characters (group, length).
@@ -29,29 +29,49 @@ ENCODINGS = (
 TEXT_COINCIDENCE = 0.066
 TEXT_SHARE = {"hex": 0.23, "base32": 0.05}
 SPAN = "array<struct<start: int, kind: int, end: int>>"
+FAR = 2 ** 31 - 1
 
 
-def _matches(text: Column, kind: int, pattern: str, group: int, least: int) -> Column:
-    """Spans of the leftmost non-overlapping matches, less those whose ``group`` is too short.
+def _matches(text: Column, pattern: str, group: int, least: int) -> Column:
+    """``start``, ``end`` and ``found`` of the leftmost non-overlapping matches, less those whose ``group`` is too short.
 
     Spark returns matches without positions, so these are summed up from the
     lengths of the matches and of the text between them.
     """
-    whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.arrays_zip(
-        F.transform(F.split(text, pattern), F.char_length).alias("gap"), F.transform(whole, F.char_length).alias("length"),
+        F.transform(F.split(text, pattern), F.char_length).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
         F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.char_length).alias("part"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
 
-    def step(seen: Column, p: Column) -> Column:
-        begin = seen["at"] + p["gap"]
-        end = begin + F.coalesce(p["length"], F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(p["part"] >= least, F.concat(seen["spans"], F.array(span)))
-                        .otherwise(seen["spans"]).alias("spans"))
+    def placed(parts: Column) -> Column:
+        lengths = F.transform(parts, lambda p: p["gap"] + F.coalesce(F.char_length(p["found"]), F.lit(0)))
+        spans = F.zip_with(parts, running(lengths, lambda a, b: a + b, F.lit(0)), lambda p, at: F.struct(
+            (at + p["gap"]).alias("start"), (at + p["gap"] + F.char_length(p["found"])).alias("end"), p["found"].alias("found"), p["part"].alias("part")))
+        return F.filter(spans, lambda s: s["part"] >= least)
 
-    found = F.aggregate(parts, start, step, lambda seen: seen["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPAN))
+    return F.when(text.rlike(pattern), let(parts, placed))
+
+
+def _spans(matches: Column, kind: int) -> Column:
+    spans = F.transform(matches, lambda m: F.struct(m["start"].alias("start"), F.lit(kind).alias("kind"), m["end"].alias("end")))
+    return F.coalesce(spans, F.array()).cast(SPAN)
+
+
+def _apart(spans: Column, known: Column) -> Column:
+    """Those of ``spans`` that overlap none of the ``known`` ones, found in one pass over both in order."""
+    def kept(both: Column) -> Column:
+        def ends(s: Column) -> Column:
+            return F.when(s["kind"] < len(FORMS), s["end"]).otherwise(0)
+
+        def starts(s: Column) -> Column:
+            return F.when(s["kind"] < len(FORMS), s["start"]).otherwise(FAR)
+
+        before = running(F.transform(both, ends), F.greatest, F.lit(0))
+        after = F.reverse(running(F.transform(F.reverse(both), starts), F.least, F.lit(FAR)))
+        marked = F.arrays_zip(both.alias("span"), before.alias("before"), after.alias("after"))
+        free = F.filter(marked, lambda m: (m["span"]["kind"] == len(FORMS)) & (m["before"] <= m["span"]["start"]) & (m["after"] >= m["span"]["end"]))
+        return F.transform(free, lambda m: m["span"])
+
+    return F.when((F.size(spans) > 0) & (F.size(known) > 0), let(F.sort_array(F.concat(spans, known)), kept)).otherwise(spans)
 
 
 def normal_tail(z: Column) -> Column:
@@ -110,20 +130,20 @@ def _candidates(text: Column, least: int, significance: float) -> Column:
 
     The strength is 0 where one of the tests rejects a random origin.
     """
-    strings = _matches(text, len(FORMS), f"{CANDIDATE}{{{least},}}", 0, least)
+    strings = _matches(text, f"{CANDIDATE}{{{least},}}", 0, least)
     worst = F.lit(significance / 3)
 
-    def judged(span: Column) -> Column:
+    def judged(m: Column) -> Column:
         def strength(t: Column) -> Column:
             random = ((normal_tail(t["uniform"]) > worst) & (2 * normal_tail(F.abs(t["runs"])) > worst)
                       & (2 * normal_tail(F.abs(t["serial"])) > worst))
             return F.when(random, F.floor(-10 * F.log10(F.greatest(t["p_text"], F.lit(1e-30)))).cast("int")).otherwise(0)
 
-        token = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        return F.struct(span.alias("span"), F.floor(F.log2(span["end"] - span["start"])).cast("int").alias("band"),
-                        let(token, lambda t: let(randomness(t), strength)).alias("strength"))
+        span = F.struct(m["start"].alias("start"), F.lit(len(FORMS)).alias("kind"), m["end"].alias("end"))
+        return F.struct(span.alias("span"), F.floor(F.log2(m["end"] - m["start"])).cast("int").alias("band"),
+                        let(m["found"], lambda t: let(randomness(t), strength)).alias("strength"))
 
-    return F.transform(strings, judged)
+    return F.coalesce(F.transform(strings, judged), F.array())
 
 
 def _cutoffs(found: DataFrame, rate: float) -> dict[int, int]:
@@ -158,16 +178,15 @@ def find_secrets(docs: DataFrame, least_random: int = 20, significance: float =
     A null text is empty.  Rows that repeat a ``doc_id`` are scanned one by one.
     """
     text = F.coalesce("text", F.lit(""))
-    known = F.concat(*[_matches(text, i, pattern, group, least)
-                       for i, (_, pattern, group, least) in enumerate(FORMS)])
+    known = F.concat(*[_spans(_matches(text, pattern, group, least), i) for i, (_, pattern, group, least) in enumerate(FORMS)])
     found = write_round(docs.select("doc_id", known.alias("known"),
                                     _candidates(text, least_random, significance).alias("candidates")))
     cutoffs = _cutoffs(found, rate)
     random = F.array().cast(SPAN)
     if cutoffs:
         bands = F.create_map(*[F.lit(x) for pair in cutoffs.items() for x in pair])
-        random = F.transform(F.filter("candidates", lambda c: (c["strength"] >= F.try_element_at(bands, c["band"])) & ~F.exists(
-            "known", lambda k: (k["start"] < c["span"]["end"]) & (c["span"]["start"] < k["end"]))), lambda c: c["span"])
+        strong = F.filter("candidates", lambda c: c["strength"] >= F.try_element_at(bands, c["band"]))
+        random = let(F.transform(strong, lambda c: c["span"]), lambda spans: _apart(spans, F.col("known")))
     return found.select("doc_id", F.sort_array(F.concat("known", random)).alias("spans"))
 
 
