@@ -19,6 +19,8 @@ from amity.sources.storage import write_round
 
 CHUNK_BYTES = 1 << 20
 BATCH_BYTES = 8 << 20
+# Spark's names for stores that pyarrow knows by another one, or as a mounted folder.
+STORES = {"s3a://": "s3://", "s3n://": "s3://", "dbfs:/": "/dbfs/"}
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = "archive string, records long"
 CHUNKS = ("archive string, page_id long, url string, record_type string, refers_to long, chunk int, data binary, "
@@ -33,6 +35,11 @@ def find_revisits(pages: DataFrame) -> DataFrame:
             .select("page_id", "sha1", "refers_to").distinct())
 
 
+def store_uri(uri: str) -> str:
+    """The URI by which pyarrow finds a file that Spark calls ``uri``."""
+    return next((own + uri.removeprefix(name).lstrip("/") for name, own in STORES.items() if uri.startswith(name)), uri)
+
+
 def _record_id(page_id: int | None) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}>"
 
@@ -59,7 +66,7 @@ def _record_head(row: dict) -> bytes:
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """Write this task's pages to one archive, each record a gzip member, chunk by chunk."""
-    store, path = fs.FileSystem.from_uri(folder)
+    store, path = fs.FileSystem.from_uri(store_uri(folder))
     store.create_dir(path)
     name, records = f"pages-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.warc.gz", 0
     with store.open_output_stream(f"{path}/{name}", compression=None) as out:
@@ -99,7 +106,7 @@ def write_archives(pages: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYTES
 
 def _records(archive: str, chunk_bytes: int) -> Iterator[tuple]:
     """Rows of ``CHUNKS`` for all records of one archive, never holding more than a chunk."""
-    store, path = fs.FileSystem.from_uri(archive)
+    store, path = fs.FileSystem.from_uri(store_uri(archive))
     with store.open_input_stream(path, compression=None) as raw, io.BufferedReader(gzip.GzipFile(fileobj=raw), 1 << 16) as file:
         while (line := file.readline()):
             if not line.strip():

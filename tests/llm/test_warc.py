@@ -7,7 +7,7 @@ import hashlib
 import pytest
 
 from amity.llm import queries
-from amity.llm.warc import read_archives, write_archives
+from amity.llm.warc import read_archives, store_uri, write_archives
 from tests.conftest import tables_dir
 
 PAGES = [(3, "http://a.example/", "<p>same</p>"), (1, "http://b.example/\r\nX: y", "<p>same</p>"), (2, None, "WARC/1.1\r\n\r\nnot a record\r\n\r\n"),
@@ -51,3 +51,8 @@ def test_stored_pages(spark, scale):
     path = tables_dir(scale)
     pages = [tuple(r) for r in spark.read.parquet(f"{path}/pages.parquet").select("page_id", "html").collect()]
     assert sorted(map(tuple, queries.archived_pages(spark, path).collect()), key=str) == expected(pages)
+
+
+def test_names_of_stores():
+    uris = ["s3a://bucket/a b/c", "dbfs:/pages/x", "dbfs:///pages/x", "file:///pages/x", "/pages/x", "hdfs://host:1/x"]
+    assert [store_uri(u) for u in uris] == ["s3://bucket/a b/c", "/dbfs/pages/x", "/dbfs/pages/x", *uris[3:]]
