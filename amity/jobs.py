@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from amity.functions.text import format_list
 from amity.operators import graph as graph_ops
-from amity.plans import approx, coverage, fair_scores, graph, groups, ingest, iterative, learn, pairs, profiles, ratings, reports, rules
+from amity.plans import approx, coverage, fair_scores, graph, groups, ingest, iterative, learn, pairs, profiles, ratings, reports, rules, segments
 from amity.sources import storage
 from amity.sources.changes import ChangeTable
 from amity.sources.landing import validate_lines, parse_adjacency_lines, parse_profile_lines
@@ -780,3 +780,12 @@ def fair_movie_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores, leanings = fair_scores.fair_movie_scores(learn.current_ratings(_ratings(spark, tables_dir)))
     leanings.write.parquet(f"{folder}/leanings")
     return _persist(scores, f"{folder}/scores")
+
+
+def viewer_taste_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segments of viewers with like tastes; how well they forecast later ratings, and what each likes, is written beside them."""
+    folder = storage.run_folder(spark, "viewer_taste_segments", tables_dir)
+    found, errors, described = segments.viewer_taste_segments(read_table(spark, tables_dir, "taste_ratings"), _movies(spark, tables_dir))
+    described.write.parquet(f"{folder}/segments")
+    log.info("forecast errors: %s", _persist(errors, f"{folder}/errors").first().asDict())
+    return found
