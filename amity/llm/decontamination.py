@@ -7,6 +7,7 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, functions as F
 
 from amity.llm.columns import restore, set_aside
@@ -29,19 +30,23 @@ class Phrases:
     """
 
     def __init__(self, items: list[tuple[int, str]], width: int):
-        windows: dict[tuple[bytes, ...], set[int]] = {}
-        for item_id, text in items:
-            words = split_words(text or "")
-            for i in range(max(1, len(words) - width + 1) if words else 0):
-                windows.setdefault(tuple(words[i:i + width]), set()).add(item_id)
-        self.vocabulary = {word: i for i, word in enumerate(sorted({word for w in windows for word in w}), 1)}
+        self.item_ids = [item_id for item_id, _ in items]
+        self.vocabulary: dict[bytes, int] = {}
+        windows: dict[int, list[tuple[int, np.ndarray]]] = {}
+        for item, (_, text) in enumerate(items):
+            words = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in split_words(text or "")], np.int32)
+            if len(words):
+                length = min(width, len(words))
+                windows.setdefault(length, []).append((item, sliding_window_view(words, length)))
         self.groups = []
-        for length in sorted({len(w) for w in windows}):
-            own = [w for w in windows if len(w) == length]
-            words, patterns = np.unique([[self.vocabulary[x] for x in w] for w in own], return_inverse=True)
+        for length, own in sorted(windows.items()):
+            rows, pattern = np.unique(np.concatenate([w for _, w in own]), axis=0, return_inverse=True)
+            words, patterns = np.unique(rows, return_inverse=True)
             symbols = np.zeros(len(self.vocabulary) + 1, np.int32)
             symbols[words] = np.arange(1, len(words) + 1)
-            self.groups.append((length, symbols, patterns.reshape(len(own), length) + 1, [windows[w] for w in own]))
+            owners = np.repeat(np.array([item for item, _ in own], np.int32), [len(w) for _, w in own])[np.argsort(pattern.ravel(), kind="stable")]
+            bounds = np.concatenate([[0], np.cumsum(np.bincount(pattern.ravel()))])
+            self.groups.append((length, symbols, patterns.reshape(rows.shape).astype(np.int32) + 1, owners, bounds))
 
 
 def _long_runs(symbols: np.ndarray, least: int) -> np.ndarray:
@@ -65,7 +70,7 @@ def find_in_shard(texts: list[list[bytes]], phrases: Phrases) -> tuple[list[np.n
     known = np.zeros(len(change) - 1, np.int32)
     word_places = np.delete(np.arange(len(known)), ends - 1)
     known[word_places] = np.fromiter(map(phrases.vocabulary.get, chain.from_iterable(texts), repeat(0)), np.int32, len(word_places))
-    for length, group_symbols, patterns, owners in phrases.groups:
+    for length, group_symbols, patterns, owners, bounds in phrases.groups:
         symbols = group_symbols[known]
         places = _long_runs(symbols, length)
         if not len(places):
@@ -80,7 +85,7 @@ def find_in_shard(texts: list[list[bytes]], phrases: Phrases) -> tuple[list[np.n
         np.add.at(change, found + length, -1)
         texts_hit = np.searchsorted(starts, found, side="right") - 1
         for text, pattern in set(zip(texts_hit.tolist(), which.tolist())):
-            items[text] |= owners[pattern]
+            items[text].update(phrases.item_ids[i] for i in owners[bounds[pattern]:bounds[pattern + 1]])
     hit = np.cumsum(change) > 0
     return [hit[s:s + len(words)] for s, words in zip(starts, texts)], items
 
@@ -133,7 +138,7 @@ def _spans(values: list, kind: pa.DataType) -> pa.Array:
 
 
 def find_phrases(docs: DataFrame, items: DataFrame, width: int = 10, shard_words: int = 400_000,
-                 slice_chars: int = 20_000_000) -> DataFrame:
+                 slice_chars: int = 5_000_000) -> DataFrame:
     """Find ``width``-word windows of ``items`` (``item_id``, ``text``) in every document.
 
     Each task indexes its documents in shards of about ``shard_words`` words
