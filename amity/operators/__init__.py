@@ -6,7 +6,7 @@ from amity.operators.relational import (
 )
 from amity.operators.graph import (
     friend_sets, friend_edges, edge_list, as_edges, undirected_edges, two_hop_pairs,
-    candidate_counts, pairs_within_groups,
+    candidate_counts, pairs_within_groups, pair_partitions, two_hop_pairs_by_user,
 )
 
 from amity.operators.selection import (
@@ -21,4 +21,5 @@ __all__ = [
     "global_rank", "tagged_union", "lookup_with_default", "secondary_sort",
     "latest_per_key", "empty_array", "friend_sets", "friend_edges", "edge_list", "as_edges",
     "undirected_edges", "two_hop_pairs", "candidate_counts", "pairs_within_groups",
+    "pair_partitions", "two_hop_pairs_by_user",
 ]

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from amity.functions import age_years, pair_key, parse_birth_date, parse_number, truncated_mean
 from amity.operators import (
-    cogroup, enrich_friends, exclude_friends, filter_demographic, filter_field_count, friend_sets,
+    candidate_counts, cogroup, enrich_friends, exclude_friends, filter_demographic, filter_field_count, friend_sets,
     global_rank, latest_per_key, mutual_counts, ratings_of, select_users, tagged_union, to_edges,
-    two_hop_pairs,
+    two_hop_pairs, two_hop_pairs_by_user,
 )
 from amity.plans import graph, pairs
 
@@ -147,3 +147,22 @@ def test_secondary_sort_orders_rows_within_each_partition(spark):
         assert keys == sorted(keys)
         for r in rows:
             assert owners.setdefault(r.user_id, part) == part
+
+
+def _exchanges(df) -> int:
+    """How many shuffles the plan of ``df`` has after its pairs were sent to their users."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.split("REPARTITION_BY_NUM")[0].count("Exchange hashpartitioning") - 1
+
+
+def test_candidates_are_counted_and_ranked_where_their_user_is(spark):
+    sets = _sets(spark).localCheckpoint()
+    assert _exchanges(candidate_counts(sets)) == 0
+    assert _exchanges(graph.friends_of_friends(sets)) == 0
+
+
+def test_lists_sent_to_every_task_give_the_same_pairs(spark):
+    sets = _sets(spark)
+    want = sorted(map(tuple, two_hop_pairs(sets).collect()))
+    for chunk in (1, 2, 256):
+        assert sorted(map(tuple, two_hop_pairs_by_user(sets, chunk).select("user_id", "candidate_id", "via_id").collect())) == want
