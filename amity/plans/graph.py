@@ -9,6 +9,7 @@ from amity.operators.graph import (
 )
 from amity.operators.relational import keep_empty_groups, top_k_per_group
 from amity.operators.selection import select_users
+from amity.sources.storage import write_round
 
 # Friend set of every owner, shared by the SQL oracles below.
 FRIEND_EDGES_SQL = """
@@ -148,7 +149,7 @@ def mutual_friend_recommendations(links: DataFrame, k: int = 10) -> DataFrame:
     Friends are mutual when each lists the other.  Members whom the user lists
     already are no candidates, whether or not they list the user.
     """
-    both = two_way_links(links).groupBy("user_id").agg(F.array_sort(F.collect_list("friend_id")).alias("friends"))
+    both = write_round(two_way_links(links).groupBy("user_id").agg(F.array_sort(F.collect_list("friend_id")).alias("friends")))
     ranked = top_k_per_group(candidate_counts(both, known=links), "user_id", [F.desc("mutual_count"), F.asc("candidate_id")], k)
     return ranked.select("user_id", "rank", "candidate_id", "mutual_count")
 
