@@ -10,6 +10,7 @@ from amity.operators import (
     global_rank, latest_per_key, mutual_counts, ratings_of, select_users, tagged_union, to_edges,
     two_hop_pairs, two_hop_pairs_by_user,
 )
+from amity.operators.graph import link_candidates
 from amity.plans import graph, pairs
 
 ADJ = [(1, [2, 3, 4]), (2, [1, 3, 5]), (3, [1, 2, 5]), (4, [1, 6]), (5, [2, 3]), (6, [4]), (7, []),
@@ -158,6 +159,7 @@ def _exchanges(df) -> int:
 def test_candidates_are_counted_and_ranked_where_their_user_is(spark):
     sets = _sets(spark).localCheckpoint()
     assert _exchanges(candidate_counts(sets)) == 0
+    assert _exchanges(link_candidates(sets)) == 0
     assert _exchanges(graph.friends_of_friends(sets)) == 0
 
 
