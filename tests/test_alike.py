@@ -40,6 +40,25 @@ def test_neighbours_do_not_depend_on_blocks(spark, blocks, cells):
     assert got == [pytest.approx(row) for row in _plain(values, 5)]
 
 
+@pytest.mark.parametrize("parts, cells", [(1, 7), (3, 100), (5, 4_000_000)])
+def test_owners_get_the_best_items_that_are_new_to_them(spark, parts, cells):
+    values, draw = _values(parts), Random(parts)
+    near = {item: {other: draw.randint(1, 8) / 8 for other in draw.sample(range(50), 6)} for item in range(35)}
+    unrated = {owner: {draw.randrange(50)} for owner in range(30)}
+    want = []
+    for owner in sorted(unrated):
+        scores = defaultdict(float)
+        for item, value in values.get(owner, {}).items():
+            for other, similarity in near.get(item, {}).items():
+                scores[other] += value * similarity
+        new = sorted((-s, item) for item, s in scores.items() if item not in values.get(owner, {}) and item not in unrated[owner])
+        want += [(owner, item, -s) for s, item in new[:4]]
+    given = [(o, i, v) for o, own in values.items() for i, v in own.items()] + [(o, i, None) for o, own in unrated.items() for i in own]
+    found = alike.best_new_items(spark.createDataFrame(given, "owner bigint, item bigint, value double"), spark.createDataFrame(
+        [(i, o, s) for i, own in near.items() for o, s in own.items()], "item bigint, other bigint, similarity double"), 4, parts, cells)
+    assert sorted(map(tuple, found.collect()), key=lambda row: (row[0], -row[2], row[1])) == want
+
+
 def test_pairs_of_movies_are_summed_before_they_are_sent(spark):
     rows = [(o, i, v, None, None) for o, own in _values(0).items() for i, v in own.items()]
     similar = ratings.similar_movies(spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, rated_at string, ingested_at timestamp"))
