@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from amity.operators.graph import (
-    as_edges, candidate_counts, friend_edges, pairs_within_groups, two_way_links, undirected_edges,
+    as_edges, candidate_counts, friend_edges, lists_by_user, pairs_within_groups, two_way_links, undirected_edges,
 )
 from amity.operators.relational import keep_empty_groups, top_k_per_group
 from amity.operators.selection import select_users
@@ -223,14 +223,14 @@ def dangling_friend_ids(graph: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def two_hop_reach_counts(sets: DataFrame) -> DataFrame:
-    """``user_id, friend_count, reach``: distinct ids within two steps of each owner."""
-    e = friend_edges(sets)
-    second = (e.join(sets.withColumnRenamed("user_id", "friend_id").withColumnRenamed("friends", "_next"),
-                     "friend_id")
-               .select("user_id", F.explode("_next").alias("reached")))
-    reached = (e.select("user_id", F.col("friend_id").alias("reached")).unionByName(second)
-                .where(F.col("reached") != F.col("user_id")).distinct()
-                .groupBy("user_id").agg(F.count(F.lit(1)).alias("reach")))
+    """``user_id, friend_count, reach``: distinct ids within two steps of each owner.
+
+    The lists of friends travel to the owner, where their ids are told apart.
+    """
+    listed = friend_edges(sets).withColumnRenamed("friend_id", "via_id")
+    reached = (lists_by_user(sets, listed).select("user_id", F.explode(F.array_append("list", F.col("via_id"))).alias("reached"))
+               .where(F.col("reached") != F.col("user_id")).distinct()
+               .groupBy("user_id").agg(F.count(F.lit(1)).alias("reach")))
     return (sets.select("user_id", F.size("friends").cast("long").alias("friend_count"))
                 .join(reached, "user_id", "left")
                 .select("user_id", "friend_count", F.coalesce("reach", F.lit(0)).cast("long").alias("reach")))

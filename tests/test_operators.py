@@ -11,6 +11,7 @@ from amity.operators import (
     two_hop_pairs, two_hop_pairs_by_user,
 )
 from amity.operators.graph import link_candidates
+from amity.operators.graph import lists_by_user
 from amity.plans import graph, pairs
 
 ADJ = [(1, [2, 3, 4]), (2, [1, 3, 5]), (3, [1, 2, 5]), (4, [1, 6]), (5, [2, 3]), (6, [4]), (7, []),
@@ -163,6 +164,21 @@ def test_candidates_are_counted_and_ranked_where_their_user_is(spark):
     assert _exchanges(graph.friends_of_friends(sets)) == 0
 
 
+def test_reached_ids_are_told_apart_where_their_user_is(spark):
+    sets = _sets(spark).localCheckpoint()
+    plan = graph.two_hop_reach_counts(sets)._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "reached" in line]
+
+
+def test_lists_reach_everyone_who_wants_them(spark):
+    sets = _sets(spark)
+    lists = dict(map(tuple, sets.collect()))
+    wanted = [(user, via) for user in (1, 2, 99) for via in [*lists, -5]]
+    for chunk in (0, 1, 256):
+        got = lists_by_user(sets, spark.createDataFrame(wanted, "user_id bigint, via_id bigint"), chunk).collect()
+        assert sorted(map(tuple, got)) == sorted((user, via, lists.get(via, [])) for user, via in wanted)
+
+
 def test_lists_sent_to_every_task_give_the_same_pairs(spark):
     sets = _sets(spark)
     want = sorted(map(tuple, two_hop_pairs(sets).collect()))
