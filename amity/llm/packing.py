@@ -16,7 +16,7 @@ from amity.llm.tokens import ID, shared_encoder
 from amity.sources.storage import write_round
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, left_over boolean"
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 3_000_000
 
 
 class OpenWindows:

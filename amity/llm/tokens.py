@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
-from tokenizers import Tokenizer
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, pre_tokenizers
 
 ID = np.dtype("<u4")
+LATIN_LETTERS = "À-ÖØ-öø-ÿ"
+# Letters and then marks, either of them possibly missing.  Marks that may begin an ending such as 's or a special token are left out.
+WORD_AND_MARKS = re.compile(rf"([A-Za-z{LATIN_LETTERS}]*)([!-&(-/:;=-@\[-`{{-~]*)")
 
 
 class WordEncoder:
@@ -19,41 +24,56 @@ class WordEncoder:
 
     Texts are cut at ASCII white space and each distinct piece is encoded once
     and remembered.  When ``remembered`` pieces are known, those not met again
-    by the time that as many others are known are forgotten.  New pieces are
-    encoded many at a time with ``separator``, one of the tokenizer's special
-    tokens, between them; a full stop or comma after a letter is a token of
-    its own and is taken off first.
+    by the time that as many others are known are forgotten.
+
+    The tokenizer lower-cases, takes a run of letters and a run of marks apart
+    and spells them in bytes.  So the word and the marks of a new piece go to
+    its model one by one, and each is remembered too.  Pieces of any other
+    kind are encoded many at a time with ``separator``, one of the tokenizer's
+    special tokens, between them.
     """
 
-    def __init__(self, vocabulary: str, separator: str, remembered: int = 400_000):
+    def __init__(self, vocabulary: str, separator: str, remembered: int = 300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core already
         self.tokenizer, self.separator, self.remembered = Tokenizer.from_str(vocabulary), separator, remembered
-        self.separator_id = self.tokenizer.token_to_id(separator)
+        self.model, self.separator_id = self.tokenizer.model, self.tokenizer.token_to_id(separator)
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {code: spell(chr(code))[0][0] for code in range(0xC0, 0x100)}
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
-    def _recall(self, pieces: Iterable[bytes]) -> list[bytes]:
-        """The pieces that are not known, after taking over what was known before."""
-        new = [p for p in pieces if p not in self.known]
-        for piece in new:
-            if piece in self.older:
-                self.known[piece] = self.older[piece]
-        return [p for p in new if p not in self.known]
+    def _recall(self, piece: bytes) -> bytes | None:
+        """The ids of a piece if they are known, which they then stay for longer."""
+        ids = self.known.get(piece)
+        if ids is None:
+            ids = self.older.get(piece)
+            if ids is not None:
+                self.known[piece] = ids
+        return ids
+
+    def _encode_part(self, part: str) -> bytes:
+        """The ids of a run of lower-case letters or of marks."""
+        key = part.encode()
+        ids = self._recall(key)
+        if ids is None:
+            spelled = part if part.isascii() else part.translate(self.spelling)
+            ids = self.known[key] = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
+        return ids
 
     def _learn(self, pieces: Sequence[bytes]) -> None:
-        ended = [p for p in pieces if p[-1:] in b".," and p[-2:-1].isalpha()]
-        stems = {*pieces}.difference(ended).union(p[:-1] for p in ended)
-        self._encode_new(self._recall(stems | {b".", b","}))
-        for piece in ended:
-            self.known[piece] = self.known[piece[:-1]] + self.known[piece[-1:]]
-
-    def _encode_new(self, pieces: Sequence[bytes]) -> None:
-        model = self.tokenizer.model
+        others = []
         for piece in pieces:
-            if piece.isalpha():  # one word of plain letters goes to the model as it is
-                self.known[piece] = array("I", [t.id for t in model.tokenize(piece.lower().decode())]).tobytes()
+            found = WORD_AND_MARKS.fullmatch(piece.decode())
+            if found:
+                word, marks = found.groups()
+                self.known[piece] = (self._encode_part(word.lower()) if word else b"") + (self._encode_part(marks) if marks else b"")
+            else:
+                others.append(piece)
+        self._encode_others(others)
+
+    def _encode_others(self, pieces: Sequence[bytes]) -> None:
         special = [p for p in pieces if b"<|" in p]
-        plain = [p for p in pieces if b"<|" not in p and p not in self.known]
+        plain = [p for p in pieces if b"<|" not in p]
         for piece in special:
             ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
             self.known[piece] = np.array(ids, ID).tobytes()
@@ -69,12 +89,25 @@ class WordEncoder:
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        pieces = [text.encode().split() for text in texts]
-        distinct = set(chain.from_iterable(pieces))
         if len(self.known) > self.remembered:
             self.older, self.known = self.known, {}
-        self._learn(self._recall(distinct))
-        return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        self._learn([piece for piece in distinct if self._recall(piece) is None])
+        encoded = [self.known[piece] for piece in distinct]
+
+        # The ids of the distinct pieces lie in one array; each text takes them from there in its own order.
+        ids = np.frombuffer(b"".join(encoded), ID)
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID.itemsize
+        order, offsets, begins = coded.indices.to_numpy(), words.offsets.to_numpy(), np.cumsum(sizes) - sizes
+        result = []
+        for begin, end in zip(offsets.tolist(), offsets[1:].tolist()):
+            own = order[begin:end]
+            taken = sizes[own]
+            ends = np.cumsum(taken)
+            result.append(ids[np.repeat(begins[own] - ends + taken, taken) + np.arange(taken.sum())].tobytes())
+        return result
 
 
 @lru_cache(maxsize=1)

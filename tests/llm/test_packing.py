@@ -16,7 +16,8 @@ from tests.conftest import tables_dir
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Made up for the test: texts with marks that tokenizers treat specially.
 ODD = ["", "plain words, plain!", "it's they'll 12 3.5 'tis", "été É x y\x1cz", "a<|endoftext|>b <|endoftext|> <|startoftext|>",
-       "<| odd |>", "ΟΔΟΣ İI 🙂👩‍👩‍👧 ñ", "́ starts with an accent ́", "word\n\n\tword\r\nword \x0b\x0c w", "日本語のテキスト。", "x" * 5000]
+       "<| odd |>", "ΟΔΟΣ İI 🙂👩‍👩‍👧 ñ", "́ starts with an accent ́", "word\n\n\tword\r\nword \x0b\x0c w", "日本語のテキスト。", "x" * 5000,
+       "ÉCOLE!! Straße, ÿ Ÿ º µ ×÷ naïve-ish_ (a) a<b 'a' <|x ción### !!a À\u0301 e\u0301 a\x00b {~} 1a a1 \x1fa\x85b\xa0c"]
 
 
 def plain_ids(texts):
@@ -33,6 +34,13 @@ def test_encoder_gives_the_tokenizers_ids():
             assert [np.frombuffer(i, "<u4").tolist() for i in encoder.encode(ODD)] == plain_ids(ODD)
 
 
+def test_words_and_marks_are_encoded_once():
+    with open(FILE) as file:
+        encoder = WordEncoder(file.read(), "<|endoftext|>")
+    encoder.encode(["Écoles!!! école### rain### RAIN!!!"])
+    assert {"écoles", "école", "rain", "!!!", "###"} <= {piece.decode() for piece in encoder.known}
+
+
 def check_pieces(pieces, texts, size):
     """pieces: rows; texts: (doc_id, text) with distinct ids.  Returns the share of padding."""
     sequences, documents = defaultdict(list), defaultdict(list)
