@@ -107,11 +107,13 @@ def friend_ages(graph: DataFrame, members: DataFrame, as_of=AS_OF) -> DataFrame:
     """``user_id, friend_id, age``: each link whose friend has a known age.
 
     ``graph`` is a link table or a friend-set table; the friend-age queries
-    below accept either, since they only need the links.
+    below accept either, since they only need the links.  All rows of a user
+    are in one partition, so what is worked out per user is kept in one task
+    and not in every task that has some of the links.
     """
     ages = (member_ages(members, as_of).where(F.col("age").isNotNull())
             .select(F.col("user_id").alias("friend_id"), "age"))
-    return as_edges(graph).join(ages, "friend_id")
+    return as_edges(graph).join(ages, "friend_id").repartition("user_id")
 
 
 def friend_age_means(sets: DataFrame, members: DataFrame, as_of=AS_OF) -> DataFrame:

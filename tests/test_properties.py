@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from amity import jobs
 from amity.operators import candidate_counts, friend_sets
+from amity.operators.graph import edge_list
 from amity.plans import graph, pairs, profiles
 from tests.conftest import normalise, tables_dir
 
@@ -113,3 +114,14 @@ def test_requested_lists_are_picked_before_lists_are_grouped(spark):
     plan = sets._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("collect_list") < plan.index("LeftSemi")
     assert sorted(r.user_id for r in sets.collect()) == [1, 2]
+
+
+def test_links_and_ages_are_dealt_before_they_are_grouped(spark):
+    lists = spark.createDataFrame([(1, [2, 3, 3, None]), (1, [2, 1]), (2, [3])], "user_id bigint, friends array<bigint>")
+    links = edge_list(lists)
+    assert sorted(map(tuple, links.collect())) == [(1, 2), (1, 3), (2, 3)]
+    members = spark.createDataFrame([(2, "1/1/1980"), (3, "1/1/1990")], "user_id bigint, birth_text string")
+    known = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "user_id bigint, friend_id bigint")
+    for df in (links, profiles.friend_age_means(known, members)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan[:plan.index("Exchange")].count("HashAggregate") == 2
