@@ -11,6 +11,7 @@ before, nothing has to stay in memory, and rows may arrive in any order.
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -21,6 +22,8 @@ from amity.sources.tables import RATINGS_SCHEMA
 
 LATE_AFTER = "2 hours"
 SESSION_GAP = 24 * 3600
+# Ratings of one task when a viewer's sessions are found; they fit its memory.
+RATINGS_PER_TASK = 500_000
 
 # Final tables of the stream jobs, stated over the whole ratings table.
 STREAM_RATING_INGEST_SQL = """
@@ -197,6 +200,16 @@ def sessions(events: DataFrame, longest_gap: int = SESSION_GAP) -> DataFrame:
     return found.groupBy("user_id").agg(F.collect_list("found").alias("sessions"))
 
 
+def _distinct_by_user(rows: DataFrame) -> DataFrame:
+    """The distinct rows, all those of a user in one partition.
+
+    Few rows repeat, so they are dealt before repeats are looked for; a task
+    would otherwise hold all rows of the files that it reads.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(rows.count() / RATINGS_PER_TASK))
+    return rows.repartition(tasks, "user_id").distinct()
+
+
 class RatingSessions:
     """The sessions of all viewers so far, brought up to date for the viewers of each batch.
 
@@ -205,11 +218,12 @@ class RatingSessions:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.events = ChangeTable(spark, f"{folder}/events", lambda rows: rows.distinct())
+        self.events = ChangeTable(spark, f"{folder}/events", _distinct_by_user)
         self.found = ChangeTable(spark, f"{folder}/sessions", latest("user_id", by=("batch",)))
 
     def add(self, batch: DataFrame, number: int) -> None:
-        rows = batch.select("user_id", parse_unix_seconds(F.col("rated_at")).alias("second"), "movie_id").where("second is not null").distinct()
+        rows = batch.select("user_id", parse_unix_seconds(F.col("rated_at")).alias("second"), "movie_id").where("second is not null")
+        rows = _distinct_by_user(rows)
         self.events.append(rows, number)
         touched = self.events.read().join(rows.select("user_id").distinct(), "user_id", "left_semi")
         self.found.append(sessions(touched).select("user_id", F.lit(number).alias("batch"), "sessions"), number)

@@ -142,3 +142,12 @@ def test_changes_merge_into_a_base_and_count_once(spark, tmp_path):
         table.append(spark.createDataFrame([("a", 1), (f"b{number}", 10)], "k string, n long"), number)
     assert {r.k: r.n for r in table.read().collect()} == {"a": 5} | {f"b{i}": 10 for i in range(5)}
     assert [len(p) for p in table._parts()] == [1, 2]
+
+
+def test_ratings_are_dealt_by_viewer_before_repeats_are_dropped(spark, monkeypatch):
+    monkeypatch.setattr(streams, "RATINGS_PER_TASK", 10)
+    rows = streams._distinct_by_user(spark.range(100).selectExpr("id % 50 as user_id", "id % 25 as movie_id"))
+    assert rows.count() == 50
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan[:plan.index("Exchange")].count("HashAggregate") == 2
+    assert rows.rdd.getNumPartitions() == 10
