@@ -74,6 +74,7 @@ def _pack(batches: Iterator[pa.RecordBatch], vocabulary: str, separator: str, en
                     closed += windows.place((doc_id, start, piece, total), len(piece) // 4)
             yield rows(closed, False)
             begin = stop
+    encoder.forget_rare()  # a Python worker lives on after the task, and may have other work next
     yield rows([piece for own in windows.pieces.values() for piece in own], True)
 
 

@@ -51,6 +51,10 @@ class WordEncoder:
                 self.known[piece] = ids
         return ids
 
+    def forget_rare(self) -> None:
+        """Let go of the pieces that were not met lately."""
+        self.older = {}
+
     def _encode_part(self, part: str) -> bytes:
         """The ids of a run of lower-case letters or of marks."""
         key = part.encode()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Iterator
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 WORD = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 20
 REMEMBERED = 300_000
-_known: dict[str, bytes] = {}
 
 
 def _parts(word: str) -> bytes:
@@ -23,14 +23,28 @@ def _parts(word: str) -> bytes:
     return np.array([xxhash.xxh3_64_intdigest(p) % BUCKETS for p in parts], np.int32).tobytes()
 
 
-def features(text: str | None) -> np.ndarray:
-    """Sorted distinct features of all words of a text, without regard to case."""
+def features(text: str | None, known: dict[str, bytes] | None = None) -> np.ndarray:
+    """Sorted distinct features of all words of a text, without regard to case.
+
+    ``known`` remembers the features of words from one text to the next.
+    """
+    known = {} if known is None else known
     words = set(WORD.findall((text or "").lower()))
-    if len(_known) > REMEMBERED:
-        _known.clear()
-    for word in words.difference(_known):
-        _known[word] = _parts(word)
-    return np.unique(np.frombuffer(b"".join(map(_known.__getitem__, words)), np.int32))
+    if len(known) > REMEMBERED:
+        known.clear()
+    for word in words.difference(known):
+        known[word] = _parts(word)
+    return np.unique(np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32))
+
+
+def _per_text(value: Callable[[np.ndarray], object], kind: str) -> Callable[[Column], Column]:
+    """A function that gives ``value`` of each text's features; words are remembered for one task and then let go."""
+    def values(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known: dict[str, bytes] = {}
+        for texts in batches:
+            yield pd.Series([value(features(text, known)) for text in texts], dtype="float64" if kind == "double" else "object")
+
+    return F.pandas_udf(values, kind)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -136,7 +150,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 4_000, mo
         return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).withColumn("toxic", F.lit(toxic))
 
     chosen = sample(labels.where("toxic = 1"), most_toxic, True).unionByName(sample(docs, most_unlabelled, False))
-    described = F.pandas_udf(lambda texts: texts.map(lambda text: features(text).tobytes()), "binary")
+    described = _per_text(lambda found: found.tobytes(), "binary")
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", described("text").alias("found")).collect()
     found = {toxic: [np.frombuffer(r["found"], np.int32) for r in rows if r["toxic"] == toxic] for toxic in (True, False)}
     return fit_positive_unlabelled(found[True], found[False], estimate_prior(found[True], found[False]) if prior is None else prior)
@@ -144,4 +158,4 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 4_000, mo
 
 def toxicity_score(model: ToxicityModel) -> Callable[[Column], Column]:
     """A function that gives the probability of each text of a column to be toxic; null counts as empty."""
-    return F.pandas_udf(lambda texts: pd.Series([model.score(features(text)) for text in texts], dtype="float64"), "double")
+    return _per_text(model.score, "double")

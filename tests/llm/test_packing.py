@@ -85,3 +85,13 @@ def test_stored_documents(spark):
     path = tables_dir("sf0.001")
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{path}/documents.parquet").collect()]
     assert check_pieces(queries.packed_sequences(spark, path).collect(), docs, 2048) < 0.02
+
+
+def test_encoder_lets_go_of_rare_words():
+    with open(FILE) as file:
+        encoder = WordEncoder(file.read(), "<|endoftext|>", 1)
+    first = encoder.encode(["one two", "three"])
+    encoder.encode(["four"])
+    assert encoder.older
+    encoder.forget_rare()
+    assert not encoder.older and encoder.encode(["one two", "three"]) == first

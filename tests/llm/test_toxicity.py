@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from amity.llm import queries
+from amity.llm import queries, toxicity
 from amity.llm.toxicity import features, fit_positive_unlabelled, fit_toxicity, toxicity_score
 from tests.conftest import tables_dir
 
@@ -48,3 +48,12 @@ def test_held_out_accuracy(spark):
     hits = sum(r.predicted and toxic[r.doc_id] for r in rows)
     assert hits / sum(r.predicted for r in rows) > 0.9
     assert hits / sum(toxic[r.doc_id] for r in rows) > 0.8
+
+
+def test_words_are_remembered_for_one_task_only(spark):
+    from pyspark.sql import functions as F
+    kept = F.udf(lambda _: sum(len(v) for k, v in vars(toxicity).items() if isinstance(v, dict) and not k.startswith("__")), "long")
+    docs = spark.range(1).selectExpr("'some made up words' as text").coalesce(1)
+    model = toxicity.ToxicityModel(np.empty(0, np.int32), np.empty(0), 0.0)
+    assert [r[0] for r in docs.select(toxicity_score(model)("text")).collect()] == [0.5]
+    assert [r[0] for r in docs.select(kept("text")).collect()] == [0]
